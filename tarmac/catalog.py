@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.plans import boxplots, forecasts, profile
+from tarmac.plans import approx, boxplots, forecasts, model, network, operations, profile, quality
 from tarmac.sources.tables import read_table
 
 
@@ -101,3 +101,127 @@ def forecast_with_intercept(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_backtest_2019(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.forecast_backtest(_t(spark, data_dir, "flights"))
+
+
+# Operations
+def taxi_time_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.taxi_time_by_airport(_t(spark, data_dir, "flights"))
+
+
+def city_market_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.city_market_profile(_t(spark, data_dir, "flights"))
+
+
+def busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.busiest_routes(_t(spark, data_dir, "flights"))
+
+
+def delay_group_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.delay_group_histogram(_t(spark, data_dir, "flights"))
+
+
+def year_over_year_delay_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.year_over_year_delay_change(_t(spark, data_dir, "flights"))
+
+
+def day_of_week_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.day_of_week_delay(_t(spark, data_dir, "flights"))
+
+
+def air_time_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.air_time_recovery(_t(spark, data_dir, "flights"))
+
+
+def rolling_30_day_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.rolling_30_day_delay(_t(spark, data_dir, "flights"))
+
+
+def carrier_share_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.carrier_share_by_airport(_t(spark, data_dir, "flights"))
+
+
+def best_departure_hour_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.best_departure_hour_by_airport(_t(spark, data_dir, "flights"))
+
+
+def best_departure_hour_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.best_departure_hour_by_airline(_t(spark, data_dir, "flights"))
+
+
+def delay_cause_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.delay_cause_breakdown(_t(spark, data_dir, "flights"))
+
+
+def airline_on_time_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.airline_on_time_ranking(_t(spark, data_dir, "flights"))
+
+
+def monthly_airport_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.monthly_airport_scorecard(_t(spark, data_dir, "flights"))
+
+
+def cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.cancellation_rates(_t(spark, data_dir, "flights"))
+
+
+def diverted_flight_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.diverted_flight_summary(_t(spark, data_dir, "flights"), _t(spark, data_dir, "airports"))
+
+
+def least_delayed_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.least_delayed_airports(_t(spark, data_dir, "flights"), _t(spark, data_dir, "airports"))
+
+
+# Data quality and versions
+def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.column_null_profile(_t(spark, data_dir, "flights"))
+
+
+def late_corrections_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_corrections_report(_t(spark, data_dir, "flights"))
+
+
+def drop_duplicate_flight_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.drop_duplicate_flight_rows(_t(spark, data_dir, "flights"))
+
+
+def latest_flight_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.latest_versions(_t(spark, data_dir, "flights"))
+
+
+def unknown_airport_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unknown_airport_ids(_t(spark, data_dir, "flights"), _t(spark, data_dir, "airports"))
+
+
+def validate_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.validate_flight_records(_t(spark, data_dir, "flights"), _t(spark, data_dir, "airports"))
+
+
+# Networks
+def aircraft_rotation_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.aircraft_rotation_delays(_t(spark, data_dir, "flights"))
+
+
+def propagation_weighted_airport_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.propagation_weighted_rank(spark, _t(spark, data_dir, "flights"))
+
+
+# Estimates and models
+def approx_airport_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_airport_delay_quantiles(_t(spark, data_dir, "flights"))
+
+
+def approx_distinct_tails_per_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_tails_per_airport(_t(spark, data_dir, "flights"))
+
+
+def approx_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_routes(_t(spark, data_dir, "flights"))
+
+
+def sampled_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.sampled_delay_profile(_t(spark, data_dir, "flights"))
+
+
+def holdout_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.holdout_delay_model(_t(spark, data_dir, "flights"))
