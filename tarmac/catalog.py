@@ -6,7 +6,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.plans import approx, boxplots, forecasts, model, network, operations, profile, quality
+from tarmac.plans import (approx, boxplots, forecasts, ingest, model, network, operations, profile,
+                          quality)
 from tarmac.sources.tables import read_table
 
 
@@ -225,3 +226,26 @@ def sampled_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.holdout_delay_model(_t(spark, data_dir, "flights"))
+
+
+# Archives
+def ingest_monthly_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.ingest_monthly_archives(_t(spark, data_dir, "ontime_archives"))
+
+
+def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.quarantine_malformed_lines(_t(spark, data_dir, "ontime_archives"))
+
+
+def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.archive_inventory(_t(spark, data_dir, "ontime_archives"))
+
+
+def replace_reissued_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.replace_reissued_months(_t(spark, data_dir, "flights"),
+                                          _t(spark, data_dir, "ontime_archives"))
+
+
+def profile_after_monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.profile_after_monthly_refresh(_t(spark, data_dir, "flights"),
+                                                _t(spark, data_dir, "ontime_archives"))
