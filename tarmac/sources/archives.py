@@ -172,16 +172,20 @@ class LandingRun:
     """The pieces of one pass over a landing folder's archives.
 
     ``lines`` is the unpacked text; ``status`` one row per archive with its
-    readability and duplicate status; ``classified`` the data lines of first
+    readability and duplicate status (``seen_digests`` lists archive digests
+    landed earlier, which are skipped as well); ``classified`` the data lines of first
     deliveries with their problem (if any); ``rows`` the typed flight rows of
     well-formed lines; ``quarantine`` one row per problem.
     """
 
-    def __init__(self, archives: DataFrame):
+    def __init__(self, archives: DataFrame, seen_digests: DataFrame | None = None):
         self.lines = archive_lines(archives)
         markers = self.lines.filter(F.col("member").isNull()).dropDuplicates(["path"])
         self.status = delivery_status(markers)
-        firsts = self.status.filter(F.col("duplicate_of").isNull()).select("path")
+        firsts = self.status.filter(F.col("duplicate_of").isNull())
+        if seen_digests is not None:
+            firsts = firsts.join(seen_digests, "digest", "left_anti")
+        firsts = firsts.select("path")
         self.first_lines = self.lines.join(firsts, "path", "left_semi")
         self.classified = classified_lines(self.first_lines)
         self.rows = typed_flight_rows(self.classified.filter(F.col("reason").isNull()))
@@ -189,6 +193,7 @@ class LandingRun:
     @property
     def quarantine(self) -> DataFrame:
         unreadable = (self.status.filter(~F.col("readable") & F.col("duplicate_of").isNull())
+                          .join(self.first_lines.select("path").distinct(), "path", "left_semi")
                           .select("path", F.lit(None).cast("bigint").alias("line_number"),
                                   F.lit("unreadable_archive").alias("reason"),
                                   F.lit(None).cast("string").alias("raw_line")))
