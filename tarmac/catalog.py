@@ -6,8 +6,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.plans import (approx, boxplots, forecasts, ingest, model, network, operations, profile,
-                          quality)
+from tarmac.plans import (approx, boxplots, distribution, forecasts, ingest, model, network,
+                          operations, profile, quality)
 from tarmac.sources.tables import read_table
 
 
@@ -249,3 +249,16 @@ def replace_reissued_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_after_monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.profile_after_monthly_refresh(_t(spark, data_dir, "flights"),
                                                 _t(spark, data_dir, "ontime_archives"))
+
+
+# Distributions
+def airport_delay_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distribution.airport_delay_quartiles(_t(spark, data_dir, "flights"))
+
+
+def airport_delay_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distribution.airport_delay_outliers(_t(spark, data_dir, "flights"))
+
+
+def top_destinations_per_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distribution.top_destinations_per_origin(_t(spark, data_dir, "flights"))

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from tarmac.functions.columns import percent, ratio_or_null
 from tarmac.functions.filters import non_null
 
-_DELAY = F.col("DepDelayMinutes")
+def _delay():
+    return F.col("DepDelayMinutes")
 
 
 def _late_count():
-    return F.count(F.when(_DELAY > 0, F.lit(1)))
+    return F.count(F.when(_delay() > 0, F.lit(1)))
 
 
 def taxi_time_by_airport(flights: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def city_market_profile(flights: DataFrame) -> DataFrame:
                      F.month("FlightDate").alias("month")).agg(
         F.count_distinct("OriginAirportID").alias("airports"),
         F.count(F.lit(1)).alias("flights"), _late_count().alias("delayed_flights"),
-        F.avg(_DELAY).alias("mean_delay"))
+        F.avg(_delay()).alias("mean_delay"))
     return g.select("market_id", "month", "airports", "flights", "delayed_flights",
                     percent("delayed_flights", "flights").alias("pct_delayed"), "mean_delay")
 
@@ -58,7 +59,7 @@ def busiest_routes(flights: DataFrame, k: int = 100) -> DataFrame:
     rows = non_null(flights, ["OriginAirportID", "DestAirportID"])
     routes = rows.groupBy(F.col("OriginAirportID").alias("origin_id"),
                           F.col("DestAirportID").alias("dest_id")).agg(
-        F.count(F.lit(1)).alias("flights"), F.avg(_DELAY).alias("mean_dep_delay"))
+        F.count(F.lit(1)).alias("flights"), F.avg(_delay()).alias("mean_dep_delay"))
     order = [F.desc("flights"), F.asc("origin_id"), F.asc("dest_id")]
     top = routes.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"),
@@ -82,7 +83,7 @@ def year_over_year_delay_change(flights: DataFrame) -> DataFrame:
     rows = non_null(flights, ["OriginAirportID", "Year", "DepDelayMinutes"])
     g = rows.groupBy(F.col("OriginAirportID").alias("origin_id"),
                      F.col("Year").alias("year")).agg(
-        F.count(F.lit(1)).alias("flights"), F.avg(_DELAY).alias("mean_delay"),
+        F.count(F.lit(1)).alias("flights"), F.avg(_delay()).alias("mean_delay"),
         _late_count().alias("late"))
     prev_year = Window.partitionBy("origin_id").orderBy("year").rangeBetween(-1, -1)
     prev = F.max("mean_delay").over(prev_year)
@@ -96,7 +97,7 @@ def day_of_week_delay(flights: DataFrame) -> DataFrame:
     rows = non_null(flights, ["DayOfWeek", "DepTimeBlk", "DepDelayMinutes"])
     g = rows.groupBy(F.col("DayOfWeek").alias("day_of_week"),
                      F.col("DepTimeBlk").alias("dep_time_blk")).agg(
-        F.count(F.lit(1)).alias("flights"), F.avg(_DELAY).alias("mean_delay"),
+        F.count(F.lit(1)).alias("flights"), F.avg(_delay()).alias("mean_delay"),
         _late_count().alias("late"))
     return g.select(F.col("day_of_week").cast("int"), "dep_time_blk", "flights", "mean_delay",
                     percent("late", "flights").alias("pct_delayed"))
@@ -174,7 +175,7 @@ def least_delayed_airports(flights: DataFrame, airports: DataFrame) -> DataFrame
 
 def _block_means(rows: DataFrame, key: str, key_alias: str) -> DataFrame:
     return rows.groupBy(F.col(key).alias(key_alias), F.col("DepTimeBlk").alias("block")).agg(
-        F.count(F.lit(1)).alias("flights"), F.avg(_DELAY).alias("mean"))
+        F.count(F.lit(1)).alias("flights"), F.avg(_delay()).alias("mean"))
 
 
 def best_departure_hour_by_airport(flights: DataFrame) -> DataFrame:
