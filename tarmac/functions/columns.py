@@ -49,9 +49,13 @@ def percent(num: str | Column, den: str | Column) -> Column:
 
 
 def two_decimals(x: str | Column) -> Column:
-    """``%.2f`` text of a number, halves rounded up on the value's shortest
-    decimal form (0.125 gives 0.13), as the JVM formatter does."""
-    return F.format_string("%.2f", col(x).cast("double"))
+    """``%.2f`` text of a number with halves rounded up (0.125 gives 0.13).
+
+    The value is first rounded half up to 9 decimals, so a mean whose exact
+    value is a half (5.945) rounds up even when floating-point summation
+    order left it a few units in the last place below; the JVM formatter
+    then rounds the shortest decimal form half up."""
+    return F.format_string("%.2f", F.round(col(x).cast("double"), 9))
 
 
 def join_values(values: str | Column) -> Column:

@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 from tarmac.session import checkpoint_root
 
 
+# Order of an aircraft's legs within a day; after the scheduled departure
+# text and origin, the remaining columns only break ties between versions.
+LEG_ORDER = ["CRSDepTime", "OriginAirportID", "DestAirportID", "LoadedAt", "SourceFile",
+             "DepDelayMinutes", "ArrDelayMinutes"]
+
+
 def aircraft_rotation_delays(flights: DataFrame, late: float = 15.0) -> DataFrame:
     """Per origin: legs with a known inbound delay, how many of those had a
     late inbound (arrival delay >= ``late``), and how many of those also
@@ -17,13 +23,15 @@ def aircraft_rotation_delays(flights: DataFrame, late: float = 15.0) -> DataFram
     Distinct rows only. A leg's inbound is the previous leg of the same
     aircraft (Tail_Number as stored) on the same date, ordered by scheduled
     departure text then origin id. The window partitions by aircraft and
-    day, so no partition holds more than one aircraft-day of legs.
+    day, so no partition holds more than one aircraft-day of legs. Legs
+    still tied (a flight reported in two versions) are ordered by the
+    remaining columns so the result is repeatable.
     """
     legs = (flights.filter(F.col("Tail_Number").isNotNull() & F.col("FlightDate").isNotNull()
                            & F.col("CRSDepTime").isNotNull() & F.col("OriginAirportID").isNotNull()
                            & (F.col("Cancelled") == 0))
                    .dropDuplicates())
-    w = Window.partitionBy("Tail_Number", "FlightDate").orderBy("CRSDepTime", "OriginAirportID")
+    w = Window.partitionBy("Tail_Number", "FlightDate").orderBy(*LEG_ORDER)
     legs = legs.select("OriginAirportID", "DepDelayMinutes",
                        F.lag("ArrDelayMinutes").over(w).alias("inbound_arr"),
                        (F.row_number().over(w) > 1).alias("has_inbound"))
@@ -100,7 +108,10 @@ WITH d AS (SELECT DISTINCT * FROM flights
              AND OriginAirportID IS NOT NULL AND Cancelled = 0),
 l AS (SELECT OriginAirportID, DepDelayMinutes,
              lag(ArrDelayMinutes) OVER w AS inbound_arr, row_number() OVER w AS rn
-      FROM d WINDOW w AS (PARTITION BY Tail_Number, FlightDate ORDER BY CRSDepTime, OriginAirportID))
+      FROM d WINDOW w AS (PARTITION BY Tail_Number, FlightDate ORDER BY CRSDepTime NULLS FIRST,
+                          OriginAirportID NULLS FIRST, DestAirportID NULLS FIRST, LoadedAt NULLS FIRST,
+                          SourceFile NULLS FIRST, DepDelayMinutes NULLS FIRST,
+                          ArrDelayMinutes NULLS FIRST))
 SELECT OriginAirportID AS origin_id, count(*) AS legs_with_inbound,
        count(*) FILTER (WHERE inbound_arr >= 15) AS late_inbound,
        count(*) FILTER (WHERE inbound_arr >= 15 AND DepDelayMinutes >= 15) AS late_both,

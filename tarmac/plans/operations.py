@@ -139,7 +139,7 @@ def rolling_30_day_delay(flights: DataFrame, days: int = 30) -> DataFrame:
     rows = non_null(flights, ["OriginAirportID", "FlightDate", "DepDelayMinutes"])
     daily = rows.groupBy(F.col("OriginAirportID").alias("origin_id"),
                          F.col("FlightDate").alias("flight_date")).agg(
-        F.count(F.lit(1)).alias("f"), F.sum(_DELAY).alias("m"), _late_count().alias("d"))
+        F.count(F.lit(1)).alias("f"), F.sum(_delay()).alias("m"), _late_count().alias("d"))
     day_no = F.unix_date("flight_date")
     w = Window.partitionBy("origin_id").orderBy(day_no).rangeBetween(-(days - 1), 0)
     f30, m30, d30 = F.sum("f").over(w), F.sum("m").over(w), F.sum("d").over(w)

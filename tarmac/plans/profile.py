@@ -198,8 +198,9 @@ GROUP BY 1, 2, 3
 """
 
 # DuckDB's printf rounds the binary value half-even; the report rounds the
-# shortest decimal text of the value half-up, so go through that text first.
-_HALF_UP = "printf('%.2f', CAST(ROUND(CAST(CAST(CAST({} AS DOUBLE) AS VARCHAR) AS DECIMAL(38,17)), 2) AS DOUBLE))"
+# value half up after snapping it to 9 decimals, so go through decimal text.
+_HALF_UP = ("printf('%.2f', CAST(ROUND(ROUND(CAST(CAST(CAST({} AS DOUBLE) AS VARCHAR) "
+            "AS DECIMAL(38,17)), 9), 2) AS DOUBLE))")
 
 DELAY_PROFILE_REPORT_SQL = """
 WITH p AS (""" + SEASONAL_DELAY_PROFILE_SQL + """)

@@ -81,12 +81,17 @@ def drop_duplicate_flight_rows(flights: DataFrame) -> DataFrame:
                     (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"))
 
 
+def _null_lowest(c: str) -> list[Column]:
+    return [F.col(c).isNotNull().alias(f"_has_{c}"), F.col(c)]
+
+
 def version_order(df: DataFrame) -> Column:
     """Sort key of a flight's reported versions: later LoadedAt, then the
-    greater SourceFile, then the greater DepDelayMinutes (null lowest)."""
-    return F.struct(F.col("LoadedAt"), F.col("SourceFile"),
-                    F.coalesce(F.col("DepDelayMinutes").isNotNull(), F.lit(False)).alias("_has"),
-                    F.col("DepDelayMinutes"))
+    greater SourceFile, then the greater DepDelayMinutes (null lowest).
+    Versions still tied are ordered by ArrDelayMinutes and Cancelled (null
+    lowest) so the choice is repeatable."""
+    return F.struct(F.col("LoadedAt"), F.col("SourceFile"), *_null_lowest("DepDelayMinutes"),
+                    *_null_lowest("ArrDelayMinutes"), *_null_lowest("Cancelled"))
 
 
 VERSION_COLUMNS = ["SourceFile", "LoadedAt", "DepDelayMinutes", "ArrDelayMinutes", "Cancelled"]
@@ -115,8 +120,8 @@ CURRENT_KEY = ["flight_date", "reporting_airline", "flight_number", "origin_id"]
 def current_version_order() -> Column:
     """:func:`version_order` over the current-flights table's column names."""
     return F.struct(F.col("loaded_at"), F.col("source_file"),
-                    F.col("dep_delay_minutes").isNotNull().alias("_has"),
-                    F.col("dep_delay_minutes"))
+                    *_null_lowest("dep_delay_minutes"), *_null_lowest("arr_delay_minutes"),
+                    *_null_lowest("cancelled"))
 
 
 def upsert_current(current: DataFrame, updates: DataFrame) -> DataFrame:
@@ -234,7 +239,8 @@ SELECT FlightDate AS flight_date, Reporting_Airline AS reporting_airline,
        ArrDelayMinutes AS arr_delay_minutes, Cancelled AS cancelled
 FROM (SELECT *, row_number() OVER (
         PARTITION BY FlightDate, Reporting_Airline, Flight_Number_Reporting_Airline, OriginAirportID
-        ORDER BY LoadedAt DESC, SourceFile DESC, DepDelayMinutes DESC NULLS LAST) AS rn
+        ORDER BY LoadedAt DESC, SourceFile DESC, DepDelayMinutes DESC NULLS LAST,
+                 ArrDelayMinutes DESC NULLS LAST, Cancelled DESC NULLS LAST) AS rn
       FROM flights) AS v
 WHERE rn = 1
 """
