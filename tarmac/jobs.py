@@ -83,14 +83,11 @@ def land_archives(spark: SparkSession, landing: str, table: str, quarantine: str
     run = LandingRun(archives, seen_digests=seen)
     run.lines.persist()
     try:
-        rows = run.rows.join(run.status.select("path", "digest"), "path")
+        rows = run.rows.join(F.broadcast(run.unpacked.select("path", "digest")), "path")
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("Year", "Month", "digest").parquet(table))
         run.quarantine.write.mode("append").parquet(quarantine)
-        landed = run.status.filter(F.col("duplicate_of").isNull())
-        if seen is not None:
-            landed = landed.join(seen, "digest", "left_anti")
-        landed.select("digest", "path", "modificationTime").write.mode("append").parquet(registry)
+        run.unpacked.write.mode("append").parquet(registry)
     finally:
         run.lines.unpersist()
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.columns import NOON_2019, month_day, time_feature
 from tarmac.functions.filters import complete_rows
-from tarmac.operators.trend import sgd_fold
+from tarmac.operators.trend import descend_udf, sgd_fold
 
 HOLDOUT_YEAR = 2019
 TRAINING_COLUMNS = ["OriginAirportID", "FlightDate", "DepTime", "DepDelayMinutes"]
@@ -55,15 +55,25 @@ def moment_columns(x: Column, y: Column, population: str) -> list[Column]:
 
 
 def fit_wide(points: DataFrame, keys: list[str], iterations: int = 100,
-             step: float = 0.001) -> DataFrame:
+             step: float = 0.001, vectorized: bool = False) -> DataFrame:
     """One row per key with, for each population p: n_p, weight_p,
-    iterations_p and forecast_p (null when the population has no rows)."""
+    iterations_p and forecast_p (null when the population has no rows).
+
+    ``vectorized`` runs the descent for a whole Arrow batch of models at
+    once in numpy (identical arithmetic); it pays off when a plan fits tens
+    of thousands of models, where the built-in fold is evaluated step by
+    step per row.
+    """
     x, y = F.col("x"), F.col("y")
     moments = points.groupBy(*keys).agg(*moment_columns(x, y, "all"),
                                         *moment_columns(x, y, "delayed"))
     cols = [F.col(k) for k in keys]
+    descend = descend_udf(iterations, step) if vectorized else None
     for p in POPULATIONS:
-        fold = sgd_fold(F.col(f"a_{p}"), F.col(f"b_{p}"), iterations, step)
+        if vectorized:
+            fold = descend(F.col(f"a_{p}"), F.col(f"b_{p}"))
+        else:
+            fold = sgd_fold(F.col(f"a_{p}"), F.col(f"b_{p}"), iterations, step)
         fitted = F.when(F.col(f"n_{p}") > 0, fold)
         cols += [F.col(f"n_{p}"), fitted["w"].alias(f"weight_{p}"),
                  fitted["t"].alias(f"iterations_{p}"),
@@ -71,10 +81,10 @@ def fit_wide(points: DataFrame, keys: list[str], iterations: int = 100,
     return moments.select(*cols)
 
 
-def fit_long(points: DataFrame, keys: list[str]) -> DataFrame:
+def fit_long(points: DataFrame, keys: list[str], vectorized: bool = False) -> DataFrame:
     """keys..., population, points, iterations, weight, forecast: one row per
     key and population with at least one training row."""
-    wide = fit_wide(points, keys)
+    wide = fit_wide(points, keys, vectorized=vectorized)
     per_pop = F.explode(F.array(*[
         F.struct(F.lit(p).alias("population"), F.col(f"n_{p}").alias("points"),
                  F.col(f"iterations_{p}").alias("iterations"),
@@ -87,7 +97,7 @@ def fit_long(points: DataFrame, keys: list[str]) -> DataFrame:
 
 def seasonal_trend_models(flights: DataFrame) -> DataFrame:
     """The trend model of every origin, MM-DD and population, in one pass."""
-    models = fit_long(training_points(flights), ["origin_id", "month_day"])
+    models = fit_long(training_points(flights), ["origin_id", "month_day"], vectorized=True)
     return models.select("origin_id", "month_day", "population", "points",
                          F.col("iterations").cast("int"), "weight", "forecast")
 
@@ -178,7 +188,7 @@ def forecast_backtest(flights: DataFrame, holdout_year: int = HOLDOUT_YEAR) -> D
         F.avg(F.when(~held, x * x)).alias("a"),
         F.avg(F.when(~held, x * y)).alias("b"))
     stats = stats.filter((F.col("n_2019") > 0) & (F.col("n_train") > 0))
-    forecast = sgd_fold(F.col("a"), F.col("b"))["w"] * F.lit(NOON_2019)
+    forecast = descend_udf()(F.col("a"), F.col("b"))["w"] * F.lit(NOON_2019)
     return stats.select("origin_id", "month_day", "n_2019", "actual",
                         forecast.alias("forecast"),
                         (forecast - F.col("actual")).alias("error"))

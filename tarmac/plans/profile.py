@@ -106,17 +106,12 @@ def route_delay_profile(flights: DataFrame) -> DataFrame:
 def number_lines(df: DataFrame, group_col: str, order_col: str) -> DataFrame:
     """Adds ``line_no`` (from 1) in the order (group_col, order_col).
 
-    Offsets come from a running total over one row per group (small: one per
-    airport), broadcast back, so numbering never funnels all lines through
-    one task.
+    The numbered rows are report rows - one per airport and calendar day,
+    bounded by the calendar and the airport list, not by flights - so one
+    ordered window numbers them after the aggregation has shrunk the data.
     """
-    sizes = df.groupBy(group_col).agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy(group_col).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0)))
-    within = Window.partitionBy(group_col).orderBy(order_col)
-    return (df.join(offsets.select(group_col, "_offset"), group_col)
-              .withColumn("line_no", (F.col("_offset") + F.row_number().over(within)).cast("long"))
-              .drop("_offset"))
+    order = Window.orderBy(group_col, order_col)
+    return df.withColumn("line_no", F.row_number().over(order).cast("long"))
 
 
 def profile_report_lines(profile: DataFrame) -> DataFrame:

@@ -24,16 +24,19 @@ from pyspark.sql import functions as F
 
 from tarmac.schema import CSV_FIELDS_PER_LINE, FLIGHT_TYPES, NUMERIC_FLIGHT_COLUMNS
 
-LINES_SCHEMA = ("path string, modificationTime timestamp, digest string, readable boolean, "
-                "members int, member string, line_number bigint, line string, "
-                "fields array<string>")
+LINES_SCHEMA = ("path string, readable boolean, members int, member string, "
+                "line_number bigint, line string, n_fields int, values array<string>")
 
 _CHUNK = 50_000
 
+# Flights columns read from a monthly CSV (SourceFile and LoadedAt come from
+# the member name and the archive's modification time).
+BOUND_NAMES = [n for n, _ in FLIGHT_TYPES if n not in ("SourceFile", "LoadedAt")]
+
 
 def _emit(rows: list[tuple]) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=["path", "modificationTime", "digest", "readable", "members",
-                                       "member", "line_number", "line", "fields"])
+    return pd.DataFrame(rows, columns=["path", "readable", "members", "member", "line_number",
+                                       "line", "n_fields", "values"])
 
 
 def split_fields(line: str) -> list[str | None]:
@@ -44,35 +47,43 @@ def split_fields(line: str) -> list[str | None]:
 
 
 def _unzip_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One marker row per archive (member null) and one row per line of each
-    ``.csv`` member, numbered from 1 (the header), line ends removed, with
-    the line's CSV fields."""
+    """One marker row per archive (member null) and one row per data line of
+    each ``.csv`` member: its number (the header is line 1), the line without
+    its line end, its field count, and the values of the flights columns
+    picked by the member's header names (null where the header lacks one)."""
     rows: list[tuple] = []
     for pdf in batches:
-        for path, mtime, content in zip(pdf["path"], pdf["modificationTime"], pdf["content"]):
+        for path, content in zip(pdf["path"], pdf["content"]):
             data = bytes(content) if content is not None else b""
-            digest = hashlib.sha256(data).hexdigest()
             try:
                 archive = zipfile.ZipFile(io.BytesIO(data))
                 names = archive.namelist()
             except (zipfile.BadZipFile, OSError, ValueError):
-                rows.append((path, mtime, digest, False, 0, None, None, None, None))
+                rows.append((path, False, 0, None, None, None, None, None))
                 continue
-            rows.append((path, mtime, digest, True, len(names), None, None, None, None))
+            rows.append((path, True, len(names), None, None, None, None, None))
             for name in names:
                 if not name.lower().endswith(".csv"):
                     continue
                 try:
                     with archive.open(name) as raw:
                         text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="")
+                        slots: list[int] = []
                         for number, line in enumerate(_physical_lines(text), start=1):
-                            rows.append((path, mtime, digest, True, len(names), name, number, line,
-                                         split_fields(line)))
+                            if number == 1:
+                                slots = header_slots(split_fields(line))
+                                continue
+                            if line == "":
+                                continue
+                            fields = split_fields(line)
+                            values = [fields[i] if 0 <= i < len(fields) else None for i in slots]
+                            rows.append((path, True, len(names), name, number, line, len(fields),
+                                         values))
                             if len(rows) >= _CHUNK:
                                 yield _emit(rows)
                                 rows = []
                 except (zipfile.BadZipFile, OSError, EOFError, ValueError):
-                    rows.append((path, mtime, digest, False, 0, None, None, None, None))
+                    rows.append((path, False, 0, None, None, None, None, None))
             if len(rows) >= _CHUNK:
                 yield _emit(rows)
                 rows = []
@@ -80,6 +91,12 @@ def _unzip_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield _emit(rows)
 
 
+def header_slots(header: list[str | None]) -> list[int]:
+    """Position in the header of each flights column (-1 when absent)."""
+    where = {name: i for i, name in enumerate(header) if name}
+    return [where.get(name, -1) for name in BOUND_NAMES]
+
+
 def _physical_lines(text: io.TextIOBase) -> Iterator[str]:
     """Lines split on LF, a trailing CR removed; no empty line after the last
     line end."""
@@ -92,25 +109,29 @@ def _physical_lines(text: io.TextIOBase) -> Iterator[str]:
 
 
 def archive_lines(archives: DataFrame) -> DataFrame:
-    """Every archive's marker row and the lines of its ``.csv`` members."""
-    return archives.select("path", "modificationTime", "content").mapInPandas(
-        _unzip_lines, LINES_SCHEMA)
+    """Every archive's marker row and the data lines of its ``.csv`` members."""
+    return archives.select("path", "content").mapInPandas(_unzip_lines, LINES_SCHEMA)
+
+
+def archive_digests(archives: DataFrame) -> DataFrame:
+    """(path, modificationTime, digest): SHA-256 of each archive's bytes,
+    computed in the scan."""
+    return archives.select("path", "modificationTime", F.sha2(F.col("content"), 256).alias("digest"))
 
 
-def delivery_status(markers: DataFrame) -> DataFrame:
+def delivery_status(digests: DataFrame) -> DataFrame:
     """Per archive: ``duplicate_of`` = path of the earliest other archive
     with identical bytes (earlier modificationTime, then smaller path), or
     null when the archive is the first delivery of its bytes. The window runs
     over one small row per archive."""
     w = Window.partitionBy("digest").orderBy("modificationTime", "path")
     first_path = F.first("path").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return markers.select(
-        "path", "modificationTime", "digest", "readable", "members",
+    return digests.select(
+        "path", "modificationTime", "digest",
         F.when(F.row_number().over(w) > 1, first_path).alias("duplicate_of"))
 
 
-_BOUND_NAMES = [n for n, _ in FLIGHT_TYPES if n not in ("SourceFile", "LoadedAt")]
-_NUMERIC_SLOTS = [i for i, n in enumerate(_BOUND_NAMES) if n in NUMERIC_FLIGHT_COLUMNS]
+_NUMERIC_SLOTS = [i for i, n in enumerate(BOUND_NAMES) if n in NUMERIC_FLIGHT_COLUMNS]
 
 
 def _is_number(text: Column) -> Column:
@@ -118,26 +139,13 @@ def _is_number(text: Column) -> Column:
 
 
 def classified_lines(lines: DataFrame) -> DataFrame:
-    """Data lines of readable archives (blank lines and headers dropped) with
-    ``fields`` bound by name to the member's header and ``reason``: null for
-    a well-formed line, 'field_count' or 'bad_number' otherwise.
-
-    Each member's header is turned once into the positions of the flights
-    columns; a data line's values are then picked with one ``transform``.
-    """
-    members = lines.filter(F.col("member").isNotNull())
-    headers = members.filter(F.col("line_number") == 1).select(
-        "path", "member",
-        F.array(*[F.array_position(F.col("fields"), F.lit(n)).cast("int") - 1
-                  for n in _BOUND_NAMES]).alias("slots"))
-    data = members.filter((F.col("line_number") > 1) & (F.col("line") != ""))
-    data = data.join(headers, ["path", "member"], "left")
-    bound = F.transform(F.col("slots"), lambda i: F.when(i >= 0, F.get(F.col("fields"), i)))
-    data = data.select("path", "modificationTime", "digest", "member", "line_number", "line",
-                       F.size("fields").alias("_n_fields"), bound.alias("_bound"))
+    """Data lines with ``reason``: null for a well-formed line (exactly 110
+    fields, numeric columns empty or numbers), else 'field_count' or
+    'bad_number'."""
+    data = lines.filter(F.col("member").isNotNull())
     numbers_ok = F.forall(F.array(*[F.lit(i) for i in _NUMERIC_SLOTS]),
-                          lambda i: _is_number(F.get(F.col("_bound"), i)))
-    reason = (F.when(F.col("_n_fields") != CSV_FIELDS_PER_LINE, F.lit("field_count"))
+                          lambda i: _is_number(F.get(F.col("values"), i)))
+    reason = (F.when(F.col("n_fields") != CSV_FIELDS_PER_LINE, F.lit("field_count"))
                .when(~numbers_ok, F.lit("bad_number")))
     return data.withColumn("reason", reason)
 
@@ -164,61 +172,71 @@ def typed_flight_rows(good: DataFrame) -> DataFrame:
         elif name == "LoadedAt":
             cols.append(F.col("modificationTime").alias(name))
         else:
-            cols.append(_typed(F.get(F.col("_bound"), _BOUND_NAMES.index(name)), kind).alias(name))
+            cols.append(_typed(F.get(F.col("values"), BOUND_NAMES.index(name)), kind).alias(name))
     return good.select("path", *cols)
 
 
 class LandingRun:
     """The pieces of one pass over a landing folder's archives.
 
-    ``lines`` is the unpacked text; ``status`` one row per archive with its
-    readability and duplicate status (``seen_digests`` lists archive digests
-    landed earlier, which are skipped as well); ``classified`` the data lines of first
-    deliveries with their problem (if any); ``rows`` the typed flight rows of
-    well-formed lines; ``quarantine`` one row per problem.
+    ``status`` has one row per archive: its digest and ``duplicate_of`` (the
+    earliest other delivery of the same bytes). Only first deliveries not in
+    ``seen_digests`` (digests landed earlier) are unpacked, once, into
+    ``lines``; ``classified`` marks each data line's problem, ``rows`` types
+    the well-formed ones, ``quarantine`` lists problems and ``inventory``
+    reports every archive.
     """
 
     def __init__(self, archives: DataFrame, seen_digests: DataFrame | None = None):
-        self.lines = archive_lines(archives)
-        markers = self.lines.filter(F.col("member").isNull()).dropDuplicates(["path"])
-        self.status = delivery_status(markers)
+        self.status = delivery_status(archive_digests(archives))
         firsts = self.status.filter(F.col("duplicate_of").isNull())
         if seen_digests is not None:
             firsts = firsts.join(seen_digests, "digest", "left_anti")
-        firsts = firsts.select("path")
-        self.first_lines = self.lines.join(firsts, "path", "left_semi")
-        self.classified = classified_lines(self.first_lines)
+        self.unpacked = firsts.select("path", "modificationTime", "digest")
+        # One row per archive file, as many as the file listing Spark's scan
+        # already keeps on the driver: broadcast so the archive bytes are
+        # never shuffled.
+        chosen = archives.join(F.broadcast(self.unpacked.select("path")), "path", "left_semi")
+        self.lines = archive_lines(chosen).join(F.broadcast(self.unpacked), "path")
+        self.classified = classified_lines(self.lines)
         self.rows = typed_flight_rows(self.classified.filter(F.col("reason").isNull()))
 
     @property
     def quarantine(self) -> DataFrame:
-        unreadable = (self.status.filter(~F.col("readable") & F.col("duplicate_of").isNull())
-                          .join(self.first_lines.select("path").distinct(), "path", "left_semi")
-                          .select("path", F.lit(None).cast("bigint").alias("line_number"),
-                                  F.lit("unreadable_archive").alias("reason"),
-                                  F.lit(None).cast("string").alias("raw_line")))
+        markers = self.lines.filter(F.col("member").isNull())
+        unreadable = markers.filter(~F.col("readable")).select(
+            "path", F.lit(None).cast("bigint").alias("line_number"),
+            F.lit("unreadable_archive").alias("reason"), F.lit(None).cast("string").alias("raw_line"))
         bad = self.classified.filter(F.col("reason").isNotNull()).select(
             "path", "line_number", "reason", F.col("line").alias("raw_line"))
         return unreadable.unionByName(bad)
 
     @property
     def inventory(self) -> DataFrame:
-        counts = self.classified.groupBy("digest").agg(
-            F.count(F.lit(1)).alias("data_lines"),
-            F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("good_lines"))
-        inv = self.status.join(counts, "digest", "left")
-        readable = F.col("readable")
+        per_digest = self.lines.groupBy("digest").agg(
+            F.min(F.when(F.col("member").isNull(), F.col("readable"))).alias("readable"),
+            F.max(F.when(F.col("member").isNull(), F.col("members"))).alias("members"),
+            F.count(F.col("member")).alias("data_lines"),
+            F.count(F.when(F.col("member").isNotNull() & _line_ok(), F.lit(1))).alias("good_lines"))
+        inv = self.status.join(per_digest, "digest", "left")
+        readable = F.coalesce(F.col("readable"), F.lit(False))
         zero = F.lit(0).cast("long")
         return inv.select(
             "path", readable.alias("readable"),
             F.when(readable, F.col("members")).otherwise(F.lit(0)).cast("int").alias("members"),
-            F.when(readable, F.coalesce("data_lines", zero)).otherwise(zero).alias("data_lines"),
-            F.when(readable, F.coalesce("good_lines", zero)).otherwise(zero).alias("good_lines"),
-            F.when(readable, F.coalesce(F.col("data_lines") - F.col("good_lines"), zero))
-             .otherwise(zero).alias("bad_lines"),
+            F.when(readable, F.col("data_lines")).otherwise(zero).alias("data_lines"),
+            F.when(readable, F.col("good_lines")).otherwise(zero).alias("good_lines"),
+            F.when(readable, F.col("data_lines") - F.col("good_lines")).otherwise(zero)
+             .alias("bad_lines"),
             "duplicate_of")
 
 
+def _line_ok() -> Column:
+    numbers_ok = F.forall(F.array(*[F.lit(i) for i in _NUMERIC_SLOTS]),
+                          lambda i: _is_number(F.get(F.col("values"), i)))
+    return (F.col("n_fields") == CSV_FIELDS_PER_LINE) & numbers_ok
+
+
 # Columns of a landed row as reported by the ingest and landing queries.
 LANDED_REPORT_COLUMNS = ["path", "Year", "Month", "FlightDate", "Reporting_Airline",
                          "Flight_Number_Reporting_Airline", "OriginAirportID", "DestAirportID",

@@ -40,10 +40,7 @@ def land_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str,
         (run.rows.write.mode("overwrite").partitionBy("Year", "Month")
             .parquet(f"{table.rstrip('/')}/batch_id={batch_id}"))
         keyed_log.write_batch(run.quarantine, quarantine, batch_id)
-        landed = run.status.filter(F.col("duplicate_of").isNull())
-        if seen is not None:
-            landed = landed.join(seen, "digest", "left_anti")
-        keyed_log.write_batch(landed.select("digest", "path", "modificationTime"), registry, batch_id)
+        keyed_log.write_batch(run.unpacked, registry, batch_id)
     finally:
         run.lines.unpersist()
 

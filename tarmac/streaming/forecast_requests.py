@@ -20,7 +20,7 @@ REQUEST_SCHEMA = "request_id bigint, origin_airport_id bigint, month_day string,
 
 def build_models(flights: DataFrame, table: str) -> None:
     """Writes (origin_id, month_day, forecast_all, forecast_delayed)."""
-    models = fit_wide(training_points(flights), ["origin_id", "month_day"])
+    models = fit_wide(training_points(flights), ["origin_id", "month_day"], vectorized=True)
     models.select("origin_id", "month_day", "forecast_all", "forecast_delayed") \
           .write.mode("overwrite").parquet(table)
 

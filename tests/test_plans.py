@@ -20,7 +20,7 @@ def _plan(df) -> str:
 CORE = ["seasonal_delay_profile", "route_box_plot", "route_box_plot_delayed",
         "destination_box_plot", "destination_box_plot_delayed", "noon_forecast_all_flights",
         "noon_forecast_delayed_flights", "forecast_calendar", "daily_box_plot_all_airports",
-        "airport_delay_quartiles", "seasonal_trend_models", "answer_forecast_requests"]
+        "airport_delay_quartiles", "answer_forecast_requests"]
 
 
 @pytest.mark.parametrize("name", CORE)
@@ -55,6 +55,11 @@ def test_profile_reads_only_its_columns(spark, data_dir):
     assert _scan_detail(text, "ReadSchema").count(":") == 7
 
 
+def test_all_day_models_use_one_arrow_batched_step(spark, data_dir):
+    plan = _plan(catalog.seasonal_trend_models(spark, os.path.join(data_dir, "sf0.001")))
+    assert "BatchEvalPython" not in plan and plan.count("ArrowEvalPython") == 1
+
+
 def test_calendar_scans_flights_once(spark, data_dir):
     plan = _plan(catalog.forecast_calendar(spark, os.path.join(data_dir, "sf0.001")))
     assert sum("flights.parquet" in l and "FileScan" in l for l in plan.splitlines()) == 1
