@@ -64,7 +64,13 @@ def quantiles(df: DataFrame, keys: Sequence[str], value: str,
     (name -> p), each the value at zero-based rank floor(n * p) of the
     group's ascending sample.
     """
-    ranked = with_running_counts(value_counts(df, keys, value), keys, positive_only)
+    return quantiles_from_counts(value_counts(df, keys, value), keys, probs, positive_only)
+
+
+def quantiles_from_counts(counts: DataFrame, keys: Sequence[str], probs: dict[str, float],
+                          positive_only: bool = False) -> DataFrame:
+    """:func:`quantiles` from a (keys..., _v, _c) value-count table."""
+    ranked = with_running_counts(counts, keys, positive_only)
     live = F.col(WEIGHT) > 0
     aggs = [F.max(TOTAL).alias("n"),
             F.try_divide(F.sum(F.col(VALUE) * F.col(WEIGHT)), F.max(TOTAL)).alias("mean"),

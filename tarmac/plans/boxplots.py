@@ -140,7 +140,7 @@ def box_plot_report_text(flights: DataFrame, airports: DataFrame, origin: int =
 
 
 def _box_sql(keys: str, source: str) -> str:
-    """DuckDB box plot over ``source`` (columns keys..., v), reference form."""
+    """DuckDB box plot over ``source`` (columns keys..., v)."""
     return f"""
 WITH s AS (SELECT {keys}, list_sort(list(v)) AS sample, count(*) AS n, avg(v) AS mean_delay
            FROM ({source}) AS src GROUP BY {keys}),

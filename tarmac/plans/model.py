@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.filters import non_null
-from tarmac.operators.ranks import quantiles
+from tarmac.operators.ranks import COUNT, VALUE, quantiles, quantiles_from_counts, value_counts
 
 # Group levels from most to least specific.
 LEVELS = [["OriginAirportID", "Reporting_Airline", "DepTimeBlk", "Month"],
@@ -37,11 +37,19 @@ def _features(df: DataFrame) -> DataFrame:
 
 def fit_median_levels(train: DataFrame, min_flights: int = 30) -> list[DataFrame]:
     """One table per level: group keys and the exact median delay of
-    groups with at least ``min_flights`` training rows."""
-    train = _features(train)
+    groups with at least ``min_flights`` training rows.
+
+    Training rows are counted once per (finest group, delay value); every
+    coarser level re-aggregates those counts. The four levels share one
+    plan, where Spark reuses the finest level's shuffle instead of
+    re-counting flights per level.
+    """
+    finest = value_counts(_features(train), LEVELS[0], "DepDelayMinutes")
     tables = []
     for i, keys in enumerate(LEVELS):
-        med = quantiles(train, keys, "DepDelayMinutes", {"median": 0.5})
+        counts = finest if i == 0 else finest.groupBy(*keys, VALUE).agg(
+            F.sum(COUNT).alias(COUNT))
+        med = quantiles_from_counts(counts, keys, {"median": 0.5})
         tables.append(med.filter(F.col("n") >= min_flights)
                          .select(*keys, F.col("median").alias(f"m{i}")))
     return tables

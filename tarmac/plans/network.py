@@ -27,9 +27,12 @@ def aircraft_rotation_delays(flights: DataFrame, late: float = 15.0) -> DataFram
     still tied (a flight reported in two versions) are ordered by the
     remaining columns so the result is repeatable.
     """
+    # Hash-partitioning by (aircraft, day) satisfies both the de-duplication
+    # (its keys include them) and the window, so rows are shuffled once.
     legs = (flights.filter(F.col("Tail_Number").isNotNull() & F.col("FlightDate").isNotNull()
                            & F.col("CRSDepTime").isNotNull() & F.col("OriginAirportID").isNotNull()
                            & (F.col("Cancelled") == 0))
+                   .repartition("Tail_Number", "FlightDate")
                    .dropDuplicates())
     w = Window.partitionBy("Tail_Number", "FlightDate").orderBy(*LEG_ORDER)
     legs = legs.select("OriginAirportID", "DepDelayMinutes",
@@ -68,11 +71,13 @@ def propagation_weighted_rank(spark: SparkSession, flights: DataFrame, rounds: i
 
     r starts at 1/N; each round r'(v) = (1-d)/N + d * (sum_u r(u) p(u,v) + D/N)
     with D the rank held by nodes without outgoing edges. A round reads the
-    previous ranks once: an outer join with the edge table sends r(u) p(u,v)
-    to each target and a dangling node's whole rank to a null target, one
-    aggregate per target sums them, and D is read back from the null row by a
-    window over the per-airport table. The lineage is cut with a reliable
-    checkpoint every few rounds.
+    previous ranks once: joined with the edge table (broadcast when Spark's
+    size estimate allows; it has one row per route), each node sends
+    r(u) p(u,v) along its edges, or its whole rank to a null target when it
+    has none, plus a zero to itself so every node keeps a row. One aggregate
+    per target sums what arrives, and D is read back from the null row by a
+    window over that per-airport table: two exchanges per round. The lineage
+    is cut with a reliable checkpoint every few rounds.
     """
     nodes, edges = delay_edges(flights)
     checkpoint_root(spark)
@@ -82,19 +87,20 @@ def propagation_weighted_rank(spark: SparkSession, flights: DataFrame, rounds: i
     ranks = nodes.select("node", F.lit(1.0 / n).alias("r"))
     everyone = Window.partitionBy()
     for i in range(1, rounds + 1):
-        sent = (ranks.join(edges, ranks.node == edges.src, "left")
-                     .select(F.col("dst"),
-                             F.when(F.col("src").isNull(), F.col("r"))
-                              .otherwise(F.col("r") * F.col("p")).alias("share")))
-        received = sent.groupBy("dst").agg(F.sum("share").alias("inflow"))
-        merged = nodes.join(received, nodes.node == received.dst, "full_outer")
-        d_mass = F.max(F.when(F.col("dst").isNull(), F.col("inflow"))).over(everyone)
-        ranks = (merged.withColumn("_d", F.coalesce(d_mass, F.lit(0.0)))
-                       .filter(F.col("node").isNotNull())
-                       .select("node",
-                               (F.lit((1.0 - damping) / n)
-                                + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0))
-                                                    + F.col("_d") / F.lit(float(n)))).alias("r")))
+        sent = ranks.join(edges, ranks.node == edges.src, "left").select(
+            F.explode(F.array(
+                F.struct(F.col("dst").alias("dst"),
+                         F.when(F.col("src").isNull(), F.col("r"))
+                          .otherwise(F.col("r") * F.col("p")).alias("share")),
+                F.struct(F.col("node").alias("dst"), F.lit(0.0).alias("share")))).alias("s"))
+        received = sent.groupBy(F.col("s.dst").alias("node")).agg(F.sum("s.share").alias("inflow"))
+        d_mass = F.max(F.when(F.col("node").isNull(), F.col("inflow"))).over(everyone)
+        ranks = (received.withColumn("_d", F.coalesce(d_mass, F.lit(0.0)))
+                         .filter(F.col("node").isNotNull())
+                         .select("node",
+                                 (F.lit((1.0 - damping) / n)
+                                  + F.lit(damping) * (F.col("inflow")
+                                                      + F.col("_d") / F.lit(float(n)))).alias("r")))
         if i % checkpoint_every == 0 or i == rounds:
             ranks = ranks.checkpoint()
     position = F.rank().over(Window.orderBy(F.desc("score")))

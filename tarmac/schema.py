@@ -57,9 +57,17 @@ CSV_HEADER: list[str] = [
     "CarrierDelay", "WeatherDelay", "NASDelay", "SecurityDelay", "LateAircraftDelay",
     "FirstDepTime", "TotalAddGTime", "LongestAddGTime", "DivAirportLandings",
     "DivReachedDest", "DivActualElapsedTime", "DivArrDelay", "DivDistance",
-] + [f"Div{n}{part}" for n in range(1, 6) for part in (
-    "Airport", "AirportID", "AirportSeqID", "WheelsOn", "TotalGTime",
-    "LongestGTime", "WheelsOff", "TailNum")]
+    "Div1Airport", "Div1AirportID", "Div1AirportSeqID", "Div1WheelsOn",
+    "Div1TotalGTime", "Div1LongestGTime", "Div1WheelsOff", "Div1TailNum",
+    "Div2Airport", "Div2AirportID", "Div2AirportSeqID", "Div2WheelsOn",
+    "Div2TotalGTime", "Div2LongestGTime", "Div2WheelsOff", "Div2TailNum",
+    "Div3Airport", "Div3AirportID", "Div3AirportSeqID", "Div3WheelsOn",
+    "Div3TotalGTime", "Div3LongestGTime", "Div3WheelsOff", "Div3TailNum",
+    "Div4Airport", "Div4AirportID", "Div4AirportSeqID", "Div4WheelsOn",
+    "Div4TotalGTime", "Div4LongestGTime", "Div4WheelsOff", "Div4TailNum",
+    "Div5Airport", "Div5AirportID", "Div5AirportSeqID", "Div5WheelsOn",
+    "Div5TotalGTime", "Div5LongestGTime", "Div5WheelsOff", "Div5TailNum",
+]
 
 # A complete CSV line has one field per header name plus the empty field
 # after its trailing comma.
@@ -70,6 +78,6 @@ _SPARK_TYPES = {"int": T.IntegerType(), "bigint": T.LongType(), "double": T.Doub
 
 FLIGHTS_SCHEMA = T.StructType([T.StructField(n, _SPARK_TYPES[k], True) for n, k in FLIGHT_TYPES])
 
-# The seven measures and keys the reference analyses read.
+# The seven measures and keys the core delay analyses read.
 CORE_COLUMNS = ["FlightDate", "OriginAirportID", "DestAirportID", "DepTime",
                 "DepDelayMinutes", "DepDel15", "ArrDelayMinutes"]

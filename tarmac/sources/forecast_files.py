@@ -19,8 +19,13 @@ def gather_forecasts(spark: SparkSession, root: str) -> DataFrame:
     folder name), population (from the folder name) and the forecast parsed
     from the folder's second line. Folders of other names are ignored; the
     gather only reads, so running it again gives the same rows."""
-    files = (spark.read.text(f"{root.rstrip('/')}/*/*/part-*", wholetext=True)
-                  .select(F.col("_metadata.file_path").alias("file"), F.col("value")))
+    try:
+        files = (spark.read.text(f"{root.rstrip('/')}/*/*/part-*", wholetext=True)
+                      .select(F.col("_metadata.file_path").alias("file"), F.col("value")))
+    except Exception as err:  # no forecast folder at all
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], "month_day string, population string, forecast double")
     leaf = r"/([^/]+)/(withZerosStats|withoutZerosStats)/[^/]+$"
     files = files.select(F.regexp_extract("file", leaf, 1).alias("month_day"),
                          F.regexp_extract("file", leaf, 2).alias("folder"), "file", "value")

@@ -63,6 +63,6 @@ def folders(data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_matches_reference_sql(spark, folders, name):
+def test_matches_sql(spark, folders, name):
     for folder, con in folders.values():
         assert_same(getattr(catalog, name)(spark, folder), con, PAIRS[name])
