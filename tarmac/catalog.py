@@ -262,3 +262,12 @@ def airport_delay_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_destinations_per_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution.top_destinations_per_origin(_t(spark, data_dir, "flights"))
+
+
+# Further analyses
+def forecast_accuracy_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasts.forecast_accuracy_by_airport(_t(spark, data_dir, "flights"))
+
+
+def route_best_time_to_fly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.route_best_time_to_fly(_t(spark, data_dir, "flights"))

@@ -16,20 +16,19 @@ from tarmac.plans import boxplots, forecasts, ingest, profile, quality
 from tarmac.session import build_session
 from tarmac.sources.archives import LandingRun
 from tarmac.sources.forecast_files import write_forecasts
+from tarmac.functions.filters import in_year
 from tarmac.sources.reports import write_lines
+from tarmac.sources.tables import read_flights_csv
 
 
-def read_flights(spark: SparkSession, path: str) -> DataFrame:
-    """A flights table: a Parquet folder, or monthly CSV files (header
-    names, read as text and cast by name)."""
+def read_flights(spark: SparkSession, path: str, year: int | None = None) -> DataFrame:
+    """A flights table: a Parquet folder, or monthly CSV files (see
+    :func:`tarmac.sources.tables.read_flights_csv`); ``year`` keeps one year."""
     if path.endswith(".csv") or "*" in path:
-        from tarmac.schema import FLIGHT_TYPES
-        raw = spark.read.option("header", True).csv(path)
-        cols = [F.col(f"`{n}`").cast(k).alias(n) if k != "date"
-                else F.to_date(F.col(f"`{n}`")).alias(n)
-                for n, k in FLIGHT_TYPES if n in raw.columns]
-        return raw.select(*cols)
-    return spark.read.parquet(path)
+        flights = read_flights_csv(spark, path)
+    else:
+        flights = spark.read.parquet(path)
+    return in_year(flights, year) if year is not None else flights
 
 
 def profile_report(spark: SparkSession, flights_path: str, out: str) -> None:

@@ -194,6 +194,18 @@ def forecast_backtest(flights: DataFrame, holdout_year: int = HOLDOUT_YEAR) -> D
                         (forecast - F.col("actual")).alias("error"))
 
 
+def forecast_accuracy_by_airport(flights: DataFrame) -> DataFrame:
+    """How far the all-flights noon forecast lands from the delay seen in
+    the held-out year, per origin airport over its calendar days: days
+    compared, mean absolute error, mean error (bias) and worst miss."""
+    bt = forecast_backtest(flights)
+    return bt.groupBy("origin_id").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.avg(F.abs("error")).alias("mean_abs_error"),
+        F.avg("error").alias("mean_error"),
+        F.max(F.abs("error")).alias("max_abs_error"))
+
+
 # DuckDB form of the descent: a recursive walk of up to 100 steps per model.
 def _sgd_sql(moments: str) -> str:
     """``moments`` has keys..., a, b; returns keys..., weight, iterations."""
@@ -300,3 +312,9 @@ SELECT a.origin_id, a.month_day, a.n_2019, a.actual, m.weight * 19.42 AS forecas
 FROM actual AS a JOIN model AS m
   ON m.origin_id = a.origin_id AND m.month_day = a.month_day AND m.population = 'all'
 """
+
+FORECAST_ACCURACY_BY_AIRPORT_SQL = f"""
+SELECT origin_id, count(*) AS days, avg(abs(error)) AS mean_abs_error, avg(error) AS mean_error,
+       max(abs(error)) AS max_abs_error
+FROM ({FORECAST_BACKTEST_2019_SQL}) AS b GROUP BY origin_id
+"""

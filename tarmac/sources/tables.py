@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tarmac.schema import FLIGHT_TYPES
 
 
 def table_path(base: str, name: str) -> str:
@@ -22,3 +25,33 @@ def read_flights(spark: SparkSession, base: str) -> DataFrame:
 
 def read_airports(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "airports")
+
+
+def read_flights_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Monthly on-time CSV files with a header row. Every field is read as
+    text and bound by header name, then cast once: numbers through double so
+    ``1`` and ``1.00`` both read, and a malformed number fails the job;
+    hh:mm times stay text; the unnamed column after the trailing comma is
+    dropped."""
+    raw = spark.read.option("header", True).csv(path)
+    cols = []
+    for name, kind in FLIGHT_TYPES:
+        if name not in raw.columns:
+            continue
+        c = F.col(f"`{name}`")
+        if kind == "date":
+            cols.append(F.to_date(c).alias(name))
+        elif kind in ("int", "bigint"):
+            cols.append(c.cast("double").cast(kind).alias(name))
+        else:
+            cols.append(c.cast(kind).alias(name))
+    return raw.select(*cols)
+
+
+def read_airports_csv(spark: SparkSession, path: str) -> DataFrame:
+    """An airport lookup CSV with a header row: the first column is the
+    numeric airport id and the second its name, whatever their header names."""
+    raw = spark.read.option("header", True).csv(path)
+    first, second = raw.columns[0], raw.columns[1]
+    return raw.select(F.col(f"`{first}`").cast("double").cast("bigint").alias("airport_id"),
+                      F.col(f"`{second}`").alias("airport_name"))

@@ -23,12 +23,15 @@ REPORT = [("FlightDate", "flight_date"), ("Reporting_Airline", "reporting_airlin
 
 def row_digest(df: DataFrame) -> Column:
     """SHA-256 of every column's value; equal rows (null equal to null)
-    share a digest."""
+    share a digest. Doubles print exactly in JSON; timestamps are encoded as
+    whole microseconds so no precision is lost."""
     parts = []
     for field in df.schema.fields:
         c = F.col(f"`{field.name}`")
         if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
             c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+        elif isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType)):
+            c = F.unix_micros(c.cast("timestamp"))
         parts.append(F.struct(c.isNull().alias("n"), c.alias("v")))
     return F.sha2(F.to_json(F.struct(*parts)), 256)
 

@@ -42,6 +42,8 @@ PAIRS = {
     "unknown_airport_ids": quality.UNKNOWN_AIRPORT_IDS_SQL,
     "validate_flight_records": quality.VALIDATE_FLIGHT_RECORDS_SQL,
     "aircraft_rotation_delays": network.AIRCRAFT_ROTATION_DELAYS_SQL,
+    "forecast_accuracy_by_airport": forecasts.FORECAST_ACCURACY_BY_AIRPORT_SQL,
+    "route_best_time_to_fly": operations.ROUTE_BEST_TIME_TO_FLY_SQL,
 }
 PAIRS.update({name: getattr(operations, f"{name.upper()}_SQL") for name in [
     "taxi_time_by_airport", "city_market_profile", "busiest_routes", "delay_group_histogram",
