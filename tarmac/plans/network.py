@@ -66,7 +66,7 @@ def delay_edges(flights: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def propagation_weighted_rank(spark: SparkSession, flights: DataFrame, rounds: int = 30,
-                              damping: float = 0.85, checkpoint_every: int = 10) -> DataFrame:
+                              damping: float = 0.85, checkpoint_every: int = 5) -> DataFrame:
     """Delay-weighted link ranking (PageRank over arrival-delay weights).
 
     r starts at 1/N; each round r'(v) = (1-d)/N + d * (sum_u r(u) p(u,v) + D/N)
