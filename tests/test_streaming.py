@@ -79,3 +79,39 @@ def test_upsert_dedup_and_cutoff_streams(spark, flights, tmp_dir):
     kept = daily_totals.kept_rows(flights)
     want = kept.groupBy("OriginAirportID", "FlightDate").count().count()
     assert daily_totals.current_totals(spark, tot).count() == want
+
+
+def test_archive_landing_stream_restart(spark, data_dir, tmp_dir):
+    import duckdb
+    from tarmac.plans import ingest
+    from tarmac.sources.archives import LANDED_REPORT_COLUMNS
+    from tarmac.streaming import archive_landing
+    p = os.path.join(data_dir, "sf0.001", "ontime_archives.parquet")
+    records = sorted(duckdb.connect().execute(
+        f"SELECT path, modificationTime, content FROM read_parquet('{p}')").fetchall(),
+        key=lambda r: r[1])
+    landing = os.path.join(tmp_dir, "landing")
+    os.makedirs(landing)
+    table, quarantine, registry, ckpt = (os.path.join(tmp_dir, n) for n in ("t", "q", "r", "c"))
+    prefix = "file:" + landing + "/"
+
+    def drop(batch):
+        for path, mtime, content in batch:
+            full = os.path.join(landing, path.replace("/", "__"))
+            with open(full, "wb") as fh:
+                fh.write(content)
+            os.utime(full, (mtime.timestamp(), mtime.timestamp()))
+
+    def run():
+        stream = archive_landing.read_landing(spark, landing, files_per_batch=2)
+        stream = stream.withColumn(
+            "path", F.regexp_replace(F.substring("path", len(prefix) + 1, 10_000), "__", "/"))
+        _run(archive_landing.start(stream, table, quarantine, registry, ckpt))
+
+    drop(records[:3])
+    run()
+    drop(records[3:])
+    run()
+    got = archive_landing.landed_rows(spark, table).select(*LANDED_REPORT_COLUMNS)
+    want = ingest.ingest_monthly_archives(spark.read.parquet(p))
+    assert rows(got.collect()) == rows(want.collect())
