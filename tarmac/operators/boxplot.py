@@ -18,8 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.operators.ranks import (COUNT, RUNNING, TOTAL, VALUE, WEIGHT, rank_value,
-                                    value_counts, with_running_counts)
+from tarmac.operators.ranks import (TOTAL, VALUE, WEIGHT, rank_value, value_counts,
+                                    with_running_counts)
 
 SUMMARY_COLUMNS = ["min_delay", "max_delay", "median", "q1", "q3", "mean_delay", "n",
                    "fence", "outliers"]
@@ -70,4 +70,4 @@ def box_plot(df: DataFrame, keys: Sequence[str], value: str = "DepDelayMinutes",
     return box_plot_counts(value_counts(df, keys, value), keys, delayed_only, k)
 
 
-__all__ = ["box_plot", "box_plot_counts", "upper_fence", "SUMMARY_COLUMNS", "COUNT", "RUNNING"]
+__all__ = ["box_plot", "box_plot_counts", "upper_fence", "SUMMARY_COLUMNS"]

@@ -10,9 +10,10 @@ once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.functions.columns import join_values
 from tarmac.functions.filters import complete_rows, from_airport, in_year, on_route
 from tarmac.operators.boxplot import SUMMARY_COLUMNS, box_plot, box_plot_counts
 from tarmac.operators.ranks import COUNT, value_counts
@@ -102,7 +103,7 @@ def box_plot_line(key_text, delayed_only_zero: bool = False):
     row with n = 0 prints its zeros as whole numbers."""
     stats = [_double_text(c) for c in ["min_delay", "max_delay", "median", "q1", "q3",
                                        "mean_delay"]]
-    outliers = F.array_join(F.transform("outliers", lambda v: v.cast("string")), " ")
+    outliers = join_values("outliers")
     body = F.concat_ws(",", *stats, F.col("n").cast("string"), _double_text("fence"), outliers)
     if delayed_only_zero:
         body = F.when(F.col("n") == 0, F.lit("0,0,0,0,0,0,0,0,")).otherwise(body)
@@ -134,7 +135,6 @@ def box_plot_report_text(flights: DataFrame, airports: DataFrame, origin: int =
     lines = parts[0]
     for p in parts[1:]:
         lines = lines.unionByName(p)
-    from pyspark.sql import Window
     w = Window.partitionBy("report").orderBy("_k1", "_k2")
     return lines.select("report", F.row_number().over(w).cast("long").alias("line_no"), "line")
 

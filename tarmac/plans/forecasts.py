@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import NOON_2019, month_day, time_feature
-from tarmac.functions.filters import complete_rows
+from tarmac.functions.filters import complete_rows, from_airport, on_calendar_day
 from tarmac.operators.trend import descend_udf, sgd_fold
 
 HOLDOUT_YEAR = 2019
@@ -105,11 +105,7 @@ def seasonal_trend_models(flights: DataFrame) -> DataFrame:
 def noon_forecast(flights: DataFrame, origin: int = 11292, day: str = "03-10",
                   population: str = "all") -> DataFrame:
     """The noon-2019 forecast for one airport and calendar day."""
-    rows = flights.filter((F.col("OriginAirportID") == origin)
-                          & (month_day("FlightDate") == day))
-    parts = day.split("-")
-    if len(parts) == 2 and parts[0].isdigit():
-        rows = rows.filter(F.month("FlightDate") == int(parts[0]))
+    rows = on_calendar_day(from_airport(flights, origin), day, HOLDOUT_YEAR)
     models = fit_long(training_points(rows), ["origin_id", "month_day"])
     return (models.filter(F.col("population") == population)
                   .select("origin_id", "month_day", "population", "weight", "forecast"))
