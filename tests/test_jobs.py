@@ -73,3 +73,69 @@ def test_land_archives_rerun(spark, data_dir, tmp_dir):
     jobs.land_archives(spark, landing, table, quarantine, registry)
     assert spark.read.parquet(table).count() == n > 0
     assert spark.read.parquet(table).select("Year", "Month").distinct().count() >= 3
+
+
+def test_box_plot_reports_one_file_each(spark, data_dir, tmp_dir):
+    base = os.path.join(data_dir, "sf0.01")
+    out = os.path.join(tmp_dir, "box")
+    jobs.box_plot_reports(spark, os.path.join(base, "flights.parquet"),
+                          os.path.join(base, "airports.parquet"), out)
+    for report in ("route_all", "route_delayed", "destination_all", "destination_delayed"):
+        files = glob.glob(f"{out}/{report}/part-*")
+        assert len(files) == 1
+        lines = open(files[0]).read().splitlines()
+        assert lines and all(l.startswith("(") and l.endswith("))") for l in lines)
+    route_days = [l[1:11] for l in open(glob.glob(f"{out}/route_all/part-*")[0])]
+    assert route_days == sorted(route_days)
+
+
+def test_refresh_dedup_validate_upsert(spark, data_dir, tmp_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    flights_path = os.path.join(base, "flights.parquet")
+    flights = spark.read.parquet(flights_path)
+    # refresh: land the archives, then replace the landed months
+    import duckdb
+    landing = os.path.join(tmp_dir, "landing")
+    os.makedirs(landing)
+    p = os.path.join(base, "ontime_archives.parquet")
+    for path, content in duckdb.connect().execute(
+            f"SELECT path, content FROM read_parquet('{p}')").fetchall():
+        with open(os.path.join(landing, os.path.basename(path)), "wb") as fh:
+            fh.write(content)
+    landed = os.path.join(tmp_dir, "landed")
+    jobs.land_archives(spark, landing, landed, os.path.join(tmp_dir, "q"), os.path.join(tmp_dir, "r"))
+    refreshed = os.path.join(tmp_dir, "refreshed")
+    jobs.refresh_history(spark, flights_path, landed, refreshed, report=os.path.join(tmp_dir, "rep"))
+    months = {(r.Year, r.Month) for r in spark.read.parquet(landed).select("Year", "Month").distinct().collect()}
+    table = spark.read.parquet(refreshed)
+    kept = flights.filter(~F.struct("Year", "Month").isin([F.struct(F.lit(y), F.lit(m)) for y, m in months]))
+    assert table.count() == kept.count() + spark.read.parquet(landed).count()
+    assert glob.glob(os.path.join(tmp_dir, "rep", "part-*"))
+    # dedup
+    distinct = os.path.join(tmp_dir, "distinct")
+    jobs.distinct_flights(spark, flights_path, distinct)
+    assert spark.read.parquet(distinct).count() == flights.dropDuplicates().count()
+    # validation quarantine
+    bad = os.path.join(tmp_dir, "bad")
+    jobs.validate(spark, flights_path, os.path.join(base, "airports.parquet"), bad)
+    rules = spark.read.parquet(bad).select(F.explode("broken_rules").alias("r")).groupBy("r").count()
+    counts = {r.r: r["count"] for r in rules.collect()}
+    from tarmac.plans import quality
+    want = {r.rule: r.failed for r in quality.validate_flight_records(
+        flights, spark.read.parquet(os.path.join(base, "airports.parquet"))).collect() if r.failed}
+    assert counts == want
+    # upsert into a current table twice: same result, keys kept
+    current = os.path.join(tmp_dir, "cur1")
+    jobs.upsert_current(spark, flights_path, os.path.join(tmp_dir, "none"), current)
+    again = os.path.join(tmp_dir, "cur2")
+    jobs.upsert_current(spark, flights_path, current, again)
+    assert sorted(map(tuple, spark.read.parquet(again).collect()), key=str) == \
+        sorted(map(tuple, spark.read.parquet(current).collect()), key=str)
+
+
+def test_command_line_help():
+    import subprocess
+    import sys
+    out = subprocess.run([sys.executable, "-m", "tarmac.jobs", "--help"], capture_output=True,
+                         text=True, timeout=120)
+    assert out.returncode == 0 and "profile" in out.stdout
