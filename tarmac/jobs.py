@@ -104,6 +104,21 @@ def refresh_history(spark: SparkSession, flights_path: str, landed_path: str, ou
         profile_report(spark, out, report)
 
 
+def apply_landed_months(spark: SparkSession, landed_path: str, history: str,
+                        report: str | None = None) -> None:
+    """Replaces, inside a flight history partitioned by Year and Month, every
+    month present in the landed rows with those rows. Dynamic partition
+    overwrite rewrites only those months' folders; other months are not
+    touched, and a rerun with the same landed rows leaves the table as it
+    is. Optionally rebuilds the profile report from the refreshed history."""
+    from tarmac.plans.ingest import FLIGHT_COLUMNS
+    landed = spark.read.parquet(landed_path).select(*FLIGHT_COLUMNS)
+    (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .partitionBy("Year", "Month").parquet(history))
+    if report:
+        profile_report(spark, history, report)
+
+
 def distinct_flights(spark: SparkSession, flights_path: str, out: str) -> None:
     """Writes the flights table with each distinct row once."""
     quality.distinct_rows(read_flights(spark, flights_path)).write.mode("overwrite").parquet(out)
@@ -146,6 +161,8 @@ def main(argv: list[str] | None = None) -> None:
     a = sub.add_parser("refresh", help="replace landed months in the history")
     a.add_argument("flights"), a.add_argument("landed"), a.add_argument("out")
     a.add_argument("--report")
+    a = sub.add_parser("apply-months", help="replace landed months inside a partitioned history")
+    a.add_argument("landed"), a.add_argument("history"), a.add_argument("--report")
     a = sub.add_parser("dedup", help="distinct flights rows")
     a.add_argument("flights"), a.add_argument("out")
     a = sub.add_parser("validate", help="quarantine rows breaking consistency rules")
@@ -165,6 +182,8 @@ def main(argv: list[str] | None = None) -> None:
         land_archives(spark, args.landing, args.table, args.quarantine, args.registry)
     elif args.job == "refresh":
         refresh_history(spark, args.flights, args.landed, args.out, args.report)
+    elif args.job == "apply-months":
+        apply_landed_months(spark, args.landed, args.history, args.report)
     elif args.job == "dedup":
         distinct_flights(spark, args.flights, args.out)
     elif args.job == "validate":

@@ -139,3 +139,32 @@ def test_command_line_help():
     out = subprocess.run([sys.executable, "-m", "tarmac.jobs", "--help"], capture_output=True,
                          text=True, timeout=120)
     assert out.returncode == 0 and "profile" in out.stdout
+
+
+def test_apply_landed_months_in_place(spark, data_dir, tmp_dir):
+    import duckdb
+    base = os.path.join(data_dir, "sf0.001")
+    flights = spark.read.parquet(os.path.join(base, "flights.parquet"))
+    history = os.path.join(tmp_dir, "history")
+    flights.write.partitionBy("Year", "Month").parquet(history)
+    landing = os.path.join(tmp_dir, "landing")
+    os.makedirs(landing)
+    p = os.path.join(base, "ontime_archives.parquet")
+    for path, content in duckdb.connect().execute(
+            f"SELECT path, content FROM read_parquet('{p}')").fetchall():
+        with open(os.path.join(landing, os.path.basename(path)), "wb") as fh:
+            fh.write(content)
+    landed = os.path.join(tmp_dir, "landed")
+    jobs.land_archives(spark, landing, landed, os.path.join(tmp_dir, "q"), os.path.join(tmp_dir, "r"))
+    months = {(r.Year, r.Month) for r in spark.read.parquet(landed).select("Year", "Month").distinct().collect()}
+    untouched = {f: os.path.getmtime(f) for f in glob.glob(f"{history}/Year=2018/Month=*/*.parquet")}
+    jobs.apply_landed_months(spark, landed, history)
+    jobs.apply_landed_months(spark, landed, history)
+    assert {f: os.path.getmtime(f) for f in glob.glob(f"{history}/Year=2018/Month=*/*.parquet")} == untouched
+    table = spark.read.parquet(history)
+    for year, month in months:
+        got = table.filter((F.col("Year") == year) & (F.col("Month") == month)).count()
+        want = spark.read.parquet(landed).filter((F.col("Year") == year) & (F.col("Month") == month)).count()
+        assert got == want
+    assert table.count() == spark.read.parquet(landed).count() + flights.filter(
+        ~F.struct("Year", "Month").isin([F.struct(F.lit(y), F.lit(m)) for y, m in months])).count()
