@@ -271,3 +271,7 @@ def forecast_accuracy_by_airport(spark: SparkSession, data_dir: str) -> DataFram
 
 def route_best_time_to_fly(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.route_best_time_to_fly(_t(spark, data_dir, "flights"))
+
+
+def delay_cause_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.delay_cause_trend(_t(spark, data_dir, "flights"))

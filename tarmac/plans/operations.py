@@ -248,6 +248,26 @@ def delay_cause_breakdown(flights: DataFrame) -> DataFrame:
                         ratio_or_null(F.col("c.minutes"), "_total").alias("share")))
 
 
+def delay_cause_trend(flights: DataFrame) -> DataFrame:
+    """Per origin, year and reported cause: arrival-delay minutes (flights
+    with ArrDel15 = 1), the cause's share of the year's minutes, and the
+    change in minutes from the same origin and cause a year earlier (null
+    when the origin has no such flights that year)."""
+    rows = flights.filter(F.col("OriginAirportID").isNotNull() & F.col("Year").isNotNull()
+                          & (F.col("ArrDel15") == 1))
+    sums = rows.groupBy(F.col("OriginAirportID").alias("origin_id"),
+                        F.col("Year").cast("int").alias("year")).agg(
+        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(name) for name, c in DELAY_CAUSES])
+    total = sum((F.col(name) for name, _ in DELAY_CAUSES), F.lit(0.0))
+    per_cause = F.explode(F.array(*[F.struct(F.lit(name).alias("cause"), F.col(name).alias("minutes"))
+                                    for name, _ in DELAY_CAUSES]))
+    long = (sums.select("origin_id", "year", total.alias("_total"), per_cause.alias("c"))
+                .select("origin_id", "year", "c.cause", "c.minutes",
+                        ratio_or_null(F.col("c.minutes"), "_total").alias("share")))
+    prev = Window.partitionBy("origin_id", "cause").orderBy("year").rangeBetween(-1, -1)
+    return long.withColumn("change", F.col("minutes") - F.max("minutes").over(prev))
+
+
 def airline_on_time_ranking(flights: DataFrame) -> DataFrame:
     """Carriers ranked each year by on-time arrival share (ArrDel15 = 0)."""
     rows = non_null(flights, ["Reporting_Airline", "Year", "ArrDel15"])
@@ -497,3 +517,19 @@ FROM (SELECT *, row_number() OVER (PARTITION BY origin_id, dest_id
                                    ORDER BY mean_delay, day_of_week, dep_time_blk) AS rn FROM s) AS r
 WHERE rn = 1
 """
+
+DELAY_CAUSE_TREND_SQL = """
+WITH s AS (SELECT OriginAirportID AS origin_id, CAST(Year AS INTEGER) AS year,
+                  COALESCE(sum(CarrierDelay), 0) AS carrier, COALESCE(sum(WeatherDelay), 0) AS weather,
+                  COALESCE(sum(NASDelay), 0) AS nas, COALESCE(sum(SecurityDelay), 0) AS security,
+                  COALESCE(sum(LateAircraftDelay), 0) AS late_aircraft
+           FROM flights WHERE OriginAirportID IS NOT NULL AND Year IS NOT NULL AND ArrDel15 = 1
+           GROUP BY 1, 2),
+u AS (UNPIVOT s ON carrier, weather, nas, security, late_aircraft INTO NAME cause VALUE minutes),
+t AS (SELECT u.origin_id, u.year, u.cause, CAST(u.minutes AS DOUBLE) AS minutes,
+             CASE WHEN sum(u.minutes) OVER (PARTITION BY u.origin_id, u.year) = 0 THEN NULL
+                  ELSE u.minutes / sum(u.minutes) OVER (PARTITION BY u.origin_id, u.year) END AS share
+      FROM u)
+SELECT t.*, t.minutes - p.minutes AS change
+FROM t LEFT JOIN t AS p ON p.origin_id = t.origin_id AND p.cause = t.cause AND p.year = t.year - 1
+"""

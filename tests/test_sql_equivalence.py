@@ -50,7 +50,8 @@ PAIRS.update({name: getattr(operations, f"{name.upper()}_SQL") for name in [
     "year_over_year_delay_change", "day_of_week_delay", "air_time_recovery", "rolling_30_day_delay",
     "carrier_share_by_airport", "best_departure_hour_by_airport", "best_departure_hour_by_airline",
     "delay_cause_breakdown", "airline_on_time_ranking", "monthly_airport_scorecard",
-    "cancellation_rates", "diverted_flight_summary", "least_delayed_airports"]})
+    "cancellation_rates", "diverted_flight_summary", "least_delayed_airports",
+    "delay_cause_trend"]})
 
 
 @pytest.fixture(scope="module")
