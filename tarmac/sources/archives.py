@@ -13,7 +13,6 @@ redeliveries - is built-in column expressions.
 from __future__ import annotations
 
 import csv
-import hashlib
 import io
 import zipfile
 from collections.abc import Iterator

@@ -14,7 +14,6 @@ restart neither loses nor repeats an archive.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.sources.archives import LandingRun
