@@ -40,9 +40,12 @@ def daily_totals_stream(loads: DataFrame, cutoff_days: int = 60) -> DataFrame:
 
 
 def start(loads: DataFrame, root: str, checkpoint: str, cutoff_days: int = 60,
-          available_now: bool = True) -> StreamingQuery:
+          available_now: bool = True, compact_every: int | None = 20) -> StreamingQuery:
+    def apply(df: DataFrame, batch_id: int) -> None:
+        keyed_log.write_batch(df, root, batch_id)
+        keyed_log.maybe_compact(df.sparkSession, root, KEYS, batch_id, compact_every)
     writer = (daily_totals_stream(loads, cutoff_days).writeStream.outputMode("update")
-              .foreachBatch(lambda df, batch_id: keyed_log.write_batch(df, root, batch_id))
+              .foreachBatch(apply)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -34,13 +34,12 @@ def daily_state(loads: DataFrame) -> DataFrame:
         F.sum(F.when(d > 0, d).otherwise(F.lit(0.0))).alias("delay_minutes"))
 
 
-def _update(days_root: str, profile_root: str):
+def _update(days_root: str, profile_root: str, compact_every: int | None):
     def apply(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
         keyed_log.write_batch(changed, days_root, batch_id)
-        log = keyed_log.read_log(spark, days_root)
         touched = changed.select("origin_id", month_day("flight_date").alias("month_day")).distinct()
-        days = keyed_log.latest_per_key(log.filter(F.col("batch_id") <= batch_id), DAY_KEYS)
+        days = keyed_log.read_current(spark, days_root, DAY_KEYS, upto_batch=batch_id)
         days = days.join(touched, (days.origin_id == touched.origin_id)
                          & (month_day(days.flight_date) == touched.month_day), "left_semi")
         daily = days.withColumns({
@@ -48,14 +47,17 @@ def _update(days_root: str, profile_root: str):
             "mean_delay_when_late": ratio_or_zero("delay_minutes", "delayed_flights")})
         prof = across_years(daily, "origin_id").select(*PROFILE_KEYS, *PROFILE_METRICS)
         keyed_log.write_batch(prof, profile_root, batch_id)
+        keyed_log.maybe_compact(spark, days_root, DAY_KEYS, batch_id, compact_every)
+        keyed_log.maybe_compact(spark, profile_root, PROFILE_KEYS, batch_id, compact_every)
     return apply
 
 
 def start(loads: DataFrame, days_root: str, profile_root: str, checkpoint: str,
-          available_now: bool = True) -> StreamingQuery:
-    """Starts the profile upkeep; returns the running query."""
+          available_now: bool = True, compact_every: int | None = 20) -> StreamingQuery:
+    """Starts the profile upkeep; returns the running query. Both logs are
+    compacted every ``compact_every`` batches."""
     writer = (daily_state(loads).writeStream.outputMode("update")
-              .foreachBatch(_update(days_root, profile_root))
+              .foreachBatch(_update(days_root, profile_root, compact_every))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

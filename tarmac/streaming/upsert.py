@@ -18,9 +18,11 @@ from tarmac.streaming import keyed_log
 
 
 def start(loads: DataFrame, root: str, checkpoint: str,
-          available_now: bool = True) -> StreamingQuery:
+          available_now: bool = True, compact_every: int | None = 20) -> StreamingQuery:
     def apply(batch: DataFrame, batch_id: int) -> None:
         keyed_log.write_batch(latest_versions(batch), root, batch_id)
+        keyed_log.maybe_compact(batch.sparkSession, root, CURRENT_KEY, batch_id, compact_every,
+                                current_version_order())
     writer = (loads.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

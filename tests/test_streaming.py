@@ -4,6 +4,7 @@ from the checkpoint."""
 
 from __future__ import annotations
 
+import glob
 import os
 import time
 
@@ -115,3 +116,21 @@ def test_archive_landing_stream_restart(spark, data_dir, tmp_dir):
     got = archive_landing.landed_rows(spark, table).select(*LANDED_REPORT_COLUMNS)
     want = ingest.ingest_monthly_archives(spark.read.parquet(p))
     assert rows(got.collect()) == rows(want.collect())
+
+
+def test_compacted_logs_give_the_same_tables(spark, flights, tmp_dir):
+    loads = os.path.join(tmp_dir, "loads")
+    edges = _write_loads(flights, loads, 5)
+    base = time.time() - 1000
+    for i in range(5):
+        _append(flights, loads, edges[i], edges[i + 1], base + i)
+    days, prof, ckpt = (os.path.join(tmp_dir, n) for n in ("days", "prof", "ckpt"))
+    _run(delay_profile.start(flights_stream.read_flight_loads(spark, loads), days, prof, ckpt,
+                             compact_every=2))
+    assert glob.glob(os.path.join(prof + ".base", "upto=*"))
+    got = delay_profile.current_profile(spark, prof)
+    assert rows(got.collect()) == rows(profile.seasonal_delay_profile(flights).collect())
+    cur, c1 = os.path.join(tmp_dir, "cur"), os.path.join(tmp_dir, "c1")
+    _run(upsert.start(flights_stream.read_flight_loads(spark, loads), cur, c1, compact_every=2))
+    assert rows(upsert.current_flights(spark, cur).collect()) == \
+        rows(quality.latest_versions(flights).collect())
