@@ -144,6 +144,35 @@ def upsert_current(spark: SparkSession, flights_path: str, current: str, out: st
     merged.write.mode("overwrite").parquet(out)
 
 
+def run_stream(spark: SparkSession, kind: str, source: str, outputs: list[str], checkpoint: str,
+               once: bool = True, flights_path: str | None = None) -> None:
+    """Starts one streaming upkeep job and waits for it: until the inputs
+    present now are processed (``once``) or until stopped.
+
+    kinds and outputs: ``profile`` (days log, profile log), ``totals``
+    (totals log), ``dedup`` (table), ``upsert`` (current-flights log),
+    ``requests`` (models table, answers table; needs ``flights_path``),
+    ``land`` (table, quarantine log, registry log; source is a glob of
+    archives)."""
+    from tarmac.streaming import (archive_landing, daily_totals, dedup, delay_profile,
+                                  flights_stream, forecast_requests, upsert)
+    if kind == "land":
+        archives = archive_landing.read_landing(spark, source)
+        query = archive_landing.start(archives, *outputs, checkpoint, available_now=once)
+    elif kind == "requests":
+        forecast_requests.build_models(read_flights(spark, flights_path), outputs[0])
+        query = forecast_requests.start(forecast_requests.read_requests(spark, source), outputs[0],
+                                        outputs[1], checkpoint, available_now=once)
+    else:
+        loads = flights_stream.read_flight_loads(spark, source)
+        module = {"profile": delay_profile, "totals": daily_totals, "dedup": dedup,
+                  "upsert": upsert}[kind]
+        query = module.start(loads, *outputs, checkpoint, available_now=once)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="tarmac.jobs")
     sub = p.add_subparsers(dest="job", required=True)
@@ -169,6 +198,10 @@ def main(argv: list[str] | None = None) -> None:
     a.add_argument("flights"), a.add_argument("airports"), a.add_argument("quarantine")
     a = sub.add_parser("upsert", help="merge latest versions into a current-flights table")
     a.add_argument("flights"), a.add_argument("current"), a.add_argument("out")
+    a = sub.add_parser("stream", help="run a streaming upkeep job")
+    a.add_argument("kind", choices=["profile", "totals", "dedup", "upsert", "requests", "land"])
+    a.add_argument("source"), a.add_argument("checkpoint"), a.add_argument("outputs", nargs="+")
+    a.add_argument("--flights"), a.add_argument("--continuous", action="store_true")
     p.add_argument("--master")
     args = p.parse_args(argv)
     spark = build_session(args.master)
@@ -190,6 +223,9 @@ def main(argv: list[str] | None = None) -> None:
         validate(spark, args.flights, args.airports, args.quarantine)
     elif args.job == "upsert":
         upsert_current(spark, args.flights, args.current, args.out)
+    elif args.job == "stream":
+        run_stream(spark, args.kind, args.source, args.outputs, args.checkpoint,
+                   once=not args.continuous, flights_path=args.flights)
 
 
 if __name__ == "__main__":

@@ -168,3 +168,14 @@ def test_apply_landed_months_in_place(spark, data_dir, tmp_dir):
         assert got == want
     assert table.count() == spark.read.parquet(landed).count() + flights.filter(
         ~F.struct("Year", "Month").isin([F.struct(F.lit(y), F.lit(m)) for y, m in months])).count()
+
+
+def test_stream_job_from_command_line_entry(spark, data_dir, tmp_dir):
+    flights = spark.read.parquet(os.path.join(data_dir, "sf0.001", "flights.parquet"))
+    loads = os.path.join(tmp_dir, "loads")
+    flights.coalesce(1).write.parquet(loads)
+    out = os.path.join(tmp_dir, "current")
+    jobs.run_stream(spark, "upsert", loads, [out], os.path.join(tmp_dir, "ckpt"))
+    from tarmac.plans import quality
+    from tarmac.streaming import upsert
+    assert upsert.current_flights(spark, out).count() == quality.latest_versions(flights).count()
