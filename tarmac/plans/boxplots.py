@@ -17,7 +17,6 @@ from tarmac.functions.columns import join_values
 from tarmac.functions.filters import complete_rows, from_airport, in_year, on_route
 from tarmac.operators.boxplot import SUMMARY_COLUMNS, box_plot, box_plot_counts
 from tarmac.operators.ranks import COUNT, value_counts
-from tarmac.operators.topk import top_k_per_group
 
 
 def route_box_plot(flights: DataFrame, origin: int = 11292, dest: int = 13930,
@@ -73,6 +72,19 @@ def route_box_plot_all_routes(flights: DataFrame, year: int = 2018) -> DataFrame
     return box_plot(rows, ["origin_id", "dest_id", "flight_date"], "DepDelayMinutes")
 
 
+def top_k_destination_counts(counts: DataFrame, group: list[str], k: int) -> DataFrame:
+    """Value counts of the ``k`` busiest destinations of each ``group``
+    (ranked by all their rows, ties to the smaller id), in one pass: a
+    per-destination total and a dense rank over the group's destinations are
+    windows over the already-reduced counts, partitioned by the group, so
+    the box plot that follows needs no further shuffle."""
+    per_dest = F.sum(COUNT).over(Window.partitionBy(*group, "dest_id"))
+    ranked = counts.withColumn("_flights", per_dest)
+    order = Window.partitionBy(*group).orderBy(F.desc("_flights"), F.asc("dest_id"))
+    return (ranked.withColumn("_rank", F.dense_rank().over(order))
+                  .filter(F.col("_rank") <= k).drop("_rank", "_flights"))
+
+
 def destination_box_plot_every_origin(flights: DataFrame, airports: DataFrame,
                                       year: int = 2018, k: int = 50,
                                       delayed_only: bool = False) -> DataFrame:
@@ -83,14 +95,12 @@ def destination_box_plot_every_origin(flights: DataFrame, airports: DataFrame,
                        F.col("FlightDate").alias("flight_date"),
                        F.col("DestAirportID").alias("dest_id"), "DepDelayMinutes")
     keys = ["origin_id", "flight_date", "dest_id"]
-    counts = value_counts(rows, keys, "DepDelayMinutes")
-    per_dest = counts.groupBy(*keys).agg(F.sum(COUNT).alias("flights"))
-    top = top_k_per_group(per_dest, ["origin_id", "flight_date"],
-                          [F.desc("flights"), F.asc("dest_id")], k)
-    named = _named(top.select(*keys), airports)
-    kept = counts.join(named.select(*keys), keys, "left_semi")
-    box = box_plot_counts(kept, keys, delayed_only)
-    return named.join(box, keys).select(*keys, "airport_name", *SUMMARY_COLUMNS)
+    kept = top_k_destination_counts(value_counts(rows, keys, "DepDelayMinutes"),
+                                    ["origin_id", "flight_date"], k)
+    names = airports.select(F.col("airport_id").alias("dest_id"), "airport_name")
+    box = box_plot_counts(kept.join(names.select("dest_id"), "dest_id", "left_semi"), keys,
+                          delayed_only)
+    return box.join(names, "dest_id").select(*keys, "airport_name", *SUMMARY_COLUMNS)
 
 
 def _double_text(c: str):
