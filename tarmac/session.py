@@ -17,7 +17,10 @@ from pyspark.sql import SparkSession
 
 def build_session(master: str | None = None, app_name: str = "tarmac",
                   shuffle_partitions: int | None = None) -> SparkSession:
-    """A session configured the way the jobs expect (AQE on, UTC, no UI)."""
+    """A session configured the way the jobs expect: adaptive execution with
+    partition coalescing and skew-join splitting, UTC, no UI, and the RocksDB
+    state store so streaming state (airport-days, flight keys, row digests)
+    spills to local disk instead of living on the JVM heap."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -26,6 +29,8 @@ def build_session(master: str | None = None, app_name: str = "tarmac",
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
