@@ -80,6 +80,7 @@ def test_sampled_profile_for_large_origins(flights):
 
 
 def test_link_rank_matches_power_iteration(spark):
+    # Made-up routes and delays for the test.
     edges = [(1, 2, 10.0), (1, 3, 30.0), (2, 3, 5.0), (3, 1, 7.0), (3, 4, 0.0), (4, 5, None),
              (2, 2, 3.0)]
     rows = [{"OriginAirportID": u, "DestAirportID": v, "ArrDelayMinutes": w} for u, v, w in edges]

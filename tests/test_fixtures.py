@@ -14,6 +14,7 @@ from tests.conftest import flight_rows
 
 
 def _profile_flights(spark):
+    # Made-up flights for the test.
     rows = []
 
     def add(date, pairs):
@@ -81,6 +82,7 @@ def test_box_plot_cases(spark, delayed_only):
 
 
 def test_destination_top_k_and_lookup(spark):
+    # Made-up flights and airport names for the test.
     delays = {10001: [0, 5, 10, 15], 10002: [0, 0, 0], 10003: [4, 8], 10004: [1, 2],
               10005: [9, None, None, None, None]}
     rows = [{"OriginAirportID": 11292, "FlightDate": "2018-11-20", "DestAirportID": d,
@@ -97,6 +99,7 @@ def test_destination_top_k_and_lookup(spark):
 
 
 def _forecast_flights(spark):
+    # Made-up flights for the test.
     pts = [("2009-03-10", "0600", 0.0), ("2012-03-10", "1200", 30.0), ("2015-03-10", "1800", 0.0),
            ("2017-03-10", "0005", 10.0), ("2018-03-10", "2400", 60.0),
            ("2019-03-10", "1200", 999.0), ("2018-03-11", "1200", 0.0)]

@@ -22,7 +22,8 @@ def _brute(values: list[float], delayed_only: bool):
     n = len(vals)
     if n == 0:
         return (0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0, 0.0, [])
-    q = lambda p: vals[math.floor(n * p)]
+    def q(p: float) -> float:
+        return vals[math.floor(n * p)]
     fence = q(0.75) + 1.5 * (q(0.75) - q(0.25))
     return (vals[0], vals[-1], q(0.5), q(0.25), q(0.75), sum(vals) / n, n, fence,
             [v for v in vals if v > fence])
