@@ -38,7 +38,9 @@ def refreshed_flights(flights: DataFrame, archive_rows: DataFrame) -> DataFrame:
     """Flights with every (Year, Month) present in ``archive_rows`` replaced
     by those rows; other months untouched. Adds ``from_archive``."""
     months = archive_rows.select("Year", "Month").dropDuplicates()
-    kept = flights.join(months, ["Year", "Month"], "left_anti")
+    # At most one row per calendar month: broadcast, so the history is
+    # filtered where it lies instead of being shuffled for the anti-join.
+    kept = flights.join(F.broadcast(months), ["Year", "Month"], "left_anti")
     return (kept.select(*FLIGHT_COLUMNS, F.lit(False).alias("from_archive"))
                 .unionByName(archive_rows.select(*FLIGHT_COLUMNS, F.lit(True).alias("from_archive"))))
 

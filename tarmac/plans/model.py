@@ -7,8 +7,9 @@ block) -> (origin, hour block) -> origin -> all flights. The median is the
 constant that minimises absolute error, so each level is the best
 single-number forecast for its group under mean absolute error. Medians are
 exact rank statistics from value counts (tarmac.operators.ranks), and
-prediction is a chain of equi-joins of the scored rows with each level's
-table, so training and scoring scale with the data.
+prediction resolves the back-off per distinct group key and joins the
+scored rows with that table once, so training and scoring scale with the
+data.
 """
 
 from __future__ import annotations
@@ -69,10 +70,14 @@ def scored_rows(flights: DataFrame, holdout_start: str = "2019-01-01",
     scored = non_null(flights.filter((F.col("FlightDate") >= start) & (F.col("FlightDate") < end)),
                       SCORED_COLUMNS)
     scored = _features(scored.fillna({"DepTimeBlk": ""}))
+    # Resolve the back-off once per distinct finest key (bounded by airports,
+    # carriers, hour blocks and months), then join the scored rows once.
+    resolved = scored.select(*LEVELS[0]).dropDuplicates()
     for keys, table in zip(LEVELS, levels):
-        scored = scored.join(table, keys, "left")
+        resolved = resolved.join(table, keys, "left")
     pred = F.coalesce(*[F.col(f"m{i}") for i in range(len(LEVELS))], F.lit(overall_median))
-    return scored.withColumn("prediction", F.greatest(pred, F.lit(0.0)))
+    resolved = resolved.select(*LEVELS[0], F.greatest(pred, F.lit(0.0)).alias("prediction"))
+    return scored.join(resolved, LEVELS[0], "left")
 
 
 def holdout_delay_model(flights: DataFrame, holdout_start: str = "2019-01-01",
