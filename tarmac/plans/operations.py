@@ -26,19 +26,18 @@ def _late_count():
 
 def taxi_time_by_airport(flights: DataFrame) -> DataFrame:
     """Mean taxi-out time as origin and taxi-in time as destination, for every
-    airport id seen on either side."""
-    out = flights.filter(F.col("OriginAirportID").isNotNull()).groupBy(
-        F.col("OriginAirportID").alias("airport_id")).agg(
-        F.count("TaxiOut").alias("taxi_out_flights"), F.avg("TaxiOut").alias("taxi_out_mean"))
-    inn = flights.filter(F.col("DestAirportID").isNotNull()).groupBy(
-        F.col("DestAirportID").alias("airport_id")).agg(
-        F.count("TaxiIn").alias("taxi_in_flights"), F.avg("TaxiIn").alias("taxi_in_mean"))
-    both = out.join(inn, "airport_id", "full_outer")
-    return both.select("airport_id",
-                       F.coalesce("taxi_out_flights", F.lit(0)).alias("taxi_out_flights"),
-                       "taxi_out_mean",
-                       F.coalesce("taxi_in_flights", F.lit(0)).alias("taxi_in_flights"),
-                       "taxi_in_mean")
+    airport id seen on either side. Each flight is viewed once from each end
+    and one aggregation per airport covers both, so flights are scanned and
+    shuffled once."""
+    ends = flights.select(F.explode(F.array(
+        F.struct(F.col("OriginAirportID").alias("airport_id"), F.col("TaxiOut").alias("taxi_out"),
+                 F.lit(None).cast("double").alias("taxi_in")),
+        F.struct(F.col("DestAirportID").alias("airport_id"), F.lit(None).cast("double").alias("taxi_out"),
+                 F.col("TaxiIn").alias("taxi_in")))).alias("e")).select("e.*")
+    return (ends.filter(F.col("airport_id").isNotNull())
+                .groupBy("airport_id")
+                .agg(F.count("taxi_out").alias("taxi_out_flights"), F.avg("taxi_out").alias("taxi_out_mean"),
+                     F.count("taxi_in").alias("taxi_in_flights"), F.avg("taxi_in").alias("taxi_in_mean")))
 
 
 def city_market_profile(flights: DataFrame) -> DataFrame:

@@ -217,7 +217,8 @@ class LandingRun:
             F.max(F.when(F.col("member").isNull(), F.col("members"))).alias("members"),
             F.count(F.col("member")).alias("data_lines"),
             F.count(F.when(F.col("member").isNotNull() & _line_ok(), F.lit(1))).alias("good_lines"))
-        inv = self.status.join(per_digest, "digest", "left")
+        # One row per archive digest at most (bounded by the file listing).
+        inv = self.status.join(F.broadcast(per_digest), "digest", "left")
         readable = F.coalesce(F.col("readable"), F.lit(False))
         zero = F.lit(0).cast("long")
         return inv.select(
