@@ -71,3 +71,64 @@ def test_single_file_report_in_order(spark, tmp_dir):
     write_lines(lines.repartition(3), out, ["line_no"], single_file=True)
     files = glob.glob(f"{out}/part-*")
     assert len(files) == 1 and open(files[0]).read().split() == ["a", "b", "c"]
+
+
+def _well_formed(line: str) -> bool:
+    """110 fields, and every numeric flights column empty or a number."""
+    import csv
+    from tarmac.schema import NUMERIC_FLIGHT_COLUMNS
+    fields = next(csv.reader([line]))
+    if len(fields) != len(CSV_HEADER) + 1:
+        return False
+    record = dict(zip(CSV_HEADER, fields))
+    for name in NUMERIC_FLIGHT_COLUMNS:
+        value = record.get(name, "").strip()
+        if value:
+            try:
+                float(value)
+            except ValueError:
+                return False
+    return True
+
+
+def test_landed_archives_and_plain_csv_give_one_profile(spark, data_dir, tmp_dir):
+    import hashlib
+    import io
+    import zipfile
+
+    import duckdb
+    from tarmac import jobs
+    from tarmac.plans import profile
+    from tests.compare import rows
+    p = os.path.join(data_dir, "sf0.001", "ontime_archives.parquet")
+    records = duckdb.connect().execute(
+        f"SELECT path, modificationTime, content FROM read_parquet('{p}') ORDER BY modificationTime, path"
+    ).fetchall()
+    landing, plain = os.path.join(tmp_dir, "landing"), os.path.join(tmp_dir, "plain")
+    os.makedirs(landing)
+    os.makedirs(plain)
+    seen = set()
+    for path, _, content in records:
+        with open(os.path.join(landing, os.path.basename(path)), "wb") as fh:
+            fh.write(content)
+        digest = hashlib.sha256(content).hexdigest()
+        if digest in seen:
+            continue
+        seen.add(digest)
+        try:
+            z = zipfile.ZipFile(io.BytesIO(content))
+        except zipfile.BadZipFile:
+            continue
+        for name in z.namelist():
+            if name.endswith(".csv"):
+                text = z.read(name).decode("utf-8")
+                lines = [l for l in text.split("\r\n") if l]
+                header, body = lines[0], lines[1:]
+                good = [line for line in body if _well_formed(line)]
+                with open(os.path.join(plain, f"{digest[:8]}_{name}"), "w") as fh:
+                    fh.write("\r\n".join([header] + good) + "\r\n")
+    table = os.path.join(tmp_dir, "landed")
+    jobs.land_archives(spark, landing, table, os.path.join(tmp_dir, "q"), os.path.join(tmp_dir, "r"))
+    from_landing = profile.seasonal_delay_profile(spark.read.parquet(table))
+    from_csv = profile.seasonal_delay_profile(read_flights(spark, os.path.join(plain, "*.csv")))
+    assert rows(from_landing.collect()) == rows(from_csv.collect())
