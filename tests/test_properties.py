@@ -59,3 +59,18 @@ def test_quantiles_equal_brute_force(spark, rows):
         vals = sorted(v for gg, v in rows if gg == g and v is not None)
         for name, p in probs.items():
             assert getattr(got[g], name) == vals[math.floor(len(vals) * p)]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(moments=st.lists(st.tuples(st.floats(50, 500), st.floats(-5000, 20000)), min_size=1,
+                        max_size=30))
+def test_vectorized_descent_equals_fold(spark, moments):
+    from pyspark.sql import functions as F
+    from tarmac.operators.trend import descend_udf, sgd_fold
+    df = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(moments)] + [(-1, None, None)],
+                               "i int, a double, b double")
+    got = df.select("i", sgd_fold(F.col("a"), F.col("b")).alias("f"),
+                    descend_udf()(F.col("a"), F.col("b")).alias("v")).collect()
+    for r in got:
+        if r.i >= 0:
+            assert (r.f.w, r.f.t) == (r.v.w, r.v.t)
