@@ -134,3 +134,23 @@ def test_compacted_logs_give_the_same_tables(spark, flights, tmp_dir):
     _run(upsert.start(flights_stream.read_flight_loads(spark, loads), cur, c1, compact_every=2))
     assert rows(upsert.current_flights(spark, cur).collect()) == \
         rows(quality.latest_versions(flights).collect())
+
+
+def test_cutoff_totals_stream_with_restart(spark, flights, tmp_dir):
+    loads = os.path.join(tmp_dir, "loads")
+    edges = _write_loads(flights, loads, 4)
+    base = time.time() - 1000
+    tot, ckpt = os.path.join(tmp_dir, "tot"), os.path.join(tmp_dir, "ckpt")
+    for i in range(2):
+        _append(flights, loads, edges[i], edges[i + 1], base + i)
+    _run(daily_totals.start(flights_stream.read_flight_loads(spark, loads), tot, ckpt))
+    for i in range(2, 4):
+        _append(flights, loads, edges[i], edges[i + 1], base + i)
+    _run(daily_totals.start(flights_stream.read_flight_loads(spark, loads), tot, ckpt))
+    kept = daily_totals.kept_rows(flights)
+    d = F.col("DepDelayMinutes")
+    want = kept.groupBy(F.col("OriginAirportID").alias("origin_id"),
+                        F.col("FlightDate").alias("flight_date")).agg(
+        F.count(F.lit(1)).alias("flights"), F.count(F.when(d > 0, F.lit(1))).alias("delayed_flights"),
+        F.sum(F.when(d > 0, d).otherwise(F.lit(0.0))).alias("delay_minutes"))
+    assert rows(daily_totals.current_totals(spark, tot).collect()) == rows(want.collect())
