@@ -44,16 +44,10 @@ def from_airport(df: DataFrame, origin: int, date: str | None = None) -> DataFra
 
 
 def on_calendar_day(df: DataFrame, day: str, holdout_year: int = 2019) -> DataFrame:
-    """One ``MM-DD`` in every year except the held-out one.
-
-    A well-formed day also filters on the stored Month column range of the
-    date so the scan can skip row groups; the ``MM-DD`` test stays exact.
-    """
-    cond = (month_day("FlightDate") == day) & (F.year("FlightDate") != holdout_year)
-    parts = day.split("-")
-    if len(parts) == 2 and all(p.isdigit() for p in parts) and 1 <= int(parts[0]) <= 12:
-        cond = cond & (F.month("FlightDate") == int(parts[0]))
-    return df.filter(cond)
+    """One ``MM-DD`` in every year except the held-out one. The test is on
+    FlightDate itself: the stored Month column is not used, because a row's
+    date parts may disagree with its date."""
+    return df.filter((month_day("FlightDate") == day) & (F.year("FlightDate") != holdout_year))
 
 
 def delayed_only(df: DataFrame, delay: str = "DepDelayMinutes") -> DataFrame:
