@@ -1,5 +1,6 @@
-"""Row filters. Each is a plain column predicate so Catalyst pushes it into
-the Parquet scan (equalities and ranges on stored columns)."""
+"""Row filters. Equalities and ranges on stored columns (route, airport,
+date, year) are pushed by Catalyst into the Parquet scan, where row-group
+statistics skip data; the calendar-day test is computed per row."""
 
 from __future__ import annotations
 
