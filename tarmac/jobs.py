@@ -21,6 +21,12 @@ from tarmac.sources.reports import write_lines
 from tarmac.sources.tables import read_flights_csv
 
 
+# Order of rows inside each written file: Parquet keeps min/max statistics
+# per row group, so clustering by airport and date lets airport and date
+# filters skip row groups. A local sort per task; nothing is shuffled.
+CLUSTER_ORDER = ["OriginAirportID", "FlightDate"]
+
+
 def read_flights(spark: SparkSession, path: str, year: int | None = None) -> DataFrame:
     """A flights table: a Parquet folder, or monthly CSV files (see
     :func:`tarmac.sources.tables.read_flights_csv`); ``year`` keeps one year."""
@@ -83,6 +89,7 @@ def land_archives(spark: SparkSession, landing: str, table: str, quarantine: str
     run.lines.persist()
     try:
         rows = run.rows.join(F.broadcast(run.unpacked.select("path", "digest")), "path")
+        rows = rows.sortWithinPartitions(*CLUSTER_ORDER)
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("Year", "Month", "digest").parquet(table))
         run.quarantine.write.mode("append").parquet(quarantine)
@@ -99,7 +106,8 @@ def refresh_history(spark: SparkSession, flights_path: str, landed_path: str, ou
     flights = read_flights(spark, flights_path)
     landed = spark.read.parquet(landed_path).drop("digest")
     table = ingest.refreshed_flights(flights, landed).drop("from_archive")
-    table.write.mode("overwrite").partitionBy("Year", "Month").parquet(out)
+    table.sortWithinPartitions(*CLUSTER_ORDER).write.mode("overwrite") \
+         .partitionBy("Year", "Month").parquet(out)
     if report:
         profile_report(spark, out, report)
 
@@ -113,6 +121,7 @@ def apply_landed_months(spark: SparkSession, landed_path: str, history: str,
     is. Optionally rebuilds the profile report from the refreshed history."""
     from tarmac.plans.ingest import FLIGHT_COLUMNS
     landed = spark.read.parquet(landed_path).select(*FLIGHT_COLUMNS)
+    landed = landed.sortWithinPartitions(*CLUSTER_ORDER)
     (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("Year", "Month").parquet(history))
     if report:
