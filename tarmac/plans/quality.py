@@ -67,22 +67,43 @@ def distinct_rows(flights: DataFrame) -> DataFrame:
     return flights.dropDuplicates()
 
 
+def row_hash(df: DataFrame) -> Column:
+    """64-bit hash of a whole row. Nulls are marked per column so they
+    cannot shift into another column, and -0.0 hashes like 0.0, as equal
+    rows do when grouped."""
+    from pyspark.sql import types as T
+    parts = []
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+        parts.append(F.struct(c.isNull().alias("n"), c.alias("v")))
+    return F.xxhash64(F.struct(*parts))
+
+
 def drop_duplicate_flight_rows(flights: DataFrame) -> DataFrame:
     """Per monthly file: rows, distinct full rows and repeated rows.
 
-    One shuffle groups identical rows (with a map-side combine); the
-    per-file totals are then a small second aggregate.
+    Exact in two phases. Rows are first counted per (file, row hash), a
+    two-column shuffle; a hash seen once is certainly a distinct row. Only
+    rows whose hash repeats - the repeats themselves, plus any hash
+    collision - are grouped on every column to count their distinct rows.
     """
-    copies = flights.groupBy(*[F.col(f"`{c}`") for c in flights.columns]).agg(
-        F.count(F.lit(1)).alias("_copies"))
-    g = copies.groupBy("SourceFile").agg(F.sum("_copies").alias("rows"),
-                                         F.count(F.lit(1)).alias("distinct_rows"))
-    return g.select(F.col("SourceFile").alias("source_file"), "rows", "distinct_rows",
-                    (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"))
-
-
-def _null_lowest(c: str) -> list[Column]:
-    return [F.col(c).isNotNull().alias(f"_has_{c}"), F.col(c)]
+    cols = [F.col(f"`{c}`") for c in flights.columns]
+    hashed = flights.withColumn("_h", row_hash(flights))
+    per_hash = hashed.groupBy("SourceFile", "_h").agg(F.count(F.lit(1)).alias("_n"))
+    totals = per_hash.groupBy("SourceFile").agg(
+        F.sum("_n").alias("rows"),
+        F.count(F.when(F.col("_n") == 1, F.lit(1))).alias("_single"))
+    shared = per_hash.filter(F.col("_n") > 1).select("SourceFile", "_h")
+    candidates = hashed.join(shared, ["SourceFile", "_h"], "left_semi").select(*cols)
+    exact = (candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
+                       .groupBy("SourceFile").agg(F.count(F.lit(1)).alias("_multi")))
+    g = totals.join(exact, "SourceFile", "left")
+    distinct = F.col("_single") + F.coalesce(F.col("_multi"), F.lit(0))
+    return g.select(F.col("SourceFile").alias("source_file"), "rows",
+                    distinct.alias("distinct_rows"),
+                    (F.col("rows") - distinct).alias("repeated_rows"))
 
 
 def version_order(df: DataFrame) -> Column:
