@@ -179,3 +179,16 @@ def test_stream_job_from_command_line_entry(spark, data_dir, tmp_dir):
     from tarmac.plans import quality
     from tarmac.streaming import upsert
     assert upsert.current_flights(spark, out).count() == quality.latest_versions(flights).count()
+
+
+def test_command_line_profile_end_to_end(data_dir, tmp_dir):
+    import subprocess
+    import sys
+    out = os.path.join(tmp_dir, "cli_report")
+    flights = os.path.join(data_dir, "sf0.001", "flights.parquet")
+    env = dict(os.environ, PYTHONPATH=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    done = subprocess.run([sys.executable, "-m", "tarmac", "--master", "local[2]", "profile",
+                           flights, out], capture_output=True, text=True, timeout=600, env=env)
+    assert done.returncode == 0, done.stderr[-2000:]
+    lines = [l for f in sorted(glob.glob(f"{out}/part-*")) for l in open(f)]
+    assert lines and all(l.startswith("((") for l in lines)
