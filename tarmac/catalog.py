@@ -275,3 +275,7 @@ def route_best_time_to_fly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_cause_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.delay_cause_trend(_t(spark, data_dir, "flights"))
+
+
+def taxi_out_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.taxi_out_trend(_t(spark, data_dir, "flights"))

@@ -40,6 +40,20 @@ def taxi_time_by_airport(flights: DataFrame) -> DataFrame:
                      F.count("taxi_in").alias("taxi_in_flights"), F.avg("taxi_in").alias("taxi_in_mean")))
 
 
+def taxi_out_trend(flights: DataFrame) -> DataFrame:
+    """Per origin and year: flights with a taxi-out time, their mean, and
+    the change from the same origin's mean a year earlier (null when it has
+    no taxi-out times that year) - congestion building up or easing."""
+    rows = non_null(flights, ["OriginAirportID", "Year", "TaxiOut"])
+    g = rows.groupBy(F.col("OriginAirportID").alias("origin_id"),
+                     F.col("Year").cast("int").alias("year")).agg(
+        F.count(F.lit(1)).alias("flights"), F.avg("TaxiOut").alias("mean_taxi_out"))
+    prev = F.max("mean_taxi_out").over(
+        Window.partitionBy("origin_id").orderBy("year").rangeBetween(-1, -1))
+    return g.select("origin_id", "year", "flights", "mean_taxi_out",
+                    (F.col("mean_taxi_out") - prev).alias("change"))
+
+
 def city_market_profile(flights: DataFrame) -> DataFrame:
     """Departure delay per origin city market and month of year."""
     rows = non_null(flights, ["OriginCityMarketID", "FlightDate", "DepDelayMinutes"])
@@ -532,3 +546,12 @@ t AS (SELECT u.origin_id, u.year, u.cause, CAST(u.minutes AS DOUBLE) AS minutes,
 SELECT t.*, t.minutes - p.minutes AS change
 FROM t LEFT JOIN t AS p ON p.origin_id = t.origin_id AND p.cause = t.cause AND p.year = t.year - 1
 """
+
+TAXI_OUT_TREND_SQL = """
+WITH g AS (SELECT OriginAirportID AS origin_id, CAST(Year AS INTEGER) AS year, count(*) AS flights,
+                  avg(TaxiOut) AS mean_taxi_out
+           FROM flights WHERE OriginAirportID IS NOT NULL AND Year IS NOT NULL AND TaxiOut IS NOT NULL
+           GROUP BY 1, 2)
+SELECT g.origin_id, g.year, g.flights, g.mean_taxi_out, g.mean_taxi_out - p.mean_taxi_out AS change
+FROM g LEFT JOIN g AS p ON p.origin_id = g.origin_id AND p.year = g.year - 1
+"""

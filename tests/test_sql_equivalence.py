@@ -51,7 +51,7 @@ PAIRS.update({name: getattr(operations, f"{name.upper()}_SQL") for name in [
     "carrier_share_by_airport", "best_departure_hour_by_airport", "best_departure_hour_by_airline",
     "delay_cause_breakdown", "airline_on_time_ranking", "monthly_airport_scorecard",
     "cancellation_rates", "diverted_flight_summary", "least_delayed_airports",
-    "delay_cause_trend"]})
+    "delay_cause_trend", "taxi_out_trend"]})
 
 
 @pytest.fixture(scope="module")
