@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import decontamination, language, neighbours, packing, quality, toxicity, warc
+from tarmac.llm import decontamination, language, neighbours, packing, quality, similarity_join, toxicity, warc
 from tarmac.llm.storage import new_folder
 
 
@@ -62,3 +62,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every row whose id is divisible by 20."""
     vectors = _table(spark, data_dir, "embeddings")
     return neighbours.nearest(vectors, F.col("vec_id") % 20 == 0)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their four-word shingles."""
+    return similarity_join.similar_groups(_table(spark, data_dir, "documents"), size=4, percent=85)
