@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import decontamination, language, neighbours, packing, quality, similarity_join, toxicity, warc
+from tarmac.llm import (decontamination, language, neighbours, packing, personal_data, quality, similarity_join,
+                        toxicity, warc)
 from tarmac.llm.storage import new_folder
 
 
@@ -67,3 +68,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their four-word shingles."""
     return similarity_join.similar_groups(_table(spark, data_dir, "documents"), size=4, percent=85)
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts, a digest of the fixed kinds and
+    all spans."""
+    found = personal_data.find_personal_data(_table(spark, data_dir, "documents"))
+    base = F.filter("spans", lambda s: s["base"])
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["base"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.BASE), F.sha2(personal_data.as_text(base).cast("binary"), 256).alias("base_sha256"),
+                        personal_data.as_text(F.col("spans")).alias("spans"))
