@@ -105,6 +105,13 @@ def _tree(gradient: np.ndarray, weight: np.ndarray, depth: int = 2) -> np.ndarra
     return np.full(len(g), _step(g[-1], w[-1]))
 
 
+def _quarters(cells: np.ndarray) -> np.ndarray:
+    """Sums of the four parts into which each pair of cuts divides a square."""
+    total = cells.cumsum(axis=0).cumsum(axis=1)
+    inner, down, across, whole = total[:-1, :-1], total[-1:, :-1], total[:-1, -1:], total[-1, -1]
+    return np.stack([inner, across - inner, down - inner, whole - across - down + inner])
+
+
 def fit(values: np.ndarray, labels: np.ndarray, rounds: int = 200, rate: float = 0.2, max_bins: int = 64,
         n_pairs: int = 6) -> AdditiveModel:
     """Cyclic boosting: in each round every feature gets a tree for what the
@@ -138,17 +145,10 @@ def fit(values: np.ndarray, labels: np.ndarray, rounds: int = 200, rate: float =
         for pair, table in model.pairs.items():
             g, w = (np.bincount(cells[pair], x, n * n).reshape(n, n) for x in left())
             # One cut along each of the two features, at the best of all places.
-            best = None
-            for i in range(1, n):
-                for j in range(1, n):
-                    quarters = [(slice(a, b), slice(c, d)) for a, b in ((0, i), (i, n)) for c, d in ((0, j), (j, n))]
-                    sums = [(g[q].sum(), w[q].sum()) for q in quarters]
-                    found = sum(a * a / (b + 1) for a, b in sums)
-                    if best is None or found > best[0]:
-                        best = found, quarters, sums
-            step = np.zeros((n, n))
-            for quarter, (a, b) in zip(best[1], best[2]):
-                step[quarter] = rate * _step(a, b)
+            sums = [_quarters(x) for x in (g, w)]
+            i, j = divmod(int((sums[0] ** 2 / (sums[1] + 1)).sum(axis=0).argmax()), n - 1)
+            low_i, low_j = np.arange(n)[:, None] > i, np.arange(n)[None, :] > j
+            step = rate * _step(*(x[:, i, j] for x in sums))[2 * low_i + low_j]
             table += step
             margin += step.ravel()[cells[pair]]
     return model
@@ -184,3 +184,10 @@ def score_quality(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id
     return (measured.select("doc_id", F.coalesce(fold("doc_id", folds) == held_out, F.lit(False)).alias("held_out"),
                             score("features").alias("score"))
             .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
+
+
+def keep_good(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
+    """``documents`` without those predicted to be bad; columns stay. Rows
+    without an id are kept."""
+    bad = score_quality(documents, labels, doc_id, **options).where("predicted = 0").select(F.col("doc_id").alias(doc_id))
+    return documents.join(bad, doc_id, "left_anti").select(documents.columns)

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import (decontamination, language, neighbours, packing, personal_data, quality, similarity_join,
-                        toxicity, warc)
+from tarmac.llm import (decontamination, language, neighbours, packing, passages, personal_data, quality,
+                        similarity_join, toxicity, warc)
 from tarmac.llm.storage import new_folder
 
 
@@ -78,3 +78,8 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("spans", lambda s: s["base"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, personal_data.BASE), F.sha2(personal_data.as_text(base).cast("binary"), 256).alias("base_sha256"),
                         personal_data.as_text(F.col("spans")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share with earlier ones."""
+    return passages.shared_passages(_table(spark, data_dir, "documents"))

@@ -221,3 +221,10 @@ def similar_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     groups = named.join(least, "root").select("key", "component_id")
     return (rows.join(groups, "key", "left")
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+
+
+def keep_first(documents: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
+    """``documents`` with only the smallest id of each group of similar texts;
+    columns stay. Rows without an id are kept."""
+    repeats = similar_groups(documents, doc_id, **options).where("doc_id <> component_id").select(F.col("doc_id").alias(doc_id))
+    return documents.join(repeats, doc_id, "left_anti").select(documents.columns)
