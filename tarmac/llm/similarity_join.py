@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected_components
@@ -27,6 +27,7 @@ from tarmac.llm.textscan import BLANK_SEPARATED, hash_words, mix, text_blocks, w
 BAND_GROWTH = 1.6
 #: Cost of a segment so small that unrelated sets agree in it, in signatures.
 CHANCE_COST = 30
+PARITY_BITS = 1024
 
 
 def ngram_sets(column: pa.Array, size: int) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -149,11 +150,29 @@ def _index(texts: DataFrame, size: int, percent: int) -> DataFrame:
     return texts.select("text").mapInArrow(index, "signature bigint, key bigint")
 
 
+def parity(grams: np.ndarray) -> np.ndarray:
+    """Whether an odd or even number of n-grams falls in each of PARITY_BITS
+    places, as 64-bit words. Two sets differ in at least as many n-grams as
+    places."""
+    odd = np.bincount((grams >> np.uint64(7)).astype(np.int64) & (PARITY_BITS - 1), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _may_be_similar(percent: int) -> Column:
+    """Whether sizes and parities of a and b leave room for similar sets."""
+    differ = sum((F.bit_count(F.col("parity_a")[k].bitwiseXOR(F.col("parity_b")[k])) for k in range(PARITY_BITS // 64)), F.lit(0))
+    a, b = F.col("n_a"), F.col("n_b")
+    return (F.least(a, b) * 100 >= F.greatest(a, b) * percent) & (differ * (100 + percent) <= (a + b) * (100 - percent))
+
+
 class _Comparison:
     """Exact comparison of pairs of sets, each named by its key."""
 
-    def __init__(self, texts: DataFrame, first: DataFrame, size: int, percent: int):
-        self.texts, self.first, self.size, self.percent = texts, first, size, percent
+    def __init__(self, texts: DataFrame, sets: DataFrame, size: int, percent: int):
+        self.texts, self.sets, self.size, self.percent = texts, sets, size, percent
+
+    def side(self, name: str) -> DataFrame:
+        return self.sets.select(F.col("key").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("parity").alias(f"parity_{name}"))
 
     def similar(self, pairs: DataFrame) -> DataFrame:
         """The similar ones of the distinct pairs (a, b)."""
@@ -165,9 +184,9 @@ class _Comparison:
             return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum([len(s) for s in sets])).astype(np.int32)),
                                             pa.array(np.concatenate(sets).view(np.int64)))
 
-        pairs = settled(pairs, "pairs")
+        pairs = settled(pairs.join(self.side("a"), "a").join(self.side("b"), "b").where(_may_be_similar(percent)).select("a", "b"), "pairs")
         keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-        wanted = self.first.join(keys, "key").select("doc_id", "key")
+        wanted = self.sets.join(keys, "key").select("doc_id", "key")
         sets = settled(self.texts.join(wanted, "doc_id").dropDuplicates(["key"]).select("key", grams("text").alias("grams")), "sets")
         a, b = (sets.select(F.col("key").alias(x), F.col("grams").alias(f"grams_{x}")) for x in "ab")
         common = F.size(F.array_intersect("grams_a", "grams_b"))
@@ -176,6 +195,13 @@ class _Comparison:
                 .where(100 * F.col("common") >= percent * union).select("a", "b"))
 
 
+def _still_apart(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members, with their roots, of signatures whose members are not all linked."""
+    placed = members.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
+    split = settled(placed.groupBy("signature").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y").select("signature"), "split")
+    return settled(placed.join(split, "signature"), "apart")
+
+
 def similar_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5,
                    percent: int = 80) -> DataFrame:
     """Groups of documents linked by similar texts.
@@ -189,34 +215,32 @@ def similar_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     """
     texts = documents.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
-    @F.arrow_udf("struct<n_shingles:bigint,key:bigint>")
+    @F.arrow_udf("struct<n_shingles:bigint,key:bigint,parity:array<bigint>>")
     def sized(column: pa.Array) -> pa.Array:
         sets = [s for _, block in ngram_sets(column, size) for s in block]
         return pa.StructArray.from_arrays([pa.array([len(s) for s in sets], pa.int64()),
-                                           pa.array([_set_key(s) for s in sets], pa.int64())], ["n_shingles", "key"])
+                                           pa.array([_set_key(s) for s in sets], pa.int64()),
+                                           pa.array([parity(s) for s in sets], pa.list_(pa.int64()))], ["n_shingles", "key", "parity"])
 
     rows = settled(texts.select("doc_id", sized("text").alias("s")).select("doc_id", "s.*"), "sets-by-document")
-    first = rows.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+    sets = settled(rows.where("n_shingles > 0").groupBy("key").agg(F.min_by(F.struct("doc_id", "n_shingles", "parity"), "doc_id").alias("s"))
+                   .select("key", "s.*"), "different-sets")
 
     index = _index(texts, size, percent)
-    shared = index.groupBy("signature").agg(F.min("key").alias("hub"), F.max("key").alias("last")).where("hub < last").drop("last")
-    members = settled(index.join(shared, "signature"), "members")
-    compare = _Comparison(texts, first, size, percent)
-    # Most groups hang together by links to the smallest member of each bucket ...
-    tried = settled(members.where("key <> hub").select(F.col("hub").alias("a"), F.col("key").alias("b")).distinct(), "tried")
-    links = settled(compare.similar(tried), "similar")
-    roots = connected_components(links)
+    shared = settled(index.groupBy("signature").agg(F.min("key").alias("x"), F.max("key").alias("y")).where("x < y").select("signature"), "shared")
+    members = settled(index.join(shared, "signature").distinct(), "members")
+    compare = _Comparison(texts, sets, size, percent)
+    # Most groups hang together by links to one member of each signature ...
+    hubs = settled(members.groupBy("signature").agg(F.min("key").alias("a")), "hubs")
+    links = compare.similar(members.join(hubs, "signature").where("key <> a").select("a", F.col("key").alias("b")).distinct())
+    links = settled(links, "similar")
+    apart = _still_apart(members, connected_components(links))
     # ... so only pairs that are still apart are left to compare.
-    placed = (members.select("signature", "key").distinct().join(roots.withColumnRenamed("node", "key"), "key", "left")
-              .withColumn("root", F.coalesce("root", "key")))
-    split = placed.groupBy("signature").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y").select("signature")
-    apart = settled(placed.join(split, "signature"), "apart")
-    other = apart.select("signature", F.col("key").alias("b"), F.col("root").alias("other"))
-    rest = (apart.join(other, "signature").where("root <> other and key < b").select(F.col("key").alias("a"), "b").distinct()
-            .join(tried, ["a", "b"], "left_anti"))
-    links = settled(links.union(compare.similar(rest)), "similar")
+    sided = lambda x: apart.select("signature", F.col("key").alias(x), F.col("root").alias(f"root_{x}")).join(compare.side(x), x)
+    rest = sided("a").join(sided("b"), "signature").where((F.col("root_a") < F.col("root_b")) & _may_be_similar(percent))
+    links = settled(links.union(compare.similar(rest.select("a", "b").distinct())), "similar")
     roots = connected_components(links)
-    named = first.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
+    named = sets.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     least = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     groups = named.join(least, "root").select("key", "component_id")
     return (rows.join(groups, "key", "left")
