@@ -230,11 +230,14 @@ def similar_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     shared = settled(index.groupBy("signature").agg(F.min("key").alias("x"), F.max("key").alias("y")).where("x < y").select("signature"), "shared")
     members = settled(index.join(shared, "signature").distinct(), "members")
     compare = _Comparison(texts, sets, size, percent)
-    # Most groups hang together by links to one member of each signature ...
-    hubs = settled(members.groupBy("signature").agg(F.min("key").alias("a")), "hubs")
-    links = compare.similar(members.join(hubs, "signature").where("key <> a").select("a", F.col("key").alias("b")).distinct())
-    links = settled(links, "similar")
-    apart = _still_apart(members, connected_components(links))
+    # Most groups hang together by links to one member of each signature, or to another ...
+    links, apart = None, members.withColumn("root", F.col("key"))
+    for hub in (F.min_by, F.max_by):
+        hubs = settled(apart.groupBy("signature").agg(hub(F.struct("key", "root"), "key").alias("hub")), "hubs")
+        found = compare.similar(apart.join(hubs, "signature").where("root <> hub.root")
+                                .select(F.least("key", "hub.key").alias("a"), F.greatest("key", "hub.key").alias("b")).distinct())
+        links = settled(found if links is None else links.union(found), "similar")
+        apart = _still_apart(members, connected_components(links))
     # ... so only pairs that are still apart are left to compare.
     sided = lambda x: apart.select("signature", F.col("key").alias(x), F.col("root").alias(f"root_{x}")).join(compare.side(x), x)
     rest = sided("a").join(sided("b"), "signature").where((F.col("root_a") < F.col("root_b")) & _may_be_similar(percent))
