@@ -223,10 +223,10 @@ def best_departure_hour_by_airline(flights: DataFrame, start: str = "2018-06-01"
                        F.col("b.mean").alias("mean_delay"), F.col("b.flights").alias("flights"))
 
 
-def route_best_time_to_fly(flights: DataFrame, min_flights: int = 10) -> DataFrame:
+def route_best_time_to_fly(flights: DataFrame) -> DataFrame:
     """Per directed route, the day of week and scheduled hour block with the
-    lowest mean departure delay among slots flown at least ``min_flights``
-    times (ties to the earlier day, then the block whose text sorts first)."""
+    lowest mean departure delay and how many flights that mean rests on (ties
+    to the earlier day, then the block whose text sorts first)."""
     rows = non_null(flights, ["OriginAirportID", "DestAirportID", "DayOfWeek", "DepTimeBlk",
                               "DepDelayMinutes"])
     slots = rows.groupBy(F.col("OriginAirportID").alias("origin_id"),
@@ -234,8 +234,7 @@ def route_best_time_to_fly(flights: DataFrame, min_flights: int = 10) -> DataFra
                          F.col("DayOfWeek").alias("day_of_week"),
                          F.col("DepTimeBlk").alias("dep_time_blk")).agg(
         F.count(F.lit(1)).alias("flights"), F.avg(_delay()).alias("mean_delay"))
-    best = (slots.filter(F.col("flights") >= min_flights)
-                 .groupBy("origin_id", "dest_id")
+    best = (slots.groupBy("origin_id", "dest_id")
                  .agg(F.min(F.struct("mean_delay", "day_of_week", "dep_time_blk", "flights"))
                       .alias("b")))
     return best.select("origin_id", "dest_id", F.col("b.day_of_week").cast("int").alias("day_of_week"),
@@ -524,7 +523,7 @@ WITH s AS (SELECT OriginAirportID AS origin_id, DestAirportID AS dest_id, DayOfW
            FROM flights
            WHERE OriginAirportID IS NOT NULL AND DestAirportID IS NOT NULL AND DayOfWeek IS NOT NULL
              AND DepTimeBlk IS NOT NULL AND DepDelayMinutes IS NOT NULL
-           GROUP BY 1, 2, 3, 4 HAVING count(*) >= 10)
+           GROUP BY 1, 2, 3, 4)
 SELECT origin_id, dest_id, CAST(day_of_week AS INTEGER) AS day_of_week, dep_time_blk, mean_delay, flights
 FROM (SELECT *, row_number() OVER (PARTITION BY origin_id, dest_id
                                    ORDER BY mean_delay, day_of_week, dep_time_blk) AS rn FROM s) AS r

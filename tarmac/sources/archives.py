@@ -15,6 +15,7 @@ from __future__ import annotations
 import csv
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -40,8 +41,11 @@ def _emit(rows: list[tuple]) -> pd.DataFrame:
 
 def split_fields(line: str) -> list[str | None]:
     """CSV fields of one line: double quotes group text holding commas;
-    an empty field is null."""
-    parsed = next(csv.reader([line]), [])
+    an empty field is null. A line that is no CSV has no fields."""
+    try:
+        parsed = next(csv.reader([line]), [])
+    except csv.Error:
+        return []
     return [f if f != "" else None for f in parsed]
 
 
@@ -57,32 +61,33 @@ def _unzip_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             try:
                 archive = zipfile.ZipFile(io.BytesIO(data))
                 names = archive.namelist()
-            except (zipfile.BadZipFile, OSError, ValueError):
+                # Every member is read once before any line goes out, so a damaged
+                # archive lands nothing and no member is held in memory.
+                if damaged := archive.testzip():
+                    raise zipfile.BadZipFile(damaged)
+            except (zipfile.BadZipFile, zlib.error, OSError, EOFError, ValueError, RuntimeError):
                 rows.append((path, False, 0, None, None, None, None, None))
                 continue
             rows.append((path, True, len(names), None, None, None, None, None))
             for name in names:
                 if not name.lower().endswith(".csv"):
                     continue
-                try:
-                    with archive.open(name) as raw:
-                        text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="")
-                        slots: list[int] = []
-                        for number, line in enumerate(_physical_lines(text), start=1):
-                            if number == 1:
-                                slots = header_slots(split_fields(line))
-                                continue
-                            if line == "":
-                                continue
-                            fields = split_fields(line)
-                            values = [fields[i] if 0 <= i < len(fields) else None for i in slots]
-                            rows.append((path, True, len(names), name, number, line, len(fields),
-                                         values))
-                            if len(rows) >= _CHUNK:
-                                yield _emit(rows)
-                                rows = []
-                except (zipfile.BadZipFile, OSError, EOFError, ValueError):
-                    rows.append((path, False, 0, None, None, None, None, None))
+                with archive.open(name) as raw:
+                    text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="\n")
+                    slots: list[int] = []
+                    for number, line in enumerate(_physical_lines(text), start=1):
+                        if number == 1:
+                            slots = header_slots(split_fields(line))
+                            continue
+                        if line == "":
+                            continue
+                        fields = split_fields(line)
+                        values = [fields[i] if 0 <= i < len(fields) else None for i in slots]
+                        rows.append((path, True, len(names), name, number, line, len(fields),
+                                     values))
+                        if len(rows) >= _CHUNK:
+                            yield _emit(rows)
+                            rows = []
             if len(rows) >= _CHUNK:
                 yield _emit(rows)
                 rows = []
@@ -134,7 +139,7 @@ _NUMERIC_SLOTS = [i for i, n in enumerate(BOUND_NAMES) if n in NUMERIC_FLIGHT_CO
 
 
 def _is_number(text: Column) -> Column:
-    return text.isNull() | (F.trim(text) == "") | text.try_cast("double").isNotNull()
+    return text.isNull() | F.trim(text).rlike(r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+))?$")
 
 
 def classified_lines(lines: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ archives, plus a hand-made archive with malformed lines."""
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import hashlib
 import io
 import os
@@ -14,6 +15,7 @@ import pytest
 
 from tarmac.plans import ingest
 from tarmac.schema import CSV_HEADER, NUMERIC_FLIGHT_COLUMNS
+from tarmac.sources.archives import archive_lines, classified_lines
 
 
 def _python_landing(records):
@@ -135,3 +137,29 @@ def test_hand_made_archive(spark):
     inv = {i.path: i for i in ingest.archive_inventory(archives).collect()}
     assert (inv["a.zip"].data_lines, inv["a.zip"].good_lines, inv["a.zip"].members) == (4, 2, 2)
     assert inv["b.zip"].duplicate_of == "a.zip" and inv["c.zip"].readable is False
+
+
+def test_damaged_archives_land_nothing(spark):
+    # Deliberately corrupted archives and values, made up for the test.
+    header = ",".join(f'"{n}"' for n in CSV_HEADER) + ",\r\n"
+
+    def line(delay):
+        return ",".join(delay if n == "DepDelayMinutes" else "" for n in CSV_HEADER) + ",\r\n"
+
+    good = _zip({"ontime_2019_07.csv": header + line("5.00") + line("NaN") + line("12D") + line('"' + "x" * 200_000 + '"')})
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("ontime_2019_08.csv", header + "".join(line(f"{k}.00") for k in range(2000)))
+    packed = buf.getvalue()
+    middle = len(packed) // 3
+    broken = packed[:middle] + bytes(64) + packed[middle + 64:]
+    wrong_sum = bytearray(good)
+    wrong_sum[good.index(b"5.00")] = ord("6")
+    files = [("good.zip", good), ("broken.zip", broken), ("sum.zip", bytes(wrong_sum))]
+    archives = spark.createDataFrame([(p, dt.datetime(2019, 9, 1), len(c), c) for p, c in files],
+                                     "path string, modificationTime timestamp, length bigint, content binary")
+    lines = archive_lines(archives)
+    landed = classified_lines(lines).groupBy("path", "reason").count().collect()
+    assert {(r["path"], r["reason"], r["count"]) for r in landed} == {("good.zip", None, 1), ("good.zip", "bad_number", 2),
+                                                                      ("good.zip", "field_count", 1)}
+    assert {r.path for r in lines.where("not readable").collect()} == {"broken.zip", "sum.zip"}
