@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 
 from tarmac.session import checkpoint_root
 
+#: Whether Spark removes a query's shuffle files as soon as it ends.
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def new_folder(df: DataFrame, name: str) -> str:
     """A path for one run below the shared checkpoint folder."""
@@ -16,7 +19,13 @@ def new_folder(df: DataFrame, name: str) -> str:
 
 def settled(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once and read back: later steps neither recompute it nor
-    lose it with an executor. The folder stays until its owner clears it."""
-    path = new_folder(df, name)
-    df.write.parquet(path)
+    lose it with an executor. Shuffle files behind it are released at once, so
+    disks hold those of one step only. The folder stays until its owner clears it."""
+    path, conf = new_folder(df, name), df.sparkSession.conf
+    before = conf.get(RELEASE_SHUFFLES)
+    conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(RELEASE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
