@@ -279,3 +279,19 @@ def delay_cause_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def taxi_out_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.taxi_out_trend(_t(spark, data_dir, "flights"))
+
+
+def route_noon_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasts.route_noon_forecast(_t(spark, data_dir, "flights"))
+
+
+def restated_delay_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.restated_delay_figures(_t(spark, data_dir, "flights"))
+
+
+def airport_delay_guide(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.airport_delay_guide(_t(spark, data_dir, "flights"), _t(spark, data_dir, "airports"))
+
+
+def airport_delay_risk_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.airport_delay_risk(_t(spark, data_dir, "flights"))

@@ -32,14 +32,18 @@ def clean_day(text: str | Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
-def training_points(flights: DataFrame, holdout_year: int | None = HOLDOUT_YEAR) -> DataFrame:
+def training_points(flights: DataFrame, holdout_year: int | None = HOLDOUT_YEAR,
+                    by_route: bool = False) -> DataFrame:
     """(origin_id, month_day, year, x, y) for flights with all of
-    TRAINING_COLUMNS present, the held-out year excluded."""
-    rows = complete_rows(flights, TRAINING_COLUMNS)
+    TRAINING_COLUMNS present, the held-out year excluded; ``by_route`` adds
+    dest_id, present too."""
+    dest = ["DestAirportID"] if by_route else []
+    rows = complete_rows(flights, TRAINING_COLUMNS + dest)
     if holdout_year is not None:
         rows = rows.filter(F.year("FlightDate") != holdout_year)
     return rows.select(
         F.col("OriginAirportID").alias("origin_id"),
+        *[F.col(c).alias("dest_id") for c in dest],
         month_day("FlightDate").alias("month_day"),
         F.year("FlightDate").alias("year"),
         time_feature("FlightDate", "DepTime").alias("x"),
@@ -102,6 +106,12 @@ def seasonal_trend_models(flights: DataFrame) -> DataFrame:
                          F.col("iterations").cast("int"), "weight", "forecast")
 
 
+def route_noon_forecast(flights: DataFrame) -> DataFrame:
+    """The noon-2019 forecast of every directed route, MM-DD and population."""
+    return (fit_long(training_points(flights, by_route=True), ["origin_id", "dest_id", "month_day"], vectorized=True)
+            .select("origin_id", "dest_id", "month_day", "population", "points", "weight", "forecast"))
+
+
 def noon_forecast(flights: DataFrame, origin: int = 11292, day: str = "03-10",
                   population: str = "all") -> DataFrame:
     """The noon-2019 forecast for one airport and calendar day."""
@@ -223,7 +233,7 @@ WHERE rn = 1
 
 
 _POINTS_SQL = """
-SELECT OriginAirportID AS origin_id, strftime(FlightDate, '%m-%d') AS month_day,
+SELECT OriginAirportID AS origin_id, DestAirportID AS dest_id, strftime(FlightDate, '%m-%d') AS month_day,
        year(FlightDate) AS year,
        CAST(year(FlightDate) % 100 AS DOUBLE) + CAST(CAST(DepTime AS INTEGER) AS DOUBLE) * 3.5 / 10000.0 AS x,
        CAST(DepDelayMinutes AS DOUBLE) AS y
@@ -233,15 +243,15 @@ WHERE OriginAirportID IS NOT NULL AND FlightDate IS NOT NULL AND DepTime IS NOT
 """
 
 
-def _models_sql(where: str = "TRUE") -> str:
+def _models_sql(where: str = "TRUE", keys: str = "origin_id, month_day") -> str:
     moments = f"""
-SELECT row_number() OVER () AS key_id, origin_id, month_day, population, count(*) AS points,
+SELECT row_number() OVER () AS key_id, {keys}, population, count(*) AS points,
        avg(x * x) AS a, avg(x * y) AS b
 FROM (SELECT p.*, 'all' AS population FROM ({_POINTS_SQL}) AS p WHERE year <> 2019 AND {where}
       UNION ALL
       SELECT p.*, 'delayed' AS population FROM ({_POINTS_SQL}) AS p
       WHERE year <> 2019 AND y > 0 AND {where}) AS pts
-GROUP BY origin_id, month_day, population"""
+GROUP BY {keys}, population"""
     return _sgd_sql(moments)
 
 
@@ -251,6 +261,11 @@ SELECT origin_id, month_day, population, points, CAST(iterations AS INTEGER) AS
 FROM ({_models_sql()}) AS f
 """
 
+ROUTE_NOON_FORECAST_SQL = f"""
+SELECT origin_id, dest_id, month_day, population, points, weight, weight * 19.42 AS forecast
+FROM ({_models_sql("dest_id IS NOT NULL", "origin_id, dest_id, month_day")}) AS f
+"""
+
 NOON_FORECAST_ALL_FLIGHTS_SQL = f"""
 SELECT origin_id, month_day, population, weight, weight * 19.42 AS forecast
 FROM ({_models_sql("origin_id = 11292 AND month_day = '03-10'")}) AS f WHERE population = 'all'

@@ -1,114 +1,95 @@
-"""Departure-delay prediction for a held-out year from pre-departure facts.
-
-The model is a back-off table of exact medians: the median departure delay
-of the most specific group with enough training flights among
-(origin, carrier, scheduled hour block, month) -> (origin, carrier, hour
-block) -> (origin, hour block) -> origin -> all flights. The median is the
-constant that minimises absolute error, so each level is the best
-single-number forecast for its group under mean absolute error. Medians are
-exact rank statistics from value counts (tarmac.operators.ranks), and
-prediction resolves the back-off per distinct group key and joins the
-scored rows with that table once, so training and scoring scale with the
-data.
+"""Delay predictions for a held-out year from what is known before departure.
+
+Airports, carrier, scheduled hour, month, day of the week and distance are
+hashed into one sparse vector, so no category list is collected and airports
+never seen in training still get a prediction. Linear models fitted by Spark ML
+read it: one for the length of a delay, one for the chance of any delay.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.filters import non_null
-from tarmac.operators.ranks import COUNT, VALUE, quantiles, quantiles_from_counts, value_counts
-
-# Group levels from most to least specific.
-LEVELS = [["OriginAirportID", "Reporting_Airline", "DepTimeBlk", "Month"],
-          ["OriginAirportID", "Reporting_Airline", "DepTimeBlk"],
-          ["OriginAirportID", "DepTimeBlk"],
-          ["OriginAirportID"]]
 
 SCORED_COLUMNS = ["OriginAirportID", "FlightDate", "CRSDepTime", "Reporting_Airline",
                   "DepDelayMinutes"]
+CATEGORIES = ["OriginAirportID", "DestAirportID", "Reporting_Airline", "_hour", "_month", "_weekday"]
+HASHED_FEATURES = 1 << 14
 
 
-def _features(df: DataFrame) -> DataFrame:
-    return df.withColumn("Month", F.month("FlightDate"))
-
+def _with_features(flights: DataFrame) -> DataFrame:
+    known = (flights.withColumn("_hour", F.substring("CRSDepTime", 1, 2))
+                    .withColumn("_month", F.month("FlightDate").cast("string"))
+                    .withColumn("_weekday", F.dayofweek("FlightDate").cast("string"))
+                    .withColumn("_miles", F.coalesce("Distance", F.lit(0.0)) / 1000))
+    return FeatureHasher(inputCols=[*CATEGORIES, "_miles"], categoricalCols=CATEGORIES,
+                         numFeatures=HASHED_FEATURES, outputCol="_features").transform(known)
 
-def fit_median_levels(train: DataFrame, min_flights: int = 30) -> list[DataFrame]:
-    """One table per level: group keys and the exact median delay of
-    groups with at least ``min_flights`` training rows.
 
-    Training rows are counted once per (finest group, delay value); every
-    coarser level re-aggregates those counts. The four levels share one
-    plan, where Spark reuses the finest level's shuffle instead of
-    re-counting flights per level.
-    """
-    finest = value_counts(_features(train), LEVELS[0], "DepDelayMinutes")
-    tables = []
-    for i, keys in enumerate(LEVELS):
-        counts = finest if i == 0 else finest.groupBy(*keys, VALUE).agg(
-            F.sum(COUNT).alias(COUNT))
-        med = quantiles_from_counts(counts, keys, {"median": 0.5})
-        tables.append(med.filter(F.col("n") >= min_flights)
-                         .select(*keys, F.col("median").alias(f"m{i}")))
-    return tables
+def _split(flights: DataFrame, start: str, end: str) -> tuple[DataFrame, DataFrame]:
+    """Flights with a known delay before ``start``, and within [start, end)."""
+    first, last = (F.lit(dt.date.fromisoformat(day)) for day in (start, end))
+    known = flights.filter(F.col("DepDelayMinutes").isNotNull())
+    day = F.col("FlightDate")
+    return known.filter(day < first), known.filter((day >= first) & (day < last))
 
 
 def scored_rows(flights: DataFrame, holdout_start: str = "2019-01-01",
-                holdout_end: str = "2020-01-01", min_flights: int = 30) -> DataFrame:
-    """Held-out rows with their actual delay and the model's prediction."""
-    start = F.lit(dt.date.fromisoformat(holdout_start))
-    end = F.lit(dt.date.fromisoformat(holdout_end))
-    train = non_null(flights.filter(F.col("FlightDate") < start), ["DepDelayMinutes"])
-    train = train.fillna({"DepTimeBlk": "", "Reporting_Airline": ""})
-    levels = fit_median_levels(train, min_flights)
-    overall = quantiles(train.withColumn("_all", F.lit(1)), ["_all"], "DepDelayMinutes",
-                        {"median": 0.5}).first()
-    overall_median = overall["median"] if overall is not None else 0.0
-    scored = non_null(flights.filter((F.col("FlightDate") >= start) & (F.col("FlightDate") < end)),
-                      SCORED_COLUMNS)
-    scored = _features(scored.fillna({"DepTimeBlk": ""}))
-    # Resolve the back-off once per distinct finest key (bounded by airports,
-    # carriers, hour blocks and months), then join the scored rows once.
-    resolved = scored.select(*LEVELS[0]).dropDuplicates()
-    for keys, table in zip(LEVELS, levels):
-        resolved = resolved.join(table, keys, "left")
-    pred = F.coalesce(*[F.col(f"m{i}") for i in range(len(LEVELS))], F.lit(overall_median))
-    resolved = resolved.select(*LEVELS[0], F.greatest(pred, F.lit(0.0)).alias("prediction"))
-    return scored.join(resolved, LEVELS[0], "left")
+                holdout_end: str = "2020-01-01") -> DataFrame:
+    """Held-out rows with their actual delay and the ``prediction``.
+
+    The model is linear in the logarithm of the delay, which keeps the few very
+    long delays from drawing every prediction up. Without training rows every
+    prediction is 0."""
+    train, held = _split(flights, holdout_start, holdout_end)
+    held = non_null(held, SCORED_COLUMNS)
+    if train.isEmpty():
+        return held.withColumn("prediction", F.lit(0.0))
+    points = _with_features(train).select("_features", F.log1p("DepDelayMinutes").alias("_label"))
+    model = LinearRegression(featuresCol="_features", labelCol="_label", predictionCol="_log",
+                             solver="l-bfgs", regParam=0.001, maxIter=30).fit(points)
+    return (model.transform(_with_features(held))
+                 .withColumn("prediction", F.greatest(F.expm1("_log"), F.lit(0.0))))
 
 
 def holdout_delay_model(flights: DataFrame, holdout_start: str = "2019-01-01",
-                        holdout_end: str = "2020-01-01", min_flights: int = 30) -> DataFrame:
+                        holdout_end: str = "2020-01-01") -> DataFrame:
     """Predicted departure delay for every held-out row with the scored
     columns present, from flights before ``holdout_start`` only."""
-    scored = scored_rows(flights, holdout_start, holdout_end, min_flights)
+    scored = scored_rows(flights, holdout_start, holdout_end)
     return scored.select(F.col("FlightDate").alias("flight_date"),
                          F.col("Reporting_Airline").alias("reporting_airline"),
                          F.col("Flight_Number_Reporting_Airline").alias("flight_number"),
                          F.col("OriginAirportID").alias("origin_id"), "prediction")
 
 
-def model_mae(flights: DataFrame, holdout_start: str = "2019-01-01",
-              holdout_end: str = "2020-01-01", min_flights: int = 30) -> DataFrame:
-    """Mean absolute error of the model on the held-out rows."""
-    scored = scored_rows(flights, holdout_start, holdout_end, min_flights)
-    return scored.agg(F.avg(F.abs(F.col("DepDelayMinutes") - F.col("prediction"))).alias("mae"))
-
-
-def mean_baseline_mae(flights: DataFrame, holdout_start: str = "2019-01-01",
-                      holdout_end: str = "2020-01-01") -> DataFrame:
-    """Mean absolute error on the held-out rows of predicting each row by
-    its origin's pre-holdout mean delay (overall mean for unseen origins)."""
-    start = F.lit(dt.date.fromisoformat(holdout_start))
-    end = F.lit(dt.date.fromisoformat(holdout_end))
-    train = non_null(flights.filter(F.col("FlightDate") < start), ["DepDelayMinutes"])
-    means = train.groupBy("OriginAirportID").agg(F.avg("DepDelayMinutes").alias("mu"))
-    mu_all = train.agg(F.avg("DepDelayMinutes")).first()[0]
-    scored = non_null(flights.filter((F.col("FlightDate") >= start) & (F.col("FlightDate") < end)),
-                      SCORED_COLUMNS)
-    joined = scored.join(means, "OriginAirportID", "left")
-    err = F.abs(F.col("DepDelayMinutes") - F.coalesce(F.col("mu"), F.lit(mu_all)))
-    return joined.agg(F.avg(err).alias("mae"))
+def airport_delay_risk(flights: DataFrame, holdout_start: str = "2019-01-01",
+                       holdout_end: str = "2020-01-01") -> DataFrame:
+    """Chance that a flight leaves late, per origin and month of the held-out
+    year, and the airport's rank in that month (1: least likely late).
+
+    A logistic model of single flights is averaged over each airport's
+    schedule. Without training rows every chance is 0.5."""
+    train, held = _split(flights, holdout_start, holdout_end)
+    held = non_null(held, ["OriginAirportID"])
+    if train.isEmpty():
+        chances = held.withColumn("_late", F.lit(0.5))
+    else:
+        points = _with_features(train).select(
+            "_features", (F.col("DepDelayMinutes") > 0).cast("double").alias("_label"))
+        model = LogisticRegression(featuresCol="_features", labelCol="_label", family="binomial",
+                                   regParam=0.001, maxIter=30).fit(points)
+        chances = (model.transform(_with_features(held))
+                        .withColumn("_late", vector_to_array("probability")[1]))
+    months = chances.groupBy(F.col("OriginAirportID").alias("origin_id"),
+                             F.month("FlightDate").alias("month")).agg(
+        F.count(F.lit(1)).alias("flights"), F.avg("_late").alias("p_late"))
+    return months.withColumn("rank", F.rank().over(Window.partitionBy("month").orderBy("p_late")))

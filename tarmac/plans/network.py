@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tarmac.plans.quality import row_digest
 from tarmac.session import checkpoint_root
 
 
@@ -28,10 +29,12 @@ def aircraft_rotation_delays(flights: DataFrame, late: float = 15.0) -> DataFram
     remaining columns so the result is repeatable.
     """
     # Hash-partitioning by (aircraft, day) satisfies both the de-duplication
-    # (its keys include them) and the window, so rows are shuffled once.
+    # (its keys include them) and the window, so rows are shuffled once,
+    # and a digest stands for the columns that only tell rows apart.
     legs = (flights.filter(F.col("Tail_Number").isNotNull() & F.col("FlightDate").isNotNull()
                            & F.col("CRSDepTime").isNotNull() & F.col("OriginAirportID").isNotNull()
                            & (F.col("Cancelled") == 0))
+                   .select("Tail_Number", "FlightDate", *LEG_ORDER, row_digest(flights).alias("digest"))
                    .repartition("Tail_Number", "FlightDate")
                    .dropDuplicates())
     w = Window.partitionBy("Tail_Number", "FlightDate").orderBy(*LEG_ORDER)

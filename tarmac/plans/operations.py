@@ -196,16 +196,12 @@ def best_departure_hour_by_airport(flights: DataFrame) -> DataFrame:
     mean departure delay (ties to the block whose text sorts first)."""
     rows = non_null(flights, ["OriginAirportID", "DepTimeBlk", "DepDelayMinutes"])
     blocks = _block_means(rows, "OriginAirportID", "origin_id")
-    best = F.min(F.struct(F.col("mean"), F.col("block"), F.col("flights")))
-    worst_rank = Window.partitionBy("origin_id").orderBy(F.desc("mean"), F.asc("block"))
-    worst = (blocks.withColumn("_r", F.row_number().over(worst_rank)).filter("_r = 1")
-                   .select("origin_id", F.col("block").alias("worst_block"),
-                           F.col("mean").alias("worst_mean_delay")))
-    lows = blocks.groupBy("origin_id").agg(best.alias("b"))
-    return lows.join(worst, "origin_id").select(
-        "origin_id", F.col("b.block").alias("best_block"),
-        F.col("b.mean").alias("best_mean_delay"), F.col("b.flights").alias("best_flights"),
-        "worst_block", "worst_mean_delay")
+    ends = blocks.groupBy("origin_id").agg(
+        F.min(F.struct("mean", "block", "flights")).alias("b"),
+        F.min(F.struct((-F.col("mean")).alias("less"), "block", "mean")).alias("w"))
+    return ends.select("origin_id", F.col("b.block").alias("best_block"),
+                       F.col("b.mean").alias("best_mean_delay"), F.col("b.flights").alias("best_flights"),
+                       F.col("w.block").alias("worst_block"), F.col("w.mean").alias("worst_mean_delay"))
 
 
 def best_departure_hour_by_airline(flights: DataFrame, start: str = "2018-06-01",
@@ -314,22 +310,73 @@ def cancellation_rates(flights: DataFrame) -> DataFrame:
     cancellation code occurring on a cancelled flight."""
     rows = non_null(flights, ["Reporting_Airline", "Year"])
     cancelled = F.col("Cancelled") == 1
-    per_code = (rows.filter(cancelled & F.col("CancellationCode").isNotNull())
-                    .groupBy("Reporting_Airline", "Year", F.col("CancellationCode").alias("code"))
-                    .agg(F.count(F.lit(1)).alias("cancelled")))
-    overall = rows.groupBy("Reporting_Airline", "Year").agg(
-        F.count(F.lit(1)).alias("scheduled"),
-        F.count(F.when(cancelled, F.lit(1))).alias("cancelled"))
-    codes = per_code.join(overall.select("Reporting_Airline", "Year", "scheduled"),
-                          ["Reporting_Airline", "Year"])
-    alls = overall.select("Reporting_Airline", "Year", F.lit("all").alias("code"),
-                          "cancelled", "scheduled")
-    both = alls.unionByName(codes.select("Reporting_Airline", "Year", "code", "cancelled",
-                                         "scheduled"))
-    return both.select(F.col("Reporting_Airline").alias("carrier"),
-                       F.col("Year").cast("int").alias("year"), "code", "cancelled", "scheduled",
-                       (F.col("cancelled") / F.col("scheduled")).alias("rate"))
-
+    per_code = rows.groupBy("Reporting_Airline", "Year",
+                            F.when(cancelled, F.col("CancellationCode")).alias("code")).agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(cancelled, F.lit(1))).alias("cancelled"))
+    # At most one entry for each cancellation code.
+    codes = F.collect_list(F.when(F.col("code").isNotNull(), F.struct("code", "cancelled")))
+    totals = per_code.groupBy("Reporting_Airline", "Year").agg(
+        F.sum("n").alias("scheduled"), F.sum("cancelled").alias("cancelled"), codes.alias("codes"))
+    overall = F.array(F.struct(F.lit("all").alias("code"), F.col("cancelled")))
+    return (totals.withColumn("c", F.explode(F.concat(overall, "codes")))
+                  .select(F.col("Reporting_Airline").alias("carrier"),
+                          F.col("Year").cast("int").alias("year"), "c.code", "c.cancelled", "scheduled",
+                          (F.col("c.cancelled") / F.col("scheduled")).alias("rate")))
+
+
+def airport_delay_guide(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """Per origin and month of the year, for travellers: the share of late
+    departures and the airport's rank by it, the scheduled hour block with the
+    lowest mean delay, and the cause behind most minutes of late arrivals.
+    Ties go to the block whose text sorts first and the cause reported first."""
+    rows = non_null(flights, ["OriginAirportID", "FlightDate"])
+    blocks = rows.groupBy(F.col("OriginAirportID").alias("origin_id"), F.month("FlightDate").alias("month"),
+                          "DepTimeBlk").agg(
+        F.count(_delay()).alias("n"), _late_count().alias("late"), F.avg(_delay()).alias("mean"),
+        *[F.sum(F.when(F.col("ArrDel15") == 1, F.col(c))).alias(name) for name, c in DELAY_CAUSES])
+    usable = F.col("DepTimeBlk").isNotNull() & F.col("mean").isNotNull()
+    months = blocks.groupBy("origin_id", "month").agg(
+        F.sum("n").alias("flights"), F.sum("late").alias("late"),
+        F.min(F.when(usable, F.struct("mean", "DepTimeBlk"))).alias("best"),
+        *[F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name, _ in DELAY_CAUSES]).filter("flights > 0")
+    total = sum((F.col(name) for name, _ in DELAY_CAUSES), F.lit(0.0))
+    main = F.array_min(F.array(*[F.struct((-F.col(name)).alias("less"), F.lit(i).alias("place"),
+                                          F.lit(name).alias("cause"), F.col(name).alias("minutes"))
+                                 for i, (name, _) in enumerate(DELAY_CAUSES)]))
+    months = (months.withColumn("pct_delayed", percent("late", "flights")).withColumn("total", total)
+                    .withColumn("main", F.when(F.col("total") != 0, main)))
+    rank = F.rank().over(Window.partitionBy("month").orderBy("pct_delayed"))
+    names = airports.select(F.col("airport_id").alias("origin_id"), "airport_name")
+    return months.withColumn("rank", rank).join(names, "origin_id", "left").select(
+        "origin_id", "month", "airport_name", "flights", "pct_delayed", "rank",
+        F.col("best.DepTimeBlk").alias("best_block"), F.col("best.mean").alias("best_mean_delay"),
+        F.col("main.cause").alias("main_cause"),
+        ratio_or_null(F.col("main.minutes"), "total").alias("main_cause_share"))
+
+
+AIRPORT_DELAY_GUIDE_SQL = """
+WITH f AS (SELECT *, OriginAirportID AS o, month(FlightDate) AS m FROM flights
+           WHERE OriginAirportID IS NOT NULL AND FlightDate IS NOT NULL),
+g AS (SELECT o, m, count(DepDelayMinutes) AS n,
+             100.0 * count(*) FILTER (WHERE DepDelayMinutes > 0) / count(DepDelayMinutes) AS pct
+      FROM f WHERE DepDelayMinutes IS NOT NULL GROUP BY o, m),
+b AS (SELECT o, m, DepTimeBlk AS block, avg(DepDelayMinutes) AS mean,
+             row_number() OVER (PARTITION BY o, m ORDER BY avg(DepDelayMinutes), DepTimeBlk) AS place
+      FROM f WHERE DepTimeBlk IS NOT NULL AND DepDelayMinutes IS NOT NULL GROUP BY o, m, DepTimeBlk),
+c AS (SELECT o, m, 1 AS k, 'carrier' AS cause, sum(CarrierDelay) AS s FROM f WHERE ArrDel15 = 1 GROUP BY o, m
+      UNION ALL SELECT o, m, 2, 'weather', sum(WeatherDelay) FROM f WHERE ArrDel15 = 1 GROUP BY o, m
+      UNION ALL SELECT o, m, 3, 'nas', sum(NASDelay) FROM f WHERE ArrDel15 = 1 GROUP BY o, m
+      UNION ALL SELECT o, m, 4, 'security', sum(SecurityDelay) FROM f WHERE ArrDel15 = 1 GROUP BY o, m
+      UNION ALL SELECT o, m, 5, 'late_aircraft', sum(LateAircraftDelay) FROM f WHERE ArrDel15 = 1 GROUP BY o, m),
+s AS (SELECT *, sum(s) OVER (PARTITION BY o, m) AS total,
+             row_number() OVER (PARTITION BY o, m ORDER BY s DESC NULLS LAST, k) AS place FROM c)
+SELECT g.o AS origin_id, g.m AS month, a.airport_name, g.n AS flights, g.pct AS pct_delayed,
+       rank() OVER (PARTITION BY g.m ORDER BY g.pct) AS rank, b.block AS best_block,
+       b.mean AS best_mean_delay, s.cause AS main_cause, s.s / s.total AS main_cause_share
+FROM g LEFT JOIN b ON b.o = g.o AND b.m = g.m AND b.place = 1
+LEFT JOIN s ON s.o = g.o AND s.m = g.m AND s.place = 1 AND s.total <> 0
+LEFT JOIN airports AS a ON a.airport_id = g.o
+"""
 
 TAXI_TIME_BY_AIRPORT_SQL = """
 WITH o AS (SELECT OriginAirportID AS airport_id, count(TaxiOut) AS n, avg(TaxiOut) AS m

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tarmac.schema import FLIGHT_TYPES
 
@@ -67,43 +68,29 @@ def distinct_rows(flights: DataFrame) -> DataFrame:
     return flights.dropDuplicates()
 
 
-def row_hash(df: DataFrame) -> Column:
-    """64-bit hash of a whole row. Nulls are marked per column so they
-    cannot shift into another column, and -0.0 hashes like 0.0, as equal
-    rows do when grouped."""
-    from pyspark.sql import types as T
+def row_digest(df: DataFrame) -> Column:
+    """128-bit digest of a whole row, as two 64-bit hashes. Nulls are marked per
+    column so they cannot shift into another column, and -0.0 counts as 0.0, as
+    in equal rows. The second hash starts from another value, so rows that
+    collide in one hash do not in the other."""
     parts = []
     for field in df.schema.fields:
         c = F.col(f"`{field.name}`")
         if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
             c = F.when(c == 0, F.lit(0.0)).otherwise(c)
         parts.append(F.struct(c.isNull().alias("n"), c.alias("v")))
-    return F.xxhash64(F.struct(*parts))
+    row = F.struct(*parts)
+    return F.struct(F.xxhash64(row).alias("first"), F.xxhash64(F.lit("second"), row).alias("second"))
 
 
 def drop_duplicate_flight_rows(flights: DataFrame) -> DataFrame:
-    """Per monthly file: rows, distinct full rows and repeated rows.
-
-    Exact in two phases. Rows are first counted per (file, row hash), a
-    two-column shuffle; a hash seen once is certainly a distinct row. Only
-    rows whose hash repeats - the repeats themselves, plus any hash
-    collision - are grouped on every column to count their distinct rows.
-    """
-    cols = [F.col(f"`{c}`") for c in flights.columns]
-    hashed = flights.withColumn("_h", row_hash(flights))
-    per_hash = hashed.groupBy("SourceFile", "_h").agg(F.count(F.lit(1)).alias("_n"))
-    totals = per_hash.groupBy("SourceFile").agg(
-        F.sum("_n").alias("rows"),
-        F.count(F.when(F.col("_n") == 1, F.lit(1))).alias("_single"))
-    shared = per_hash.filter(F.col("_n") > 1).select("SourceFile", "_h")
-    candidates = hashed.join(shared, ["SourceFile", "_h"], "left_semi").select(*cols)
-    exact = (candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
-                       .groupBy("SourceFile").agg(F.count(F.lit(1)).alias("_multi")))
-    g = totals.join(exact, "SourceFile", "left")
-    distinct = F.col("_single") + F.coalesce(F.col("_multi"), F.lit(0))
-    return g.select(F.col("SourceFile").alias("source_file"), "rows",
-                    distinct.alias("distinct_rows"),
-                    (F.col("rows") - distinct).alias("repeated_rows"))
+    """Per monthly file: rows, distinct full rows and repeated rows. Rows are
+    told apart by their digest, so one scan shuffles only digests."""
+    per_row = (flights.select("SourceFile", row_digest(flights).alias("digest"))
+                      .groupBy("SourceFile", "digest").agg(F.count(F.lit(1)).alias("n")))
+    return per_row.groupBy(F.col("SourceFile").alias("source_file")).agg(
+        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
+        (F.sum("n") - F.count(F.lit(1))).alias("repeated_rows"))
 
 
 def _null_lowest(c: str) -> list[Column]:
@@ -139,6 +126,38 @@ def latest_versions(flights: DataFrame) -> DataFrame:
                     F.col("v.Cancelled").alias("cancelled"))
 
 
+def restated_delay_figures(flights: DataFrame) -> DataFrame:
+    """Per origin, year and month: how far late corrections moved the mean
+    departure delay from what was first reported. First and current version of
+    a flight are the ends of its versions by load time, file and delay."""
+    order = F.struct("LoadedAt", "SourceFile", *_null_lowest("DepDelayMinutes"))
+    versions = flights.groupBy(*FLIGHT_KEY).agg(F.min_by("DepDelayMinutes", order).alias("first"),
+                                                F.max_by("DepDelayMinutes", order).alias("current"))
+    months = versions.groupBy(F.col("OriginAirportID").alias("origin_id"), F.year("FlightDate").alias("year"),
+                              F.month("FlightDate").alias("month")).agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count_if(~F.col("first").eqNullSafe(F.col("current"))).alias("restated"),
+        F.avg("first").alias("first_mean"), F.avg("current").alias("current_mean"))
+    return months.withColumn("change", F.col("current_mean") - F.col("first_mean"))
+
+
+RESTATED_DELAY_FIGURES_SQL = """
+WITH v AS (
+  SELECT *, row_number() OVER (k ORDER BY LoadedAt NULLS FIRST, SourceFile NULLS FIRST,
+                                          DepDelayMinutes NULLS FIRST) AS a,
+         row_number() OVER (k ORDER BY LoadedAt DESC NULLS LAST, SourceFile DESC NULLS LAST,
+                                       DepDelayMinutes DESC NULLS LAST) AS z
+  FROM flights
+  WINDOW k AS (PARTITION BY FlightDate, Reporting_Airline, Flight_Number_Reporting_Airline, OriginAirportID)),
+f AS (SELECT OriginAirportID AS origin_id, FlightDate, max(DepDelayMinutes) FILTER (WHERE a = 1) AS d0,
+             max(DepDelayMinutes) FILTER (WHERE z = 1) AS d1
+      FROM v GROUP BY OriginAirportID, FlightDate, Reporting_Airline, Flight_Number_Reporting_Airline)
+SELECT origin_id, year(FlightDate) AS year, month(FlightDate) AS month, count(*) AS flights,
+       count(*) FILTER (WHERE d0 IS DISTINCT FROM d1) AS restated, avg(d0) AS first_mean,
+       avg(d1) AS current_mean, avg(d1) - avg(d0) AS change
+FROM f GROUP BY 1, 2, 3
+"""
+
 CURRENT_KEY = ["flight_date", "reporting_airline", "flight_number", "origin_id"]
 
 

@@ -105,9 +105,39 @@ def test_link_rank_matches_power_iteration(spark):
     assert got[order[0]].position == 1
 
 
-def test_model_beats_mean_baseline(flights):
-    assert model.model_mae(flights).first()[0] < model.mean_baseline_mae(flights).first()[0]
-    pred = model.holdout_delay_model(flights)
-    scored = flights.filter("FlightDate >= '2019-01-01'").na.drop(subset=model.SCORED_COLUMNS)
-    assert pred.count() == scored.count()
-    assert pred.filter("prediction < 0").count() == 0
+def test_delay_model_learns(flights):
+    """Closer than each airport's mean by absolute error and than always
+    answering 0 by squared error."""
+    known = flights.na.drop(subset=["DepDelayMinutes"])
+    before = known.filter("FlightDate < '2019-01-01'")
+    means = before.groupBy("OriginAirportID").agg(F.avg("DepDelayMinutes").alias("mean"))
+    overall = before.agg(F.avg("DepDelayMinutes")).first()[0]
+    scored = model.scored_rows(flights).join(means, "OriginAirportID", "left")
+    actual, predicted = F.col("DepDelayMinutes"), F.col("prediction")
+    r = scored.agg(F.avg(F.abs(actual - predicted)).alias("error"),
+                   F.avg(F.abs(actual - F.coalesce("mean", F.lit(overall)))).alias("mean_error"),
+                   F.avg((actual - predicted) ** 2).alias("squared"), F.avg(actual ** 2).alias("zero_squared"),
+                   F.min(predicted).alias("least"), F.stddev(predicted).alias("spread"),
+                   F.count(F.lit(1)).alias("rows")).first()
+    assert r.error <= r.mean_error and r.squared < r.zero_squared
+    assert r.least >= 0 and r.spread > 0
+    assert r.rows == known.filter("FlightDate >= '2019-01-01'").na.drop(subset=model.SCORED_COLUMNS).count()
+
+
+def test_delay_risk_beats_overall_share(flights):
+    known = flights.na.drop(subset=["DepDelayMinutes"])
+    late = (F.col("DepDelayMinutes") > 0).cast("double")
+    share = known.filter("FlightDate < '2019-01-01'").agg(F.avg(late)).first()[0]
+    held = known.filter("FlightDate >= '2019-01-01'").select(
+        F.col("OriginAirportID").alias("origin_id"), F.month("FlightDate").alias("month"), late.alias("late"))
+    r = held.join(model.airport_delay_risk(flights), ["origin_id", "month"], "left").agg(
+        F.avg((F.col("p_late") - F.col("late")) ** 2).alias("model"),
+        F.avg((F.lit(share) - F.col("late")) ** 2).alias("share"), F.count_if(F.col("p_late").isNull()).alias("missing")).first()
+    assert r.model < r.share and r.missing == 0
+
+
+def test_models_without_training_rows(spark):
+    held = flight_rows(spark, [{"FlightDate": "2019-02-03", "OriginAirportID": 1, "CRSDepTime": "0900",
+                                "Reporting_Airline": "AA", "DepDelayMinutes": 4.0}])
+    assert [r.prediction for r in model.holdout_delay_model(held).collect()] == [0.0]
+    assert [(r.p_late, r["rank"]) for r in model.airport_delay_risk(held).collect()] == [(0.5, 1)]

@@ -43,6 +43,8 @@ PAIRS = {
     "validate_flight_records": quality.VALIDATE_FLIGHT_RECORDS_SQL,
     "aircraft_rotation_delays": network.AIRCRAFT_ROTATION_DELAYS_SQL,
     "forecast_accuracy_by_airport": forecasts.FORECAST_ACCURACY_BY_AIRPORT_SQL,
+    "route_noon_forecast": forecasts.ROUTE_NOON_FORECAST_SQL,
+    "restated_delay_figures": quality.RESTATED_DELAY_FIGURES_SQL,
     "route_best_time_to_fly": operations.ROUTE_BEST_TIME_TO_FLY_SQL,
 }
 PAIRS.update({name: getattr(operations, f"{name.upper()}_SQL") for name in [
@@ -51,7 +53,7 @@ PAIRS.update({name: getattr(operations, f"{name.upper()}_SQL") for name in [
     "carrier_share_by_airport", "best_departure_hour_by_airport", "best_departure_hour_by_airline",
     "delay_cause_breakdown", "airline_on_time_ranking", "monthly_airport_scorecard",
     "cancellation_rates", "diverted_flight_summary", "least_delayed_airports",
-    "delay_cause_trend", "taxi_out_trend"]})
+    "delay_cause_trend", "taxi_out_trend", "airport_delay_guide"]})
 
 
 @pytest.fixture(scope="module")
