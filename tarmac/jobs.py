@@ -18,7 +18,7 @@ from tarmac.sources.archives import LandingRun
 from tarmac.sources.forecast_files import write_forecasts
 from tarmac.functions.filters import in_year
 from tarmac.sources.reports import write_lines
-from tarmac.sources.tables import read_flights_csv
+from tarmac.sources.tables import read_airports_csv, read_flights_csv
 
 
 # Order of rows inside each written file: Parquet keeps min/max statistics
@@ -30,13 +30,18 @@ CLUSTER_ORDER = ["OriginAirportID", "FlightDate"]
 def read_flights(spark: SparkSession, path: str, year: int | None = None) -> DataFrame:
     """A flights table: a Parquet folder, or monthly CSV files (see
     :func:`tarmac.sources.tables.read_flights_csv`); ``year`` keeps one year."""
-    if path.endswith(".csv") or "*" in path:
+    if path.endswith((".csv", ".csv.gz")):
         flights = read_flights_csv(spark, path)
     else:
         flights = spark.read.parquet(path)
     return in_year(flights, year) if year is not None else flights
 
 
+def read_airports(spark: SparkSession, path: str) -> DataFrame:
+    """An airport lookup: Parquet, or a CSV with a header, id first, name second."""
+    return read_airports_csv(spark, path) if path.endswith((".csv", ".csv.gz")) else spark.read.parquet(path)
+
+
 def profile_report(spark: SparkSession, flights_path: str, out: str) -> None:
     """Seasonal delay profile report: ordered ``((ORIGIN,MM-DD),List(...))``
     lines, replacing earlier output."""
@@ -49,7 +54,7 @@ def box_plot_reports(spark: SparkSession, flights_path: str, airports_path: str,
                      date: str = "2018-11-20", k: int = 50) -> None:
     """Route and destination box plots, each as one text file of tuple lines."""
     lines = boxplots.box_plot_report_text(read_flights(spark, flights_path),
-                                          spark.read.parquet(airports_path), origin, dest, year,
+                                          read_airports(spark, airports_path), origin, dest, year,
                                           date, k)
     for report in ("route_all", "route_delayed", "destination_all", "destination_delayed"):
         write_lines(lines.filter(F.col("report") == report), f"{out}/{report}", ["line_no"],
@@ -154,7 +159,8 @@ def upsert_current(spark: SparkSession, flights_path: str, current: str, out: st
 
 
 def run_stream(spark: SparkSession, kind: str, source: str, outputs: list[str], checkpoint: str,
-               once: bool = True, flights_path: str | None = None) -> None:
+               once: bool = True, flights_path: str | None = None,
+               files_per_batch: int | None = None) -> None:
     """Starts one streaming upkeep job and waits for it: until the inputs
     present now are processed (``once``) or until stopped.
 
@@ -162,18 +168,23 @@ def run_stream(spark: SparkSession, kind: str, source: str, outputs: list[str],
     (totals log), ``dedup`` (table), ``upsert`` (current-flights log),
     ``requests`` (models table, answers table; needs ``flights_path``),
     ``land`` (table, quarantine log, registry log; source is a glob of
-    archives)."""
+    archives). ``files_per_batch`` limits the files of a micro-batch. Without
+    it a batch takes all that wait, except for ``totals``: its late cutoff moves
+    on between batches, so it takes files one by one."""
     from tarmac.streaming import (archive_landing, daily_totals, dedup, delay_profile,
                                   flights_stream, forecast_requests, upsert)
     if kind == "land":
-        archives = archive_landing.read_landing(spark, source)
+        archives = archive_landing.read_landing(spark, source, files_per_batch)
         query = archive_landing.start(archives, *outputs, checkpoint, available_now=once)
     elif kind == "requests":
         forecast_requests.build_models(read_flights(spark, flights_path), outputs[0])
-        query = forecast_requests.start(forecast_requests.read_requests(spark, source), outputs[0],
-                                        outputs[1], checkpoint, available_now=once)
+        query = forecast_requests.start(
+            forecast_requests.read_requests(spark, source, files_per_batch), *outputs, checkpoint,
+            available_now=once)
     else:
-        loads = flights_stream.read_flight_loads(spark, source)
+        if kind == "totals" and files_per_batch is None:
+            files_per_batch = 1
+        loads = flights_stream.read_flight_loads(spark, source, files_per_batch)
         module = {"profile": delay_profile, "totals": daily_totals, "dedup": dedup,
                   "upsert": upsert}[kind]
         query = module.start(loads, *outputs, checkpoint, available_now=once)
@@ -189,6 +200,9 @@ def main(argv: list[str] | None = None) -> None:
     a.add_argument("flights"), a.add_argument("out")
     a = sub.add_parser("boxplots", help="route and destination box plot reports")
     a.add_argument("flights"), a.add_argument("airports"), a.add_argument("out")
+    a.add_argument("--origin", type=int, default=11292), a.add_argument("--dest", type=int, default=13930)
+    a.add_argument("--year", type=int, default=2018), a.add_argument("--date", default="2018-11-20")
+    a.add_argument("--k", type=int, default=50, help="busiest destinations to keep")
     a = sub.add_parser("forecasts", help="noon forecasts for requested days")
     a.add_argument("flights"), a.add_argument("out")
     a.add_argument("--requests"), a.add_argument("--origin", type=int)
@@ -211,13 +225,15 @@ def main(argv: list[str] | None = None) -> None:
     a.add_argument("kind", choices=["profile", "totals", "dedup", "upsert", "requests", "land"])
     a.add_argument("source"), a.add_argument("checkpoint"), a.add_argument("outputs", nargs="+")
     a.add_argument("--flights"), a.add_argument("--continuous", action="store_true")
+    a.add_argument("--files-per-batch", type=int)
     p.add_argument("--master")
     args = p.parse_args(argv)
     spark = build_session(args.master)
     if args.job == "profile":
         profile_report(spark, args.flights, args.out)
     elif args.job == "boxplots":
-        box_plot_reports(spark, args.flights, args.airports, args.out)
+        box_plot_reports(spark, args.flights, args.airports, args.out, args.origin, args.dest,
+                         args.year, args.date, args.k)
     elif args.job == "forecasts":
         forecast_calendar(spark, args.flights, args.out, args.requests, args.origin, args.days)
     elif args.job == "land":
@@ -234,7 +250,8 @@ def main(argv: list[str] | None = None) -> None:
         upsert_current(spark, args.flights, args.current, args.out)
     elif args.job == "stream":
         run_stream(spark, args.kind, args.source, args.outputs, args.checkpoint,
-                   once=not args.continuous, flights_path=args.flights)
+                   once=not args.continuous, flights_path=args.flights,
+                   files_per_batch=args.files_per_batch)
 
 
 if __name__ == "__main__":

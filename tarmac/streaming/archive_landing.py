@@ -18,14 +18,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.sources.archives import LandingRun
 from tarmac.streaming import keyed_log
+from tarmac.streaming.flights_stream import file_limit
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_landing(spark: SparkSession, pattern: str, files_per_batch: int = 1) -> DataFrame:
+def read_landing(spark: SparkSession, pattern: str, files_per_batch: int | None = 1) -> DataFrame:
     """Streaming binary-file listing of archives matching ``pattern``."""
     return (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-                 .option("maxFilesPerTrigger", files_per_batch).load(pattern))
+                 .options(**file_limit(files_per_batch)).load(pattern))
 
 
 def land_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str,

@@ -37,8 +37,8 @@ def daily_state(loads: DataFrame) -> DataFrame:
 def _update(days_root: str, profile_root: str, compact_every: int | None):
     def apply(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        keyed_log.write_batch(changed, days_root, batch_id)
-        touched = changed.select("origin_id", month_day("flight_date").alias("month_day")).distinct()
+        stored = keyed_log.write_batch(changed, days_root, batch_id)
+        touched = stored.select("origin_id", month_day("flight_date").alias("month_day")).distinct()
         days = keyed_log.read_current(spark, days_root, DAY_KEYS, upto_batch=batch_id)
         days = days.join(touched, (days.origin_id == touched.origin_id)
                          & (month_day(days.flight_date) == touched.month_day), "left_semi")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.plans.forecasts import clean_day, fit_wide, training_points
+from tarmac.streaming.flights_stream import file_limit
 
 REQUEST_SCHEMA = "request_id bigint, origin_airport_id bigint, month_day string, requested_at timestamp"
 
@@ -25,8 +26,8 @@ def build_models(flights: DataFrame, table: str) -> None:
           .write.mode("overwrite").parquet(table)
 
 
-def read_requests(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+def read_requests(spark: SparkSession, folder: str, files_per_batch: int | None = 1) -> DataFrame:
+    return (spark.readStream.schema(REQUEST_SCHEMA).options(**file_limit(files_per_batch))
                  .parquet(folder))
 
 

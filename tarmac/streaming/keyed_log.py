@@ -20,9 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Stores one micro-batch's rows, replacing an earlier attempt of it."""
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
+def write_batch(df: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Stores one micro-batch's rows, replacing an earlier attempt of it, and
+    returns them as stored, so later steps need not compute them again."""
+    folder = f"{root.rstrip('/')}/batch_id={batch_id}"
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def _try_read(spark: SparkSession, path: str) -> DataFrame | None:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tarmac import jobs
 from tarmac.plans import forecasts
 from tarmac.sources.forecast_files import gather_forecasts
+from tests.conftest import flight_rows
 
 
 def test_profile_report_replaces_output(spark, data_dir, tmp_dir):
@@ -89,6 +90,21 @@ def test_box_plot_reports_one_file_each(spark, data_dir, tmp_dir):
     assert route_days == sorted(route_days)
 
 
+def test_box_plot_command_takes_route_and_csv_lookup(spark, tmp_dir):
+    flight = {"FlightDate": "2017-05-04", "Year": 2017, "OriginAirportID": 1, "DestAirportID": 2,
+              "DepTime": "0900", "DepDelayMinutes": 7.0}
+    flight_rows(spark, [flight, flight | {"FlightDate": "2018-11-20", "Year": 2018}]) \
+        .write.parquet(f"{tmp_dir}/flights.parquet")
+    with open(f"{tmp_dir}/airports.csv", "w") as f:
+        f.write('Code,Description\n2,"Town, ST: Field"\n')
+    jobs.main(["boxplots", f"{tmp_dir}/fl*.parquet", f"{tmp_dir}/airports.csv", f"{tmp_dir}/box",
+               "--origin", "1", "--dest", "2", "--year", "2017", "--date", "2017-05-04"])
+    lines = {name: "".join(open(p).read() for p in glob.glob(f"{tmp_dir}/box/{name}/part-*"))
+             for name in ("route_all", "destination_all")}
+    assert lines["route_all"].startswith("(2017-05-04") and lines["route_all"].count("\n") == 1
+    assert "Town, ST: Field" in lines["destination_all"]
+
+
 def test_refresh_dedup_validate_upsert(spark, data_dir, tmp_dir):
     base = os.path.join(data_dir, "sf0.001")
     flights_path = os.path.join(base, "flights.parquet")
