@@ -1,6 +1,7 @@
 """Language identification with bit-sliced Bloom filters of character n-grams.
 
-Each slot of the filter holds one bit for every language. Looking an n-gram up
+Each slot of the filter holds one bit for every language, in as many 64-bit
+words as the languages need. Looking an n-gram up
 gives the set of all languages that use it at once; a text's language is the
 one with the most hits after the hits that chance alone explains are taken off.
 """
@@ -38,16 +39,19 @@ def grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
 @dataclass
 class LanguageFilter:
     languages: list[str]
+    #: One row for each 64 languages.
     slots: np.ndarray
     chance: np.ndarray
 
     @classmethod
     def build(cls, languages: list[str], codes: np.ndarray, members: np.ndarray, bits: int) -> LanguageFilter:
         """``members`` holds a place in ``languages`` for each of ``codes``."""
-        slots = np.zeros(1 << bits, np.uint64)
-        for place in cls.places(codes, bits):
-            np.bitwise_or.at(slots, place, np.uint64(1) << members.astype(np.uint64))
-        filled = [((slots >> np.uint64(k)) & np.uint64(1)).mean() for k in range(len(languages))]
+        slots = np.zeros((-(-len(languages) // 64), 1 << bits), np.uint64)
+        for word, slot in enumerate(slots):
+            own = members // 64 == word
+            for place in cls.places(codes[own], bits):
+                np.bitwise_or.at(slot, place, np.uint64(1) << (members[own] % 64).astype(np.uint64))
+        filled = [((slots[k // 64] >> np.uint64(k % 64)) & np.uint64(1)).mean() for k in range(len(languages))]
         return cls(languages, slots, np.array(filled) ** 2)
 
     @staticmethod
@@ -59,12 +63,14 @@ class LanguageFilter:
         """For each text, the n-grams, and for each language those it knows
         less the false hits to be expected."""
         codes, bounds = grams(data, offsets)
-        first, second = self.places(codes, int(len(self.slots)).bit_length() - 1)
-        known = self.slots[first] & self.slots[second]
+        first, second = self.places(codes, self.slots.shape[1].bit_length() - 1)
         n = np.diff(bounds).ravel()
         flat = bounds.ravel()
-        counts = np.column_stack([sums_per_text((known >> np.uint64(k)) & np.uint64(1), flat)[::2].astype(float)
-                                  for k in range(len(self.languages))])
+        counts = np.zeros((len(n), len(self.languages)))
+        for word, slot in enumerate(self.slots):
+            known = slot[first] & slot[second]
+            for k in range(64 * word, min(64 * word + 64, len(self.languages))):
+                counts[:, k] = sums_per_text((known >> np.uint64(k % 64)) & np.uint64(1), flat)[::2]
         return n, np.maximum(0, (counts - n[:, None] * self.chance) / (1 - self.chance))
 
 
@@ -91,7 +97,7 @@ def count_grams(documents: DataFrame, text: str, language: str) -> DataFrame:
 
 def learn_filter(documents: DataFrame, text: str = "text", language: str = "lang", min_share: float = 2e-6,
                  contrast: float = 0.1, bits: int = 22) -> LanguageFilter:
-    """A filter over at most 64 languages.
+    """A filter over all languages of the documents.
 
     An n-gram belongs to a language if it makes up at least ``min_share`` of
     the language's n-grams and ``contrast`` of its share in the language that
@@ -101,15 +107,14 @@ def learn_filter(documents: DataFrame, text: str = "text", language: str = "lang
     counts = count_grams(documents, text, language)
     totals = {r["language"]: r["n"] for r in counts.groupBy("language").agg(F.sum("n").alias("n")).collect()}
     languages = sorted(totals, key=lambda x: (-totals[x], x))
-    if len(languages) > 64:
-        raise ValueError(f"{len(languages)} languages; a filter holds 64")
     if not languages:
         return LanguageFilter.build([], np.zeros(0, np.uint64), np.zeros(0, np.uint64), bits)
     total = F.create_map(*(F.lit(x) for pair in totals.items() for x in pair))
     rows = (counts.withColumn("share", F.col("n") / total[F.col("language")]).where(F.col("share") >= min_share)
             .select("language", "gram", "share").toArrow())
     codes, shares = rows["gram"].to_numpy().astype(np.uint64), rows["share"].to_numpy()
-    members = np.array([languages.index(x) for x in rows["language"].to_pylist()], np.uint64)
+    places = {x: k for k, x in enumerate(languages)}
+    members = np.array([places[x] for x in rows["language"].to_pylist()], np.uint64)
     order, inverse = np.unique(codes, return_inverse=True)
     most = np.zeros(len(order))
     np.maximum.at(most, inverse, shares)
