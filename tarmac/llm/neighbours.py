@@ -31,9 +31,10 @@ class HashTables:
         self.axes = [np.linalg.qr(random.standard_normal((width, count)))[0] for _ in range(tables)]
         self.shifts = [random.random(count) * cell for _ in range(tables)]
 
-    def candidates(self, queries: np.ndarray, rows: np.ndarray, share: float) -> np.ndarray:
+    def candidates(self, queries: np.ndarray, rows: np.ndarray, share: float, least: int) -> np.ndarray:
         """Which rows each query meets when it visits, in each table, the
-        likeliest buckets until they hold ``share`` of the rows."""
+        likeliest buckets until they hold ``share`` of the rows and at least
+        ``least`` rows, or all if there are fewer."""
         met = np.zeros((len(queries), len(rows)), bool)
         for axes, shift in zip(self.axes, self.shifts):
             cells, bucket, held = np.unique(np.floor((rows @ axes + shift) / self.cell), axis=0, return_inverse=True, return_counts=True)
@@ -45,7 +46,7 @@ class HashTables:
             order = np.argsort(gap, axis=1, kind="stable")
             before = np.cumsum(held[order], axis=1) - held[order]
             visited = np.zeros(gap.shape, bool)
-            np.put_along_axis(visited, order, before < share * len(rows), axis=1)
+            np.put_along_axis(visited, order, before < max(share * len(rows), least), axis=1)
             met |= visited[:, bucket.ravel()]
         return met
 
@@ -74,7 +75,8 @@ def nearest(vectors: DataFrame, is_query: F.Column, vec_id: str = "vec_id", vect
 
     Queries are the rows where ``is_query`` holds; a row is no candidate for
     its own id. They meet all rows in blocks, and in each block only the rows
-    of the buckets they visit are ranked. ``cell`` suits vectors of length
+    of the buckets they visit are ranked, at least ``k`` if there are as many.
+    ``cell`` suits vectors of length
     about 1; others are scaled by the longest of their block, and lengthened
     by one more component so that nearest means largest product.
 
@@ -99,7 +101,9 @@ def nearest(vectors: DataFrame, is_query: F.Column, vec_id: str = "vec_id", vect
                 longest = norms.max()
                 lifted = np.column_stack([block / longest, np.sqrt(np.maximum(0, 1 - (norms / longest) ** 2))])
                 sought = np.column_stack([asked / np.linalg.norm(asked, axis=1)[:, None], np.zeros(len(asked))])
-                met = HashTables(width + 1, tables, directions, cell, seed).candidates(sought, lifted, share)
+                # Rows with the query's own id are met too, but do not count.
+                least = k + int(np.unique(ids, return_counts=True)[1].max())
+                met = HashTables(width + 1, tables, directions, cell, seed).candidates(sought, lifted, share, least)
                 scores = np.where(met & (ids != query_ids[:, None]), asked @ block.T, -np.inf)
                 least = np.partition(scores, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(asked), -np.inf)
                 # Products differ in the last digits with the order of additions; what ties is settled below.
