@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import (decontamination, language, neighbours, packing, passages, personal_data, quality,
-                        similarity_join, toxicity, warc)
+                        similarity_join, token_blocks, toxicity, warc)
 from tarmac.llm.storage import new_folder
 
 
@@ -83,3 +83,12 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share with earlier ones."""
     return passages.shared_passages(_table(spark, data_dir, "documents"))
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of all documents, written as coded blocks in the shared folder
+    and read back."""
+    documents = _table(spark, data_dir, "documents")
+    folder = new_folder(documents, "tokens")
+    token_blocks.write_tokens(documents, folder)
+    return token_blocks.read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

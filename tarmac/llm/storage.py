@@ -4,28 +4,46 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.session import checkpoint_root
 
 #: Whether Spark removes a query's shuffle files as soon as it ends.
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_made: set[str] = set()
 
 
 def new_folder(df: DataFrame, name: str) -> str:
     """A path for one run below the shared checkpoint folder."""
-    return f"{checkpoint_root(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    _made.add(path)
+    return path
 
 
-def settled(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once and read back: later steps neither recompute it nor
-    lose it with an executor. Shuffle files behind it are released at once, so
-    disks hold those of one step only. The folder stays until its owner clears it."""
-    path, conf = new_folder(df, name), df.sparkSession.conf
+def write_once(df: DataFrame, path: str, *partitions: str) -> DataFrame:
+    """``df`` written as Parquet and read back. Shuffle files behind it are
+    released at once, so disks hold those of one step only."""
+    conf = df.sparkSession.conf
     before = conf.get(RELEASE_SHUFFLES)
     conf.set(RELEASE_SHUFFLES, "true")
     try:
-        df.write.parquet(path)
+        df.write.partitionBy(*partitions).parquet(path)
     finally:
         conf.set(RELEASE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def settled(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once and read back: later steps neither recompute it nor
+    lose it with an executor. The folder stays until its owner clears it."""
+    return write_once(df, new_folder(df, name))
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Removes a folder that ``new_folder`` named in this run, once nothing
+    reads it any more."""
+    if path not in _made:
+        raise ValueError(f"{path} was not made in this run")
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(place, True)
+    _made.discard(path)
