@@ -91,4 +91,4 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _table(spark, data_dir, "documents")
     folder = new_folder(documents, "tokens")
     token_blocks.write_tokens(documents, folder)
-    return token_blocks.read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return token_blocks.read_tokens(spark, folder, with_ids=False).drop("ids")

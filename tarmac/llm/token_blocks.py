@@ -30,7 +30,7 @@ from tarmac.llm.storage import new_folder, remove_folder, write_once
 BLOCK_IDS = 1 << 20
 #: Frequencies of a table add up to 2 ** PRECISION.
 PRECISION = 20
-LANES = 1024
+LANES = 2048
 #: Steps of all lanes between two checkpoints.
 STEPS = 256
 _LOW = np.uint64(1 << 32)
@@ -49,19 +49,21 @@ class Coder:
             raise ValueError("frequencies must add up to 2 ** PRECISION")
         self.frequency, self.start = np.zeros((2, int(ids[-1]) + 1), np.uint64)
         self.frequency[ids], self.start[ids] = each, np.cumsum(each) - each
-        self.id_of_slot = np.repeat(ids.astype("<u4"), each)
+        self.id_of_slot = np.repeat(ids.astype(np.int32), each)
 
     def encode(self, ids: np.ndarray) -> dict:
         """A block's states, places and checksums at each checkpoint, and words."""
         lanes = max(1, min(LANES, len(ids) // STEPS))
         state, words, length, kept = np.full(lanes, _LOW), [], 0, []
+        places = ids.astype(np.int64)  # the index type that numpy need not convert
         for at in range((len(ids) - 1) // lanes * lanes, -1, -lanes):
-            now = ids[at:at + lanes]
+            now = places[at:at + lanes]
             frequency, x = self.frequency[now], state[:len(now)]
-            full = (x >> np.uint64(64 - PRECISION)) >= frequency
-            words.append(x[full].astype("<u4"))
-            length += len(words[-1])
-            x[full] >>= _WORD
+            full = np.flatnonzero((x >> np.uint64(64 - PRECISION)) >= frequency)
+            large = x[full]
+            words.append(large.astype("<u4"))
+            length += len(full)
+            x[full] = large >> _WORD
             whole, rest = np.divmod(x, frequency)
             state[:len(now)] = (whole << np.uint64(PRECISION)) + rest + self.start[now]
             if at % (lanes * STEPS) == 0:
@@ -84,7 +86,7 @@ class Coder:
             for step in range(at, end, lanes):
                 x = state[:min(lanes, end - step)]
                 slot = x & np.uint64((1 << PRECISION) - 1)
-                ids = self.id_of_slot[slot]
+                ids = self.id_of_slot[slot.view(np.int64)].astype(np.int64)
                 x[:] = self.frequency[ids] * (x >> np.uint64(PRECISION)) + slot - self.start[ids]
                 short = np.flatnonzero(x < _LOW)
                 if place + len(short) > len(words):
@@ -108,6 +110,16 @@ def shared_frequencies(counts: dict[int, int]) -> dict[int, int]:
     return {k: 1 + shares[k][0] + (k in more) for k in ids}
 
 
+def _narrow(ids: np.ndarray) -> bytes:
+    """Ids as bytes: 16-bit with a leading zero byte if all fit, else 32-bit after a one."""
+    wide = len(ids) > 0 and int(ids.max()) > 0xFFFF
+    return bytes([wide]) + ids.astype("<u4" if wide else "<u2").tobytes()
+
+
+def _widened(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, "<u4" if data[0] else "<u2", offset=1).astype("<u4")
+
+
 def _tokenised(documents: DataFrame, doc_id: str, text: str, folder: str, vocabulary: str, end: int) -> DataFrame:
     """Blocks of plain ids, in ascending order of document ids."""
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
@@ -116,37 +128,41 @@ def _tokenised(documents: DataFrame, doc_id: str, text: str, folder: str, vocabu
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part = load_encoder(folder, vocabulary), TaskContext.get().partitionId()
         block = before = size = 0
-        keys, ids = [], []
+        keys, lengths, ids = [], [], []
 
         def row() -> pa.RecordBatch:
-            values = pa.concat_arrays(keys)
+            values = np.concatenate(ids)
             one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-            return pa.record_batch([pa.array([part], pa.int32()), pa.array([block], pa.int32()), pa.array([before], pa.int64()), one(values),
-                                    one(pa.array([len(x) for x in ids], pa.int64())), pa.array([np.concatenate(ids).tobytes()], pa.binary())],
-                                   ["part", "block", "before", "doc_ids", "doc_tokens", "ids"])
+            return pa.record_batch([pa.array([part], pa.int32()), pa.array([block], pa.int32()), pa.array([before], pa.int64()),
+                                    one(pa.concat_arrays(keys)), one(pa.array(lengths, pa.int64())), pa.array([_narrow(values)], pa.binary()),
+                                    one(pa.array(np.bincount(values)))],
+                                   ["part", "block", "before", "doc_ids", "doc_tokens", "ids", "counts"])
 
         for batch in batches:
             for k, value in enumerate(batch.column(1)):
                 keys.append(batch.column(0).slice(k, 1))
-                ids.append(np.append(encode(value.as_py()), end).astype("<u4"))
-                size += len(ids[-1])
+                found = encode(value.as_py())
+                ids += found, [end]
+                lengths.append(len(found) + 1)
+                size += lengths[-1]
                 if size >= BLOCK_IDS:
                     yield row()
-                    block, before, size, keys, ids = block + 1, before + size, 0, [], []
+                    block, before, size, keys, lengths, ids = block + 1, before + size, 0, [], [], []
         if keys:
             yield row()
 
     return (rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-            .mapInArrow(gather, _PLACE.format(id=kind) + ", ids binary"))
+            .mapInArrow(gather, _PLACE.format(id=kind) + ", ids binary, counts array<bigint>"))
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, np.int64)
     for batch in batches:
-        for ids in batch.column(0):
-            found = np.bincount(np.frombuffer(ids.as_py(), "<u4"), minlength=len(total))
-            found[:len(total)] += total
-            total = found
+        for counts in batch.column(0):
+            found = counts.values.to_numpy()
+            longer, shorter = (found.copy(), total) if len(found) > len(total) else (total, found)
+            longer[:len(shorter)] += shorter
+            total = longer
     seen = np.flatnonzero(total)
     yield pa.record_batch([pa.array(seen), pa.array(total[seen])], ["id", "n"])
 
@@ -165,7 +181,7 @@ def write_tokens(documents: DataFrame, folder: str, doc_id: str = "doc_id", text
     """
     spark, plain = documents.sparkSession, new_folder(documents, "token-ids")
     blocks = write_once(_tokenised(documents, doc_id, text, tokenizer_dir or os.environ["TOKENIZER_DIR"], vocabulary, end), plain)
-    counts = blocks.select("ids").mapInArrow(_count_ids, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = blocks.select("counts").mapInArrow(_add_counts, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
     table = shared_frequencies({r.id: r.n for r in counts.collect()}) if blocks.head(1) else {}
     shared = spark.sparkContext.broadcast(table)
     coded = pa.schema([("lanes", pa.int32()), ("states", pa.binary()), ("places", pa.list_(pa.int64())),
@@ -175,20 +191,22 @@ def write_tokens(documents: DataFrame, folder: str, doc_id: str = "doc_id", text
         coder = Coder(shared.value) if shared.value else None
         for batch in batches:
             for k, ids in enumerate(batch.column("ids")):
-                block = pa.RecordBatch.from_pylist([coder.encode(np.frombuffer(ids.as_py(), "<u4"))], coded)
+                block = pa.RecordBatch.from_pylist([coder.encode(_widened(ids.as_py()))], coded)
                 place = batch.slice(k, 1).drop_columns(["ids"])
                 yield pa.record_batch([*place.columns, *block.columns], [*place.schema.names, *coded.names])
 
     kind = blocks.schema["doc_ids"].dataType.elementType.simpleString()
-    write_once(blocks.mapInArrow(code, _CODED.format(id=kind)), f"{folder}/blocks", *["part"] * bool(table))
+    write_once(blocks.drop("counts").mapInArrow(code, _CODED.format(id=kind)), f"{folder}/blocks", *["part"] * bool(table))
     spark.createDataFrame(list(table.items()), "id bigint, frequency bigint").coalesce(1).write.parquet(f"{folder}/frequencies")
     remove_folder(spark, plain)
 
 
-def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
+def read_tokens(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
     """Documents of ``folder``: ``doc_id``, ``start`` (ids of all documents
-    before it), ``n_tokens`` and ``ids``, little-endian 32-bit, the end id
-    included. A block that does not match its checksums fails the job."""
+    before it), ``n_tokens``, ``ids_crc32`` and ``ids``, little-endian 32-bit,
+    the end id included. Without ``with_ids``, blocks are decoded and verified
+    all the same but ``ids`` are null. A block that does not match its checksums
+    fails the job."""
     table = spark.read.parquet(f"{folder}/frequencies")
     shared = spark.sparkContext.broadcast({r.id: r.frequency for r in table.collect()})
     blocks = spark.read.parquet(f"{folder}/blocks")
@@ -201,16 +219,18 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
                 tokens = batch.column("doc_tokens")[k].values.to_numpy()
                 block = {name: batch.column(name)[k].as_py() for name in names[4:]}
                 ids, ends = coder.decode(block, int(tokens.sum())), np.cumsum(tokens)
-                texts = pa.array([ids[a:b].tobytes() for a, b in zip(ends - tokens, ends)], pa.binary())
+                each = [ids[a:b] for a, b in zip(ends - tokens, ends)]
                 yield pa.record_batch([batch.column("part").take(pa.array(np.full(len(tokens), k))), batch.column("doc_ids")[k].values,
-                                       pa.array(ends - tokens + batch.column("before")[k].as_py()), pa.array(tokens), texts],
-                                      ["part", "doc_id", "start", "n_tokens", "ids"])
+                                       pa.array(ends - tokens + batch.column("before")[k].as_py()), pa.array(tokens),
+                                       pa.array([zlib.crc32(x) for x in each], pa.int64()),
+                                       pa.array([x.tobytes() if with_ids else None for x in each], pa.binary())],
+                                      ["part", "doc_id", "start", "n_tokens", "ids_crc32", "ids"])
 
     # One row for each written partition, as many as the file listing that the driver holds.
     totals = (blocks.select("part", F.aggregate("doc_tokens", F.lit(0).cast("long"), lambda a, n: a + n).alias("n"))
               .groupBy("part").agg(F.sum("n").alias("n")))
     first = totals.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("base"))
     kind = blocks.schema["doc_ids"].dataType.elementType.simpleString()
-    documents = blocks.select(*names).mapInArrow(read, f"part int, doc_id {kind}, start bigint, n_tokens bigint, ids binary")
+    documents = blocks.select(*names).mapInArrow(read, f"part int, doc_id {kind}, start bigint, n_tokens bigint, ids_crc32 bigint, ids binary")
     return (documents.join(F.broadcast(first), "part")
-            .select("doc_id", (F.col("start") + F.col("base")).alias("start"), "n_tokens", "ids"))
+            .select("doc_id", (F.col("start") + F.col("base")).alias("start"), "n_tokens", "ids_crc32", "ids"))

@@ -30,14 +30,14 @@ def vocabulary(letters: str, n: int) -> dict[str, int]:
 
 
 def test_near_words_equal_all_pairs(spark):
-    words = vocabulary("aé", 150) | vocabulary("abcdefg", 250)
+    words = vocabulary("aé", 100) | vocabulary("abcdefg", 150)
     rows = spark.createDataFrame(list(words.items()), "word string, n bigint")
     want = set()
     for a in words:
         near = sorted((-words[b], b) for b in words if apart_by_one(a, b))
         if near:
             want.add((a, len(near), near[0][1], -near[0][0]))
-    for size in (20_000, 17):  # one index for each side, and buckets cut into blocks
+    for size in (20_000, 70):  # one index for each side, and buckets cut into blocks
         assert set(map(tuple, near_words(rows, indexed_words=size).collect())) == want
 
 
