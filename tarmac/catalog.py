@@ -6,8 +6,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.plans import (approx, boxplots, distribution, forecasts, ingest, model, network,
-                          operations, profile, quality)
+from tarmac.plans import (airport_state, approx, boxplots, connections, distribution, forecasts, guidance,
+                          ingest, level_shifts, model, network, operations, profile, quality, scorecard)
 from tarmac.sources.tables import read_table
 
 
@@ -295,3 +295,28 @@ def airport_delay_guide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_delay_risk_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.airport_delay_risk(_t(spark, data_dir, "flights"))
+
+
+# Connections, airport states and advice
+def missed_connection_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return connections.missed_connection_risk(_t(spark, data_dir, "flights"))
+
+
+def delay_state_at_departure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return airport_state.delay_state_at_departure(_t(spark, data_dir, "flights"))
+
+
+def reliable_best_time_to_fly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return guidance.reliable_best_time_to_fly(_t(spark, data_dir, "flights"))
+
+
+def delay_allowance_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return guidance.delay_allowance_forecast(_t(spark, data_dir, "flights"))
+
+
+def delay_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return level_shifts.delay_level_shifts(_t(spark, data_dir, "flights"))
+
+
+def scorecard_at_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scorecard.scorecard_at_all_levels(_t(spark, data_dir, "flights"))

@@ -33,6 +33,12 @@ def time_feature(date: str | Column, hhmm: str | Column) -> Column:
     return short_year(date).cast("double") + h * F.lit(3.5) / F.lit(10000.0)
 
 
+def minute_of_day(hhmm: str | Column) -> Column:
+    """Minutes since midnight of ``hhmm`` clock text; ``2400`` is 1440."""
+    h = col(hhmm).cast("int")
+    return F.floor(h / 100).cast("int") * 60 + h % 100
+
+
 def ratio_or_zero(num: str | Column, den: str | Column) -> Column:
     """``num / den``, or 0.0 when ``den`` is 0."""
     return F.when(col(den) != 0, col(num) / col(den)).otherwise(F.lit(0.0))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tarmac.plans import boxplots, forecasts, ingest, profile, quality
 from tarmac.session import build_session
 from tarmac.sources.archives import LandingRun
+from tarmac.sources import forecast_files
 from tarmac.sources.forecast_files import write_forecasts
 from tarmac.functions.filters import in_year
 from tarmac.sources.reports import write_lines
@@ -61,6 +62,27 @@ def box_plot_reports(spark: SparkSession, flights_path: str, airports_path: str,
                     single_file=True)
 
 
+def destination_delays(spark: SparkSession, flights_path: str, airports_path: str, out: str, origin: int | None = None,
+                       dest: int | None = None, year: int | None = None, date: str | None = None, k: int = 50) -> None:
+    """Box plots to the busiest destinations per origin and whole year, as a
+    table. Both inputs may be CSV files."""
+    boxes = boxplots.destination_box_plot_by_year(read_flights(spark, flights_path), read_airports(spark, airports_path), k,
+                                                  origin, dest, year, date)
+    boxes.write.mode("overwrite").parquet(out)
+
+
+def publish_forecasts(spark: SparkSession, flights_path: str, requests_path: str, out: str) -> None:
+    """Noon forecasts of every requested airport and day, each in a text folder
+    of its own. A rerun replaces the files."""
+    calendar = forecasts.forecast_calendar(read_flights(spark, flights_path), spark.read.parquet(requests_path))
+    forecast_files.publish_forecasts(calendar, out)
+
+
+def gather_forecasts(spark: SparkSession, root: str, out: str) -> None:
+    """The published forecast folders below ``root`` as one table."""
+    forecast_files.gather_airport_forecasts(spark, root).write.mode("overwrite").parquet(out)
+
+
 def forecast_calendar(spark: SparkSession, flights_path: str, out: str,
                       requests_path: str | None = None, origin: int | None = None,
                       days: list[str] | None = None) -> None:
@@ -140,7 +162,7 @@ def distinct_flights(spark: SparkSession, flights_path: str, out: str) -> None:
 
 def validate(spark: SparkSession, flights_path: str, airports_path: str, quarantine: str) -> None:
     """Writes failing rows with the names of the rules they break."""
-    bad = quality.quarantined_rows(read_flights(spark, flights_path), spark.read.parquet(airports_path))
+    bad = quality.quarantined_rows(read_flights(spark, flights_path), read_airports(spark, airports_path))
     bad.write.mode("overwrite").parquet(quarantine)
 
 
@@ -203,6 +225,15 @@ def main(argv: list[str] | None = None) -> None:
     a.add_argument("--origin", type=int, default=11292), a.add_argument("--dest", type=int, default=13930)
     a.add_argument("--year", type=int, default=2018), a.add_argument("--date", default="2018-11-20")
     a.add_argument("--k", type=int, default=50, help="busiest destinations to keep")
+    a = sub.add_parser("destinations", help="box plots to the busiest destinations per origin and year")
+    a.add_argument("flights"), a.add_argument("airports"), a.add_argument("out")
+    for name in ("--origin", "--dest", "--year"):
+        a.add_argument(name, type=int)
+    a.add_argument("--date"), a.add_argument("--k", type=int, default=50, help="busiest destinations to keep")
+    a = sub.add_parser("publish-forecasts", help="noon forecasts as text folders, one for each airport, day and population")
+    a.add_argument("flights"), a.add_argument("requests"), a.add_argument("out")
+    a = sub.add_parser("gather-forecasts", help="published forecast folders as one table")
+    a.add_argument("root"), a.add_argument("out")
     a = sub.add_parser("forecasts", help="noon forecasts for requested days")
     a.add_argument("flights"), a.add_argument("out")
     a.add_argument("--requests"), a.add_argument("--origin", type=int)
@@ -234,6 +265,12 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "boxplots":
         box_plot_reports(spark, args.flights, args.airports, args.out, args.origin, args.dest,
                          args.year, args.date, args.k)
+    elif args.job == "destinations":
+        destination_delays(spark, args.flights, args.airports, args.out, args.origin, args.dest, args.year, args.date, args.k)
+    elif args.job == "publish-forecasts":
+        publish_forecasts(spark, args.flights, args.requests, args.out)
+    elif args.job == "gather-forecasts":
+        gather_forecasts(spark, args.root, args.out)
     elif args.job == "forecasts":
         forecast_calendar(spark, args.flights, args.out, args.requests, args.origin, args.days)
     elif args.job == "land":

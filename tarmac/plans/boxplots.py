@@ -103,6 +103,30 @@ def destination_box_plot_every_origin(flights: DataFrame, airports: DataFrame,
     return box.join(names, "dest_id").select(*keys, "airport_name", *SUMMARY_COLUMNS)
 
 
+def destination_box_plot_by_year(flights: DataFrame, airports: DataFrame, k: int = 50, origin: int | None = None,
+                                 dest: int | None = None, year: int | None = None, date: str | None = None) -> DataFrame:
+    """Box plots of departure delay to the ``k`` busiest destinations of every
+    origin and whole year, named from the lookup.
+
+    ``origin``, ``year`` and ``date`` restrict the flights that count; ``dest``
+    keeps one destination of the ranked ones. A destination without a lookup
+    row drops out and is not replaced."""
+    if origin is not None:
+        flights = from_airport(flights, origin)
+    if year is not None:
+        flights = in_year(flights, year)
+    if date is not None:
+        flights = flights.filter(F.col("FlightDate") == F.lit(date).cast("date"))
+    rows = complete_rows(flights, ["OriginAirportID", "FlightDate", "DestAirportID", "DepDelayMinutes"])
+    rows = rows.select(F.col("OriginAirportID").alias("origin_id"), F.year("FlightDate").alias("year"),
+                       F.col("DestAirportID").alias("dest_id"), "DepDelayMinutes")
+    keys = ["origin_id", "year", "dest_id"]
+    kept = top_k_destination_counts(value_counts(rows, keys, "DepDelayMinutes"), keys[:2], k)
+    if dest is not None:
+        kept = kept.filter(F.col("dest_id") == dest)
+    return _named(box_plot_counts(kept, keys), airports).select(*keys, "airport_name", *SUMMARY_COLUMNS)
+
+
 def _double_text(c: str):
     """A double as the JVM prints it (10.0, 13.125)."""
     return F.col(c).cast("double").cast("string")
@@ -234,3 +258,15 @@ SELECT b.origin_id, b.flight_date, b.dest_id, a.airport_name, b.min_delay, b.max
 FROM ({_box_sql("origin_id, flight_date, dest_id", _EVERY_KEPT)}) AS b
 JOIN airports AS a ON a.airport_id = b.dest_id
 """
+
+_YEAR_ROWS = """SELECT OriginAirportID AS origin_id, year(FlightDate)::INT AS year, DestAirportID AS dest_id, DepDelayMinutes AS v
+FROM flights WHERE DestAirportID IS NOT NULL AND DepDelayMinutes IS NOT NULL"""
+_YEAR_KEPT = f"""SELECT r.* FROM ({_YEAR_ROWS}) AS r
+JOIN (SELECT origin_id, year, dest_id FROM ({_YEAR_ROWS}) AS x GROUP BY origin_id, year, dest_id
+      QUALIFY row_number() OVER (PARTITION BY origin_id, year ORDER BY count(*) DESC, dest_id) <= 50) AS top
+  USING (origin_id, year, dest_id)"""
+DESTINATION_BOX_PLOT_BY_YEAR_SQL = f"""
+SELECT b.origin_id, b.year, b.dest_id, a.airport_name, b.min_delay, b.max_delay, b.median, b.q1, b.q3, b.mean_delay, b.n,
+       b.fence, b.outliers
+FROM ({_box_sql("origin_id, year, dest_id", _YEAR_KEPT)}) AS b JOIN airports AS a ON a.airport_id = b.dest_id
+"""

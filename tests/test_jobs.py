@@ -208,3 +208,29 @@ def test_command_line_profile_end_to_end(data_dir, tmp_dir):
     assert done.returncode == 0, done.stderr[-2000:]
     lines = [l for f in sorted(glob.glob(f"{out}/part-*")) for l in open(f)]
     assert lines and all(l.startswith("((") for l in lines)
+
+
+def test_monthly_files_with_columns_in_another_order(spark, data_dir, tmp_dir):
+    from tarmac.plans.boxplots import destination_box_plot_by_year
+    table = os.path.join(data_dir, "sf0.01")
+    flights = spark.read.parquet(f"{table}/flights.parquet").filter("FlightDate BETWEEN '2018-10-01' AND '2018-11-30'")
+    for month, names in ((10, flights.columns), (11, flights.columns[::-1])):
+        rows = flights.filter(F.month("FlightDate") == month).select(*names, F.lit(None).cast("string").alias(" "))
+        rows.coalesce(2).write.options(header=True, escape='"').csv(f"{tmp_dir}/csv/{month}")
+    airports = spark.read.parquet(f"{table}/airports.parquet").select("airport_id", "airport_name")
+    airports.write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(f"{tmp_dir}/names")
+    jobs.main(["destinations", f"{tmp_dir}/csv/*/*.csv", f"{tmp_dir}/names/*.csv", f"{tmp_dir}/out", "--origin", "11292", "--k", "3"])
+    found = sorted(map(tuple, spark.read.parquet(f"{tmp_dir}/out").collect()))
+    assert found == sorted(map(tuple, destination_box_plot_by_year(flights, airports, 3, 11292).collect())) and found
+
+
+def test_published_forecasts_are_replaced(spark, data_dir, tmp_dir):
+    table, root = os.path.join(data_dir, "sf0.001"), f"{tmp_dir}/published"
+    for _ in range(2):
+        jobs.main(["publish-forecasts", f"{table}/flights.parquet", f"{table}/forecast_requests.parquet", root])
+        jobs.main(["gather-forecasts", root, f"{tmp_dir}/gathered"])
+        files = sorted(os.path.relpath(f, root) for f in glob.glob(f"{root}/**", recursive=True) if os.path.isfile(f))
+        rows = spark.read.parquet(f"{tmp_dir}/gathered").collect()
+        assert files == sorted(f"{r.folder}/part-00000" for r in rows) and rows
+    calendar = forecasts.forecast_calendar(*(spark.read.parquet(f"{table}/{t}.parquet") for t in ("flights", "forecast_requests")))
+    assert sorted(r.forecast for r in rows) == sorted(r.forecast for r in calendar.collect())

@@ -9,7 +9,8 @@ import os
 import pytest
 
 from tarmac import catalog
-from tarmac.plans import boxplots, distribution, forecasts, network, operations, profile, quality
+from tarmac.plans import (airport_state, boxplots, connections, distribution, forecasts, network, operations, profile,
+                          quality, scorecard)
 from tests.compare import assert_same, duck
 
 PAIRS = {
@@ -46,6 +47,9 @@ PAIRS = {
     "route_noon_forecast": forecasts.ROUTE_NOON_FORECAST_SQL,
     "restated_delay_figures": quality.RESTATED_DELAY_FIGURES_SQL,
     "route_best_time_to_fly": operations.ROUTE_BEST_TIME_TO_FLY_SQL,
+    "missed_connection_risk": connections.MISSED_CONNECTION_RISK_SQL,
+    "delay_state_at_departure": airport_state.DELAY_STATE_AT_DEPARTURE_SQL,
+    "scorecard_at_all_levels": scorecard.SCORECARD_AT_ALL_LEVELS_SQL,
 }
 PAIRS.update({name: getattr(operations, f"{name.upper()}_SQL") for name in [
     "taxi_time_by_airport", "city_market_profile", "busiest_routes", "delay_group_histogram",
