@@ -6,8 +6,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.plans import (airport_state, approx, boxplots, connections, distribution, forecasts, guidance,
-                          ingest, level_shifts, model, network, operations, profile, quality, scorecard)
+from tarmac.plans import (airport_state, approx, boxplots, connections, delay_summaries, distribution, forecasts,
+                          guidance, ingest, level_shifts, model, network, operations, profile, quality, scorecard)
+from tarmac.session import scratch_dir
 from tarmac.sources.tables import read_table
 
 
@@ -320,3 +321,11 @@ def delay_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scorecard_at_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecard.scorecard_at_all_levels(_t(spark, data_dir, "flights"))
+
+
+def delay_quantiles_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the monthly summaries in the shared folder and answers every
+    trailing year from them."""
+    folder = f"{scratch_dir(spark, 'delay-summaries')}/table"
+    delay_summaries.monthly_summaries(_t(spark, data_dir, "flights")).write.parquet(folder)
+    return delay_summaries.trailing_quantiles(spark.read.parquet(folder))

@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.plans import boxplots, forecasts, ingest, profile, quality
+from tarmac.plans import boxplots, delay_summaries, forecasts, ingest, profile, quality
 from tarmac.session import build_session
 from tarmac.sources.archives import LandingRun
 from tarmac.sources import forecast_files
@@ -83,6 +83,11 @@ def gather_forecasts(spark: SparkSession, root: str, out: str) -> None:
     forecast_files.gather_airport_forecasts(spark, root).write.mode("overwrite").parquet(out)
 
 
+def store_delay_summaries(spark: SparkSession, flights_path: str, out: str) -> None:
+    """One mergeable delay summary per airport and month."""
+    delay_summaries.monthly_summaries(read_flights(spark, flights_path)).write.mode("overwrite").parquet(out)
+
+
 def forecast_calendar(spark: SparkSession, flights_path: str, out: str,
                       requests_path: str | None = None, origin: int | None = None,
                       days: list[str] | None = None) -> None:
@@ -234,6 +239,10 @@ def main(argv: list[str] | None = None) -> None:
     a.add_argument("flights"), a.add_argument("requests"), a.add_argument("out")
     a = sub.add_parser("gather-forecasts", help="published forecast folders as one table")
     a.add_argument("root"), a.add_argument("out")
+    a = sub.add_parser("delay-summaries", help="one delay summary per airport and month")
+    a.add_argument("flights"), a.add_argument("out")
+    a = sub.add_parser("delay-quantiles", help="delay quantiles of a run of months, from stored summaries")
+    a.add_argument("summaries"), a.add_argument("first_month"), a.add_argument("last_month"), a.add_argument("--origin", type=int)
     a = sub.add_parser("forecasts", help="noon forecasts for requested days")
     a.add_argument("flights"), a.add_argument("out")
     a.add_argument("--requests"), a.add_argument("--origin", type=int)
@@ -271,6 +280,10 @@ def main(argv: list[str] | None = None) -> None:
         publish_forecasts(spark, args.flights, args.requests, args.out)
     elif args.job == "gather-forecasts":
         gather_forecasts(spark, args.root, args.out)
+    elif args.job == "delay-summaries":
+        store_delay_summaries(spark, args.flights, args.out)
+    elif args.job == "delay-quantiles":
+        delay_summaries.period_quantiles(spark.read.parquet(args.summaries), args.first_month, args.last_month, args.origin).show()
     elif args.job == "forecasts":
         forecast_calendar(spark, args.flights, args.out, args.requests, args.origin, args.days)
     elif args.job == "land":
