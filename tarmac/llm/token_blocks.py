@@ -28,8 +28,9 @@ from tarmac.llm.packing import load_encoder
 from tarmac.llm.storage import new_folder, remove_folder, write_once
 
 BLOCK_IDS = 1 << 20
-#: Frequencies of a table add up to 2 ** PRECISION.
-PRECISION = 20
+#: Frequencies add up to a power of two: at least 2 ** LEAST_PRECISION and four
+#: times the number of ids. The decoder's table is as large and should stay in cache.
+LEAST_PRECISION = 16
 LANES = 2048
 #: Steps of all lanes between two checkpoints.
 STEPS = 256
@@ -45,27 +46,29 @@ class Coder:
     def __init__(self, frequencies: dict[int, int]):
         ids = np.array(sorted(frequencies), np.int64)
         each = np.array([frequencies[k] for k in ids.tolist()], np.int64)
-        if each.sum() != 1 << PRECISION:
-            raise ValueError("frequencies must add up to 2 ** PRECISION")
+        self.precision = int(each.sum()).bit_length() - 1
+        if each.sum() != 1 << self.precision:
+            raise ValueError("frequencies must add up to a power of two")
         self.frequency, self.start = np.zeros((2, int(ids[-1]) + 1), np.uint64)
         self.frequency[ids], self.start[ids] = each, np.cumsum(each) - each
-        self.id_of_slot = np.repeat(ids.astype(np.int32), each)
+        self.id_of_slot = np.repeat(ids.astype(np.uint16 if ids[-1] < 1 << 16 else np.int32), each)
 
     def encode(self, ids: np.ndarray) -> dict:
         """A block's states, places and checksums at each checkpoint, and words."""
         lanes = max(1, min(LANES, len(ids) // STEPS))
         state, words, length, kept = np.full(lanes, _LOW), [], 0, []
+        shift, top = np.uint64(self.precision), np.uint64(64 - self.precision)
         places = ids.astype(np.int64)  # the index type that numpy need not convert
         for at in range((len(ids) - 1) // lanes * lanes, -1, -lanes):
             now = places[at:at + lanes]
             frequency, x = self.frequency[now], state[:len(now)]
-            full = np.flatnonzero((x >> np.uint64(64 - PRECISION)) >= frequency)
+            full = np.flatnonzero((x >> top) >= frequency)
             large = x[full]
             words.append(large.astype("<u4"))
             length += len(full)
             x[full] = large >> _WORD
             whole, rest = np.divmod(x, frequency)
-            state[:len(now)] = (whole << np.uint64(PRECISION)) + rest + self.start[now]
+            state[:len(now)] = (whole << shift) + rest + self.start[now]
             if at % (lanes * STEPS) == 0:
                 kept.append((state.astype("<u8").tobytes(), length, zlib.crc32(ids[at:at + lanes * STEPS].astype("<u4").tobytes())))
         states, behind, checksums = zip(*kept[::-1])
@@ -76,6 +79,7 @@ class Coder:
         """Ids from ``first`` to ``stop`` of a block with ``n_ids``, decoded
         from the last checkpoint before ``first`` and verified."""
         lanes, words = block["lanes"], np.frombuffer(block["words"], "<u4")
+        shift, mask = np.uint64(self.precision), np.uint64((1 << self.precision) - 1)
         stretch, stop = lanes * STEPS, n_ids if stop is None else min(stop, n_ids)
         begin = first // stretch * stretch
         out = np.empty(max(0, min(n_ids, -(-stop // stretch) * stretch) - begin), "<u4")
@@ -85,9 +89,9 @@ class Coder:
             place = block["places"][k]
             for step in range(at, end, lanes):
                 x = state[:min(lanes, end - step)]
-                slot = x & np.uint64((1 << PRECISION) - 1)
+                slot = x & mask
                 ids = self.id_of_slot[slot.view(np.int64)].astype(np.int64)
-                x[:] = self.frequency[ids] * (x >> np.uint64(PRECISION)) + slot - self.start[ids]
+                x[:] = self.frequency[ids] * (x >> shift) + slot - self.start[ids]
                 short = np.flatnonzero(x < _LOW)
                 if place + len(short) > len(words):
                     raise ValueError(f"a block's words end before its ids {at} to {end}")
@@ -100,10 +104,9 @@ class Coder:
 
 
 def shared_frequencies(counts: dict[int, int]) -> dict[int, int]:
-    """Counts scaled to add up to 2 ** PRECISION; every id keeps at least one."""
-    ids, spare, total = sorted(counts), (1 << PRECISION) - len(counts), sum(counts.values())
-    if spare < 0:
-        raise ValueError(f"more than {1 << PRECISION} different ids")
+    """Counts scaled to add up to a power of two; every id keeps at least one."""
+    precision = max(LEAST_PRECISION, (4 * len(counts) - 1).bit_length())
+    ids, spare, total = sorted(counts), (1 << precision) - len(counts), sum(counts.values())
     shares = {k: divmod(counts[k] * spare, total) for k in ids}
     left = spare - sum(whole for whole, _ in shares.values())
     more = set(sorted(ids, key=lambda k: (-shares[k][1], k))[:left])

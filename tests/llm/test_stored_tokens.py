@@ -7,7 +7,7 @@ import os
 import numpy as np
 import pytest
 
-from tarmac.llm.token_blocks import PRECISION, STEPS, Coder, read_tokens, shared_frequencies, write_tokens
+from tarmac.llm.token_blocks import LEAST_PRECISION, STEPS, Coder, read_tokens, shared_frequencies, write_tokens
 
 
 @pytest.mark.parametrize("size, kinds", [(1, 1), (300, 1), (255, 40), (70_001, 900), (1_500_000, 50_000)])
@@ -37,7 +37,7 @@ def test_damage_is_noticed():
 def test_frequencies_add_up():
     counts = {7: 1, 9: 10**12, 50_000: 3} | {k: 2 for k in range(100, 900)}
     shares = shared_frequencies(counts)
-    assert sum(shares.values()) == 1 << PRECISION and min(shares.values()) == 1 and shares.keys() == counts.keys()
+    assert sum(shares.values()) == 1 << LEAST_PRECISION and min(shares.values()) == 1 and shares.keys() == counts.keys()
 
 
 def test_documents_round_trip(spark, tmp_dir):
