@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.plans import (airport_state, approx, boxplots, connections, delay_summaries, distribution, forecasts,
-                          guidance, ingest, level_shifts, model, network, operations, profile, quality, scorecard)
+                          guidance, ingest, itineraries, level_shifts, model, network, operations, profile, quality, scorecard)
 from tarmac.session import scratch_dir
 from tarmac.sources.tables import read_table
 
@@ -303,6 +303,14 @@ def missed_connection_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return connections.missed_connection_risk(_t(spark, data_dir, "flights"))
 
 
+def earliest_arrival_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    return itineraries.earliest_arrival_by_route(_t(spark, data_dir, "flights"))
+
+
+def delay_root_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.delay_root_airports(_t(spark, data_dir, "flights"))
+
+
 def delay_state_at_departure(spark: SparkSession, data_dir: str) -> DataFrame:
     return airport_state.delay_state_at_departure(_t(spark, data_dir, "flights"))
 

@@ -53,6 +53,32 @@ def aircraft_rotation_delays(flights: DataFrame, late: float = 15.0) -> DataFram
                                F.col("late_both") / F.col("late_inbound")))
 
 
+def delay_root_airports(flights: DataFrame) -> DataFrame:
+    """Per origin where runs of late departures began: how many runs, the
+    delay of their first legs, and the later legs and minutes they passed on;
+    ranked by passed minutes, most first.
+
+    A run is unbroken lateness over one aircraft's legs of a date, in scheduled
+    order. The latest report of each flight counts; flights without a tail
+    number or a departure delay are no legs.
+    """
+    report = F.max(F.struct("LoadedAt", "SourceFile", "DepDelayMinutes", "Tail_Number", "CRSDepTime"))
+    legs = (flights.groupBy("FlightDate", "Reporting_Airline", "Flight_Number_Reporting_Airline", "OriginAirportID").agg(report.alias("report"))
+            .select("*", "report.*").where("Tail_Number IS NOT NULL AND DepDelayMinutes IS NOT NULL"))
+    day = (Window.partitionBy("Tail_Number", "FlightDate")
+           .orderBy("CRSDepTime", "OriginAirportID", "Flight_Number_Reporting_Airline", "Reporting_Airline"))
+    late = F.col("DepDelayMinutes") > 0
+    begins = late & ~F.lag(late, 1, False).over(day)
+    rows = (legs.withColumn("begins", begins)
+            .withColumn("root", F.last(F.when(F.col("begins"), F.col("OriginAirportID")), ignorenulls=True).over(day)).where(late))
+    delay = F.col("DepDelayMinutes")
+    passed = F.coalesce(F.sum(F.when(~F.col("begins"), delay)), F.lit(0.0))
+    roots = rows.groupBy(F.col("root").alias("origin_id")).agg(
+        F.count_if("begins").alias("chains"), F.sum(F.when(F.col("begins"), delay)).alias("own_minutes"),
+        F.count_if(~F.col("begins")).alias("passed_legs"), passed.alias("passed_minutes"))
+    return roots.withColumn("rank", F.rank().over(Window.orderBy(F.desc("passed_minutes"))))
+
+
 def delay_edges(flights: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(nodes, edges): every airport id seen as origin or destination, and
     route edges u -> v weighted by total arrival delay (zero-weight edges
@@ -130,3 +156,19 @@ SELECT OriginAirportID AS origin_id, count(*) AS legs_with_inbound,
 FROM l WHERE rn > 1 AND inbound_arr IS NOT NULL AND DepDelayMinutes IS NOT NULL
 GROUP BY 1
 """
+
+DELAY_ROOT_AIRPORTS_SQL = """
+WITH v AS (SELECT * FROM flights QUALIFY row_number() OVER (
+             PARTITION BY FlightDate, Reporting_Airline, Flight_Number_Reporting_Airline, OriginAirportID
+             ORDER BY LoadedAt DESC NULLS LAST, SourceFile DESC NULLS LAST, DepDelayMinutes DESC NULLS LAST,
+                      Tail_Number DESC NULLS LAST, CRSDepTime DESC) = 1),
+l AS (SELECT *, row_number() OVER w AS leg, count(*) FILTER (DepDelayMinutes <= 0) OVER (w ROWS UNBOUNDED PRECEDING) AS run
+      FROM v WHERE Tail_Number IS NOT NULL AND DepDelayMinutes IS NOT NULL
+      WINDOW w AS (PARTITION BY Tail_Number, FlightDate
+                   ORDER BY CRSDepTime, OriginAirportID, Flight_Number_Reporting_Airline, Reporting_Airline NULLS FIRST)),
+c AS (SELECT min_by(OriginAirportID, leg) AS origin_id, min_by(DepDelayMinutes, leg) AS own, sum(DepDelayMinutes) AS total, count(*) AS legs
+      FROM l WHERE DepDelayMinutes > 0 GROUP BY Tail_Number, FlightDate, run)
+SELECT origin_id, count(*) AS chains, sum(own) AS own_minutes, sum(legs - 1)::BIGINT AS passed_legs, sum(total - own) AS passed_minutes,
+       rank() OVER (ORDER BY sum(total - own) DESC)::INT AS rank
+FROM c GROUP BY origin_id
+"""

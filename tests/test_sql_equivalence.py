@@ -9,8 +9,8 @@ import os
 import pytest
 
 from tarmac import catalog
-from tarmac.plans import (airport_state, boxplots, connections, distribution, forecasts, network, operations, profile,
-                          quality, scorecard)
+from tarmac.plans import (airport_state, boxplots, connections, distribution, forecasts, itineraries, network, operations,
+                          profile, quality, scorecard)
 from tests.compare import assert_same, duck
 
 PAIRS = {
@@ -48,6 +48,8 @@ PAIRS = {
     "restated_delay_figures": quality.RESTATED_DELAY_FIGURES_SQL,
     "route_best_time_to_fly": operations.ROUTE_BEST_TIME_TO_FLY_SQL,
     "missed_connection_risk": connections.MISSED_CONNECTION_RISK_SQL,
+    "earliest_arrival_by_route": itineraries.EARLIEST_ARRIVAL_BY_ROUTE_SQL,
+    "delay_root_airports": network.DELAY_ROOT_AIRPORTS_SQL,
     "delay_state_at_departure": airport_state.DELAY_STATE_AT_DEPARTURE_SQL,
     "scorecard_at_all_levels": scorecard.SCORECARD_AT_ALL_LEVELS_SQL,
 }
