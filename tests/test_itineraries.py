@@ -64,7 +64,7 @@ def test_lost_minutes_and_stranded_days(spark):
 
 def test_delay_is_traced_to_its_root(spark):
     day = [(1, "0600", 0.0), (2, "0800", 20.0), (3, "1000", 30.0), (4, "1200", 5.0), (5, "1400", 0.0), (3, "1600", 10.0)]
-    rows = [{"FlightDate": "2018-03-01", "Reporting_Airline": "AA", "Flight_Number_Reporting_Airline": str(k), "OriginAirportID": at,
+    rows = [{"FlightDate": "2018-03-01", "Reporting_Airline": "AA", "Flight_Number_Reporting_Airline": k, "OriginAirportID": at,
              "CRSDepTime": time, "DepDelayMinutes": delay, "Tail_Number": "N1", "SourceFile": "b"} for k, (at, time, delay) in enumerate(day)]
     older = [r | {"SourceFile": "a", "DepDelayMinutes": 99.0} for r in rows]
     unknown = [r | {"Tail_Number": None, "FlightDate": "2018-03-02"} for r in rows]
