@@ -169,12 +169,14 @@ def mask_personal_data(documents: DataFrame, doc_id: str = "doc_id", text: str =
     """``documents`` with each span replaced by its kind in brackets. Columns
     and rows stay; rows without an id keep their text."""
     found = find_personal_data(documents.where(F.col(doc_id).isNotNull()), doc_id, text).where(F.size("spans") > 0)
-    found = found.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("_id"), F.array_sort(F.transform(
-        "spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))).alias("_spans"))
-    whole = F.col(text)
+    found = found.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("key"), F.struct(F.array_sort(F.transform(
+        "spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))).alias("spans")).alias("found"))
+    # The row travels as one column, so its own names clash with nothing.
+    rows = documents.select(F.col(doc_id).alias("key"), F.struct(*documents.columns).alias("row"))
+    whole = F.col("row")[text]
     start = F.struct(F.lit("").alias("kept"), F.lit(0).alias("at"))
     step = lambda s, x: F.when(x["start"] < s["at"], F.struct(s["kept"].alias("kept"), F.greatest(s["at"], x["end"]).alias("at"))).otherwise(
         F.struct(F.concat(s["kept"], F.substring(whole, s["at"] + 1, x["start"] - s["at"]), F.lit("["), x["kind"], F.lit("]")).alias("kept"), x["end"].alias("at")))
-    masked = F.aggregate("_spans", start, step, lambda s: F.concat(s["kept"], F.substring(whole, s["at"] + 1, F.length(whole))))
-    return (documents.join(found, documents[doc_id] == found["_id"], "left")
-            .withColumn(text, F.when(F.col("_spans").isNotNull(), masked).otherwise(whole)).select(*documents.columns))
+    masked = F.aggregate("found.spans", start, step, lambda s: F.concat(s["kept"], F.substring(whole, s["at"] + 1, F.length(whole))))
+    kept = {name: F.col("row")[name] for name in documents.columns} | {text: F.when(F.col("found").isNotNull(), masked).otherwise(whole)}
+    return rows.join(found, "key", "left").select(*(column.alias(name) for name, column in kept.items()))
