@@ -9,6 +9,7 @@ ranked by the exact measure.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 1024
+QUERY_BLOCK_ROWS = 256
 _BLOCK = "ids array<bigint>, vectors binary, width int"
 
 
@@ -76,6 +78,8 @@ def nearest(vectors: DataFrame, is_query: F.Column, vec_id: str = "vec_id", vect
     Queries are the rows where ``is_query`` holds; a row is no candidate for
     its own id. They meet all rows in blocks, and in each block only the rows
     of the buckets they visit are ranked, at least ``k`` if there are as many.
+    Pairs of blocks are dealt over a grid with a cell for each shuffle
+    partition, so no task holds more than its share of the vectors.
     ``cell`` suits vectors of length
     about 1; others are scaled by the longest of their block, and lengthened
     by one more component so that nearest means largest product.
@@ -86,12 +90,20 @@ def nearest(vectors: DataFrame, is_query: F.Column, vec_id: str = "vec_id", vect
     meet. Repeated ids take part as often as they occur.
     """
     rows = vectors.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"), is_query.alias("asks"))
-    queries = _blocks(rows.where("asks").drop("asks"), BLOCK_ROWS // 8)
-    everyone = _blocks(rows.drop("asks"), BLOCK_ROWS)
-    pairs = (everyone.crossJoin(queries.select(F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"),
-                                               F.col("width").alias("query_width"))).where("width = query_width"))
+    cells = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Every block of rows goes to all cells of a line, every block of queries to all of a column.
+    lines = math.ceil(math.sqrt(cells))
+    line = F.pmod(F.xxhash64("ids"), F.lit(lines)).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.lit(lines - 1)))
+    everyone = _blocks(rows.drop("asks"), BLOCK_ROWS).select("*", line.alias("line"), every.alias("column"))
+    queries = (_blocks(rows.where("asks").drop("asks"), QUERY_BLOCK_ROWS)
+               .select(F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"), "width", line.alias("column"), every.alias("line")))
+    # A stated number of partitions keeps Spark from merging small ones: the work lies in the search, not in the bytes.
+    place = ["line", "column"]
+    pairs = everyone.repartition(lines * lines, *place).join(queries.repartition(lines * lines, *place), [*place, "width"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashed: dict[int, HashTables] = {}
         for batch in batches:
             for pair in (row for i in range(batch.num_rows) for row in batch.slice(i, 1).to_pylist()):
                 ids, query_ids, width = np.array(pair["ids"]), np.array(pair["query_ids"]), pair["width"]
@@ -103,7 +115,9 @@ def nearest(vectors: DataFrame, is_query: F.Column, vec_id: str = "vec_id", vect
                 sought = np.column_stack([asked / np.linalg.norm(asked, axis=1)[:, None], np.zeros(len(asked))])
                 # Rows with the query's own id are met too, but do not count.
                 least = k + int(np.unique(ids, return_counts=True)[1].max())
-                met = HashTables(width + 1, tables, directions, cell, seed).candidates(sought, lifted, share, least)
+                if width not in hashed:
+                    hashed[width] = HashTables(width + 1, tables, directions, cell, seed)
+                met = hashed[width].candidates(sought, lifted, share, least)
                 scores = np.where(met & (ids != query_ids[:, None]), asked @ block.T, -np.inf)
                 least = np.partition(scores, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(asked), -np.inf)
                 # Products differ in the last digits with the order of additions; what ties is settled below.
