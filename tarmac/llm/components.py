@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.storage import settled
+from tarmac.llm.storage import settled, settled_alone
 
 #: Tables of a round are written in one file for so many links, however many
 #: partitions shuffles have: a round over few links costs few tasks.
@@ -21,6 +21,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     until nothing changes; each is written down before the next. ``links``
     is read more than once and should be a written table.
     """
+    return settled_alone(lambda: _roots(links), "components")
+
+
+def _roots(links: DataFrame) -> DataFrame:
     files = 1 + links.count() // LINKS_PER_FILE
     both = settled(links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct().coalesce(files), "links")
     roots = settled(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b"))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected_components
-from tarmac.llm.storage import settled
+from tarmac.llm.storage import settled, settled_alone
 from tarmac.llm.textscan import BLANK_SEPARATED, hash_words, mix, text_blocks, window_hashes, words_per_text
 
 #: Sizes in a band differ by this factor at most.
@@ -174,9 +174,9 @@ class _Comparison:
     def side(self, name: str) -> DataFrame:
         return self.sets.select(F.col("key").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("parity").alias(f"parity_{name}"))
 
-    def similar(self, pairs: DataFrame) -> DataFrame:
-        """The similar ones of the distinct pairs (a, b)."""
-        size, percent = self.size, self.percent
+    def with_grams(self, keys: DataFrame) -> DataFrame:
+        """(key, grams) of the distinct ``keys``, from one text of each."""
+        size = self.size
 
         @F.arrow_udf("array<bigint>")
         def grams(column: pa.Array) -> pa.Array:
@@ -184,22 +184,72 @@ class _Comparison:
             return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum([len(s) for s in sets])).astype(np.int32)),
                                             pa.array(np.concatenate(sets).view(np.int64)))
 
-        pairs = settled(pairs.join(self.side("a"), "a").join(self.side("b"), "b").where(_may_be_similar(percent)).select("a", "b"), "pairs")
-        keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
         wanted = self.sets.join(keys, "key").select("doc_id", "key")
-        sets = settled(self.texts.join(wanted, "doc_id").dropDuplicates(["key"]).select("key", grams("text").alias("grams")), "sets")
+        return self.texts.join(wanted, "doc_id").dropDuplicates(["key"]).select("key", grams("text").alias("grams"))
+
+    def similar(self, pairs: DataFrame) -> DataFrame:
+        """The similar ones of the distinct pairs (a, b), written down."""
+        return settled_alone(lambda: self._similar(pairs), "similar")
+
+    def _similar(self, pairs: DataFrame) -> DataFrame:
+        pairs = settled(pairs.join(self.side("a"), "a").join(self.side("b"), "b").where(_may_be_similar(self.percent)).select("a", "b"), "pairs")
+        sets = settled(self.with_grams(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()), "sets")
         a, b = (sets.select(F.col("key").alias(x), F.col("grams").alias(f"grams_{x}")) for x in "ab")
         common = F.size(F.array_intersect("grams_a", "grams_b"))
         union = F.size("grams_a") + F.size("grams_b") - F.col("common")
         return (pairs.join(a, "a").join(b, "b").withColumn("common", common)
-                .where(100 * F.col("common") >= percent * union).select("a", "b"))
+                .where(100 * F.col("common") >= self.percent * union).select("a", "b"))
+
+    def reach(self, keys: DataFrame) -> DataFrame:
+        """(key, reach): ``percent`` times the size of the largest set among
+        ``keys`` that may be similar to this one. N-grams that no other of the
+        sets holds are common to no pair, so they bound a partner's size."""
+        grams = self.with_grams(keys).select("key", F.explode("grams").alias("gram"))
+        own = (grams.groupBy("gram").agg(F.count("*").alias("holders"), F.min("key").alias("key")).where("holders = 1")
+               .groupBy("key").agg(F.count("*").alias("own")))
+        shared = F.col("n_shingles") - F.coalesce("own", F.lit(0))
+        return (self.sets.join(keys, "key").join(own, "key", "left")
+                .select("key", ((100 + self.percent) * shared - self.percent * F.col("n_shingles")).alias("reach")))
+
+    def left_over(self, apart: DataFrame, reach: DataFrame) -> DataFrame:
+        """Pairs (a, b) that may be similar among members (signature, key,
+        root) with different roots; ``reach`` is that of their keys.
+
+        Of two similar sets, each must be within the other's reach. So at least
+        one reaches sets of its own size, and two sets with many n-grams of
+        their own, like most strays around a much copied text, never pair.
+        """
+        members = apart.select("signature", "key", "root").join(reach, "key").join(self.sets.select("key", "n_shingles", "parity"), "key")
+        members = members.withColumn("size", self.percent * F.col("n_shingles")).withColumn("open", F.col("reach") >= F.col("size"))
+        least = members.where("open").groupBy("signature").agg(F.min("size").alias("least"), F.min("root").alias("x"), F.max("root").alias("y"))
+        # A member that is not open stays if an open one of another root may be within its reach.
+        members = _of_several_roots(members.join(least, "signature").where("open or reach >= least and (root <> x or root <> y)")
+                                    .drop("least", "x", "y"), "within-reach")
+        sides = [members.select("signature", *(F.col(c).alias(f"{c}_{x}") for c in ("key", "root", "reach", "size", "open", "parity")),
+                                F.col("n_shingles").alias(f"n_{x}")) for x in "ab"]
+        met = sides[0].join(sides[1].where("open_b"), "signature").where(
+            "root_a <> root_b and size_a <= reach_b and size_b <= reach_a and (not open_a or key_a < key_b)").where(_may_be_similar(self.percent))
+        return met.select(F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b")).distinct()
+
+
+def _of_several_roots(members: DataFrame, name: str) -> DataFrame:
+    """Members of signatures whose members have different roots."""
+    split = settled(members.groupBy("signature").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y").select("signature"), "split")
+    return settled(members.join(split, "signature"), name)
 
 
 def _still_apart(members: DataFrame, roots: DataFrame) -> DataFrame:
     """Members, with their roots, of signatures whose members are not all linked."""
     placed = members.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
-    split = settled(placed.groupBy("signature").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y").select("signature"), "split")
-    return settled(placed.join(split, "signature"), "apart")
+    return _of_several_roots(placed, "apart")
+
+
+def _with_hub(members: DataFrame, rank: Column) -> DataFrame:
+    """Distinct pairs (a, b) of each signature's highest ranked member with
+    those of other roots."""
+    hubs = settled(members.groupBy("signature").agg(F.max_by(F.struct("key", "root"), rank).alias("hub")), "hubs")
+    return (members.join(hubs, "signature").where("root <> hub.root")
+            .select(F.least("key", "hub.key").alias("a"), F.greatest("key", "hub.key").alias("b")).distinct())
 
 
 def similar_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5,
@@ -211,10 +261,14 @@ def similar_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     n-grams are at least ``percent`` of all of both. Returns ``doc_id``,
     ``n_shingles`` (size of the set) and ``component_id``, the smallest id
     reachable by links. Null texts and texts without words have no n-grams and
-    no links. Rows without an id are left out; other columns are ignored.
+    no links. Repeated rows give repeated results and an empty table gives
+    none. Rows without an id are left out; other columns are ignored.
     """
     texts = documents.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    return settled_alone(lambda: _groups(texts, size, percent), "groups")
+
 
+def _groups(texts: DataFrame, size: int, percent: int) -> DataFrame:
     @F.arrow_udf("struct<n_shingles:bigint,key:bigint,parity:array<bigint>>")
     def sized(column: pa.Array) -> pa.Array:
         sets = [s for _, block in ngram_sets(column, size) for s in block]
@@ -230,18 +284,16 @@ def similar_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     shared = settled(index.groupBy("signature").agg(F.min("key").alias("x"), F.max("key").alias("y")).where("x < y").select("signature"), "shared")
     members = settled(index.join(shared, "signature").distinct(), "members")
     compare = _Comparison(texts, sets, size, percent)
-    # Most groups hang together by links to one member of each signature, or to another ...
-    links, apart = None, members.withColumn("root", F.col("key"))
-    for hub in (F.min_by, F.max_by):
-        hubs = settled(apart.groupBy("signature").agg(hub(F.struct("key", "root"), "key").alias("hub")), "hubs")
-        found = compare.similar(apart.join(hubs, "signature").where("root <> hub.root")
-                                .select(F.least("key", "hub.key").alias("a"), F.greatest("key", "hub.key").alias("b")).distinct())
-        links = settled(found if links is None else links.union(found), "similar")
-        apart = _still_apart(members, connected_components(links))
+    # Most groups hang together by links to one member of each signature, or to the one with
+    # the fewest n-grams of its own, which lies in the middle of many near copies ...
+    links = compare.similar(_with_hub(members.withColumn("root", F.col("key")), F.bitwise_not("key")))
+    apart = _still_apart(members, connected_components(links))
+    reach = settled(compare.reach(apart.select("key").distinct()), "reach")
+    central = compare.similar(_with_hub(apart.join(reach, "key"), F.struct("reach", "key")))
+    links = settled(links.union(central), "similar")
+    apart = _still_apart(members, connected_components(links))
     # ... so only pairs that are still apart are left to compare.
-    sided = lambda x: apart.select("signature", F.col("key").alias(x), F.col("root").alias(f"root_{x}")).join(compare.side(x), x)
-    rest = sided("a").join(sided("b"), "signature").where((F.col("root_a") < F.col("root_b")) & _may_be_similar(percent))
-    links = settled(links.union(compare.similar(rest.select("a", "b").distinct())), "similar")
+    links = settled(links.union(compare.similar(compare.left_over(apart, reach))), "similar")
     roots = connected_components(links)
     named = sets.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     least = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))

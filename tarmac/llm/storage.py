@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,12 +13,16 @@ from tarmac.session import checkpoint_root
 #: Whether Spark removes a query's shuffle files as soon as it ends.
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _made: set[str] = set()
+#: Folders named since the innermost ``settled_alone`` of this thread began.
+_inside: ContextVar[list[str] | None] = ContextVar("inside", default=None)
 
 
 def new_folder(df: DataFrame, name: str) -> str:
     """A path for one run below the shared checkpoint folder."""
     path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
     _made.add(path)
+    if (inside := _inside.get()) is not None:
+        inside.append(path)
     return path
 
 
@@ -39,6 +45,23 @@ def settled(df: DataFrame, name: str) -> DataFrame:
     return write_once(df, new_folder(df, name))
 
 
+def settled_alone(make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """The result of ``make`` written once and read back, as by ``settled``.
+    Tables that ``make`` wrote on the way are removed then, so disks hold those
+    of one step only."""
+    steps: list[str] = []
+    outer = _inside.set(steps)
+    try:
+        result = make()
+    finally:
+        _inside.reset(outer)
+    kept = settled(result, name)
+    for path in steps:
+        if path in _made:
+            remove_folder(result.sparkSession, path)
+    return kept
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Removes a folder that ``new_folder`` named in this run, once nothing
     reads it any more."""
