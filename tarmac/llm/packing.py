@@ -47,6 +47,18 @@ class _Sequence:
     pieces: list = field(default_factory=list)
 
 
+def _loss(start: int, length: int, tokens: int, silent: int) -> int:
+    """Loss-bearing tokens of a piece: neither among the first ``silent`` of
+    its example nor the last."""
+    return max(0, min(start + length, tokens - 1) - max(start, silent))
+
+
+def _fitting(start: int, tokens: int, silent: int, room: int, loss: int) -> int:
+    """Length of the longest piece from ``start`` within both limits."""
+    length = min(tokens - start, room)
+    return length if _loss(start, length, tokens, silent) <= loss else max(0, silent - start) + loss
+
+
 class Packer:
     """Fills sequences from a stream of examples, a bounded pool at a time."""
 
@@ -54,42 +66,47 @@ class Packer:
         self.limits = np.array([tokens, segments, loss_tokens], float)
 
     def pack(self, examples: list[tuple[int, int, int]]) -> list[list[tuple[int, int, int]]]:
-        """Sequences of (example, start, length) for (example, tokens, tokens
-        without loss at the end). Full sequences are cut off long examples
-        first; the rests are placed largest first. The last open sequence is
-        cut into powers of two, which need no padding."""
+        """Sequences of (example, start, length) for (example, tokens, silent),
+        where the first ``silent`` tokens and the last one bear no loss. Full
+        sequences are cut off long examples first; the rests are placed largest
+        first. The last open sequence is cut into powers of two, which need no
+        padding."""
         full, rests = [], []
-        size = int(min(self.limits[0], self.limits[2]))
+        size, _, loss = self.limits.astype(int).tolist()
         for key, tokens, silent in examples:
-            whole = tokens // size * size
-            full += [[(key, at, size)] for at in range(0, whole, size)]
-            if tokens > whole:
-                rests.append((key, whole, tokens - whole, min(silent, tokens - whole)))
+            at = 0
+            while at < tokens:
+                length = _fitting(at, tokens, silent, size, loss)
+                if at + length == tokens and length < size:
+                    rests.append((key, at, length, tokens, silent))
+                else:
+                    full.append([(key, at, length)])
+                at += length
         rests.sort(key=lambda x: (-x[2], x[0]))
-        need = np.array([[length, 1, length - silent] for _, _, length, silent in rests], float).reshape(-1, 3)
+        need = np.array([[length, 1, _loss(at, length, tokens, silent)] for _, at, length, tokens, silent in rests], float).reshape(-1, 3)
         scaled, left, first, done = need / self.limits, np.ones(len(rests), bool), 0, []
         while first < len(rests):
             if not left[first]:
                 first += 1
                 continue
             sequence = _Sequence(self.limits.copy())
-            while sequence.room.min() >= 1 and left[first:].any():
+            while sequence.room[:2].min() >= 1 and left[first:].any():
                 fits = np.flatnonzero(left[first:] & (need[first:] <= sequence.room).all(axis=1)) + first
                 if len(fits):
                     best = int(fits[np.argmax(scaled[fits] @ (sequence.room / self.limits))])
-                    key, start, length, _ = rests[best]
+                    key, start, length, tokens, silent = rests[best]
                     left[best] = False
                 else:  # nothing fits whole: the smallest rest gives what is missing
                     best = int(np.flatnonzero(left)[-1])
-                    key, start, rest, silent = rests[best]
-                    length = int(min(sequence.room[0], sequence.room[2], rest - 1))
+                    key, start, rest, tokens, silent = rests[best]
+                    length = min(_fitting(start, tokens, silent, int(sequence.room[0]), int(sequence.room[2])), rest - 1)
                     if length < 1:
                         break
-                    rests[best] = (key, start + length, rest - length, min(silent, rest - length))
-                    need[best] = rest - length, 1, rest - length - rests[best][3]
+                    rests[best] = (key, start + length, rest - length, tokens, silent)
+                    need[best] = rest - length, 1, _loss(start + length, rest - length, tokens, silent)
                     scaled[best] = need[best] / self.limits
                 sequence.pieces.append((key, start, length))
-                sequence.room -= length, 1, length
+                sequence.room -= length, 1, _loss(start, length, tokens, silent)
             done.append(sequence.pieces)
         return full + [part for pieces in done for part in self._unpadded(pieces)]
 
@@ -117,21 +134,24 @@ class Packer:
 
 def pack_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", tokenizer_dir: str | None = None,
                    vocabulary: str = "byte_bpe_50k", tokens: int = 1024, segments: int = 64,
-                   loss_tokens: int | None = None, separator: int = 0, pool: int = 512) -> DataFrame:
+                   loss_tokens: int | None = None, separator: int = 0, pool: int = 512,
+                   silent: str | None = None) -> DataFrame:
     """Pieces of all documents, placed in sequences.
 
     A document is its token ids and then ``separator``, which bears no loss.
+    Nor do its first tokens, a prompt for example, as many as the column
+    ``silent`` says (null or no such column: none).
     A sequence holds at most ``tokens`` ids in at most ``segments`` pieces, of
     which ``loss_tokens`` (default: all) may bear loss. Every id lies in one
     piece. Each task packs pools of ``pool`` documents, so nothing is shuffled
     and memory does not grow with the table. Sequences are full or a power of
-    two long; only the limit on segments can leave others.
+    two long; only the limits on segments and loss can leave others.
 
     Returns ``doc_id``, ``start`` (ids before the piece), ``length``, ``ids``,
     ``ids_crc32`` (of little-endian 32-bit ids), ``doc_tokens``,
     ``sequence_id`` and ``offset`` (place in the sequence). Null text is
-    empty; repeated rows are packed as often as they occur; other columns are
-    ignored.
+    empty; repeated rows are packed as often as they occur; an empty table
+    gives none; other columns are ignored.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
 
@@ -143,7 +163,7 @@ def pack_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
                 rows = batch.slice(first, pool)
                 ids = [np.append(encode(t or ""), separator).astype("<u4")
                        for t in rows.column(1).to_pylist()]
-                placed = packer.pack([(k, len(x), 1) for k, x in enumerate(ids)])
+                placed = packer.pack([(k, len(x), min(quiet, len(x))) for k, (x, quiet) in enumerate(zip(ids, rows.column(2).to_pylist()))])
                 pieces = [(k, start, length, sequence + s) for s, parts in enumerate(placed) for k, start, length in parts]
                 sequence += len(placed)
                 which, start, length, place = (np.array(x, np.int64) for x in zip(*pieces))
@@ -159,5 +179,6 @@ def pack_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
                     pa.array(before - np.maximum.accumulate(np.where(opens, before, 0)))],
                     ["doc_id", "start", "length", "ids", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
 
-    rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
+    rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"),
+                            (F.greatest(F.lit(0), F.col(silent)) if silent else F.lit(0)).cast("int").alias("silent"))
     return rows.mapInArrow(pack, _PIECES.format(id=rows.schema["doc_id"].dataType.simpleString()))

@@ -1,8 +1,8 @@
 """Finds and masks personal data with weakly supervised span labelling.
 
-Patterns propose spans. Four labelers, none of them reliable alone, then vote
-on each: its format, words that announce such data, the signs around it, and
-its mix of characters. Expectation-maximisation over the counts of vote
+Patterns propose spans. Five labelers, none of them reliable alone, then vote
+on each: its format, words that announce such data, the signs around it, its
+mix of characters, and a gazetteer of given names and words for streets. Expectation-maximisation over the counts of vote
 patterns estimates how far each labeler can be trusted, and the votes weighted
 so train the classifier that decides. All work on texts is done by built-in
 functions.
@@ -18,6 +18,22 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.storage import settled
 
+#: Given names common in English, German, French and Spanish.
+GIVEN_NAMES = (
+    "Alice", "Andreas", "Anna", "Antonio", "Barbara", "Carlos", "Carmen", "Charles", "Christine", "Claude", "Daniel", "David",
+    "Elena", "Elizabeth", "Emily", "Emma", "François", "Francisco", "Hans", "Isabel", "Jacques", "James", "Jean", "Jennifer",
+    "John", "José", "Juan", "Julia", "Karin", "Klaus", "Laura", "Linda", "Louis", "Lucía", "Luis", "Manuel", "Maria", "María",
+    "Marie", "Mark", "Mary", "Michael", "Miguel", "Monika", "Nathalie", "Nicolas", "Olivia", "Patricia", "Paul", "Peter",
+    "Philippe", "Pierre", "Robert", "Sabine", "Sarah", "Sophie", "Stefan", "Susan", "Susanne", "Thomas", "Ursula", "William",
+    "Wolfgang")
+#: Words for streets that stand before a name, after it, or end it.
+STREETS_BEFORE = ("rue", "avenue", "boulevard", "calle", "avenida", "plaza")
+STREETS_AFTER = ("Street", "St", "Road", "Rd", "Avenue", "Ave", "Lane", "Drive", "Boulevard", "Square")
+STREET_ENDINGS = ("straße", "strasse", "weg", "platz", "gasse", "allee")
+_TITLES = r"(?:Mrs?|Ms|Dr|Prof|Herrn?|Frau|Mme|Monsieur|Madame|Señora?)\.?\x20"
+_GIVEN = rf"(?:{'|'.join(GIVEN_NAMES)})(?!\p{{L}})"
+_NAME = r"\p{Lu}[\p{L}'’-]++"
+
 # A start is tried only where a run of its characters begins or the last match ended, and
 # runs are never given back, so that long runs take linear time.
 PATTERNS = {
@@ -25,17 +41,24 @@ PATTERNS = {
     "ip": r"(?:(?<![0-9])|\G)[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "secret": r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{16,}+",
+    # Parts joined by - or _ may also be an address of a page, so these need small and capital letters.
+    "secret": (r"(?:(?<![A-Za-z0-9_-])(?=[a-z0-9_-]*+[A-Z])(?=[A-Z0-9_-]*+[a-z])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{16,}+"
+               r"|(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{16,}+)"),
+    "name": rf"(?<!\p{{L}})(?:{_TITLES}{_NAME}(?:\x20{_NAME}){{0,2}}|(?={_GIVEN}){_NAME}(?:\x20{_NAME}){{1,2}})",
+    "address": (rf"(?<![\p{{L}}0-9])(?:[0-9]{{1,5}}\x20(?:{_NAME}\x20){{1,3}}?(?:{'|'.join(STREETS_AFTER)})(?!\p{{L}})"
+                rf"|(?:[0-9]{{1,5}},?\x20)?(?i:{'|'.join(STREETS_BEFORE)})\x20(?:\p{{Ll}}{{1,3}}\x20){{0,2}}{_NAME}(?:\x20[0-9]{{1,5}})?"
+                rf"|\p{{Lu}}\p{{Ll}}{{2,30}}(?:{'|'.join(STREET_ENDINGS)})\x20[0-9]{{1,5}})"),
 }
 #: A text without this holds no such span.
 _NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 BASE = ("email", "ip", "card", "phone")
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
-_KEY_FORMATS = r"^(?:[A-Z]{4}[0-9A-Z]{16}|[0-9a-f]{16,})$"
+_KEY_FORMATS = r"^(?:[A-Z]{4}[0-9A-Z]{16}|[0-9a-f]{16,}|(?:[A-Za-z]{2,8}[_-]){1,3}[0-9A-Za-z]{16,})$"
 _ANNOUNCES = (r"(?i)(?:password|passwort|contraseña|mot de passe|token|secret|key|login|e-?mail|phone|tel|fax|call|"
-              r"mobile|card|karte|carte|tarjeta|account|server|host|ip)\W{0,6}$")
-FEATURES = ("format", "words", "signs", "mix", "kind", "size")
-LABELERS = FEATURES[:4]
+              r"mobile|card|karte|carte|tarjeta|account|server|host|ip|name|contact|dear|address|anschrift|adresse|dirección|nombre|nom)"
+              r"\W{0,6}$")
+FEATURES = ("format", "words", "signs", "mix", "gazetteer", "kind", "size")
+LABELERS = FEATURES[:5]
 _NOTHING = "array<struct<value:string,before:string>>"
 
 
@@ -52,7 +75,14 @@ def _holds(kind: str, value: Column) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
     return {"email": F.lit(True), "ip": value.rlike(rf"^{_BYTE}(?:\.{_BYTE}){{3}}$"),
             "card": F.when(F.length(digits).between(16, 19), _passes_luhn(digits)).otherwise(False),
-            "phone": F.length(digits).between(8, 15), "secret": value.rlike(_KEY_FORMATS)}[kind]
+            "phone": F.length(digits).between(8, 15), "secret": value.rlike(_KEY_FORMATS),
+            "name": value.rlike(r"\p{L}{2,}\.?\x20\p{L}{2,}"), "address": value.rlike("[0-9]")}[kind]
+
+
+def _listed(kind: str, value: Column) -> Column:
+    """Whether the gazetteer knows a part of a match."""
+    return {"name": F.arrays_overlap(F.split(value, r"[\x20-]"), F.array(*map(F.lit, GIVEN_NAMES))),
+            "address": F.lit(True)}.get(kind, F.lit(False))
 
 
 def _placed(pieces: Column) -> Column:
@@ -79,13 +109,14 @@ def _described(kind: str, span: Column) -> Column:
         vote(before.rlike(_ANNOUNCES), F.lit(False)).alias("words"),
         vote(before.rlike(r"[=:]\s*[\"']?$"), before.rlike(r"[/#]$")).alias("signs"),
         vote(distinct >= 7, distinct <= 3).alias("mix"),
+        vote(_listed(kind, value), F.lit(False)).alias("gazetteer"),
         F.least(F.length(value) / 8, F.lit(8)).cast("int").cast("string").alias("size"))
 
 
 def _candidates(texts: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans``: everything the patterns propose."""
     text = F.col("text")
-    asks = lambda kind: text.contains(_NEEDS[kind]) if kind in _NEEDS else text.rlike("[0-9]")
+    asks = lambda kind: text.contains(_NEEDS[kind]) if kind in _NEEDS else text.rlike("[0-9]" if kind != "name" else _GIVEN + "|" + _TITLES)
     hits = texts.select("doc_id", "text", *(F.when(asks(kind), F.regexp_extract_all("text", F.lit(pattern), F.lit(0))).alias(kind)
                                             for kind, pattern in PATTERNS.items()))
     pieces = hits.select("doc_id", *(
@@ -143,10 +174,11 @@ def find_personal_data(documents: DataFrame, doc_id: str = "doc_id", text: str =
 
     E-mail and IP addresses, card numbers that pass their check sum and
     international phone numbers are always reported (``base``); long keys and
-    passwords where the trained classifier finds them likelier than not.
+    passwords, names of persons and street addresses where the trained
+    classifier finds them likelier than not.
     Returns ``doc_id`` and ``spans`` (kind, start, end, base), by kind in the
     order of PATTERNS, then by start. Null texts are empty; repeated rows give
-    repeated results; other columns are ignored.
+    repeated results and an empty table none; other columns are ignored.
     """
     found = settled(_candidates(documents.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))), "personal-data")
     # Votes and features take few values, so their combinations are few at any size.
