@@ -44,10 +44,12 @@ PATTERNS = {
     # Parts joined by - or _ may also be an address of a page, so these need small and capital letters.
     "secret": (r"(?:(?<![A-Za-z0-9_-])(?=[a-z0-9_-]*+[A-Z])(?=[A-Z0-9_-]*+[a-z])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{16,}+"
                r"|(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{16,}+)"),
-    "name": rf"(?<!\p{{L}})(?:{_TITLES}{_NAME}(?:\x20{_NAME}){{0,2}}|(?={_GIVEN}){_NAME}(?:\x20{_NAME}){{1,2}})",
-    "address": (rf"(?<![\p{{L}}0-9])(?:[0-9]{{1,5}}\x20(?:{_NAME}\x20){{1,3}}?(?:{'|'.join(STREETS_AFTER)})(?!\p{{L}})"
-                rf"|(?:[0-9]{{1,5}},?\x20)?(?i:{'|'.join(STREETS_BEFORE)})\x20(?:\p{{Ll}}{{1,3}}\x20){{0,2}}{_NAME}(?:\x20[0-9]{{1,5}})?"
-                rf"|\p{{Lu}}\p{{Ll}}{{2,30}}(?:{'|'.join(STREET_ENDINGS)})\x20[0-9]{{1,5}})"),
+    # Both begin with a quick look at one character, which most places in a text fail.
+    "name": rf"(?=[A-Z])(?<!\p{{L}})(?:{_TITLES}{_NAME}(?:\x20{_NAME}){{0,2}}|(?={_GIVEN}){_NAME}(?:\x20{_NAME}){{1,2}})",
+    "address": (rf"(?=[0-9A-Zacp])(?<![\p{{L}}0-9])(?:[0-9]{{1,5}}(?:\x20(?:{_NAME}\x20){{1,3}}?(?:{'|'.join(STREETS_AFTER)})(?!\p{{L}})"
+                rf"|,?\x20(?i:{'|'.join(STREETS_BEFORE)})\x20(?:\p{{Ll}}{{1,3}}\x20){{0,2}}{_NAME})"
+                rf"|(?:[Cc]alle|[Aa]venida|[Pp]laza)\x20(?:\p{{Ll}}{{1,3}}\x20){{0,2}}{_NAME},?\x20[0-9]{{1,5}}"
+                rf"|[A-Z]\p{{Ll}}{{2,30}}(?:{'|'.join(STREET_ENDINGS)})\x20[0-9]{{1,5}})"),
 }
 #: A text without this holds no such span.
 _NEEDS = {"email": "@", "ip": ".", "phone": "+"}
@@ -116,7 +118,7 @@ def _described(kind: str, span: Column) -> Column:
 def _candidates(texts: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans``: everything the patterns propose."""
     text = F.col("text")
-    asks = lambda kind: text.contains(_NEEDS[kind]) if kind in _NEEDS else text.rlike("[0-9]" if kind != "name" else _GIVEN + "|" + _TITLES)
+    asks = lambda kind: text.contains(_NEEDS[kind]) if kind in _NEEDS else text.rlike("[0-9]" if kind != "name" else rf"(?=[A-Z])(?:{_GIVEN}|{_TITLES})")
     hits = texts.select("doc_id", "text", *(F.when(asks(kind), F.regexp_extract_all("text", F.lit(pattern), F.lit(0))).alias(kind)
                                             for kind, pattern in PATTERNS.items()))
     pieces = hits.select("doc_id", *(
