@@ -2,13 +2,15 @@
 
 A search over each day's timetable, for all pairs of airports at once. What is
 kept of the flights so far is the earliest landing at each airport; one more
-flight is then added to all journeys together. A route's day is a short list of
-useful flights, so work grows with routes and the minutes of a day, not with
-pairs of flights.
+flight is then added to all journeys together. Each route is looked up once for
+all origins, so work grows with days, routes and origins, not with pairs of
+flights.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,40 +18,71 @@ from tarmac.functions.columns import minute_of_day
 
 #: Minutes needed to change planes.
 CHANGE = 30
+TIMETABLES = ("planned", "actual")
 
 
 def _timetables(flights: DataFrame) -> DataFrame:
-    """(timetable, date, origin, dest, lands, leaves): of the flights on a route
-    that land at the same minute, the last to leave. The ``planned`` timetable
-    is the schedule, the ``actual`` one has the delays added."""
+    """(date, origin, dest, leaves_planned, lands_planned, leaves_actual,
+    lands_actual) in minutes of the date: the schedule, and the same with the
+    delays added."""
     leaves, lands = minute_of_day("CRSDepTime"), minute_of_day("CRSArrTime")
     lands = lands + F.when(lands < leaves, 1440).otherwise(0)
-    entry = lambda name, off, on: F.struct(F.lit(name).alias("timetable"), off.cast("double").alias("leaves"), on.cast("double").alias("lands"))
-    return (flights.where(F.col("CRSArrTime").isNotNull())
+    return (flights.where(F.col("CRSArrTime").isNotNull() & F.col("OriginAirportID").isNotNull() & F.col("DestAirportID").isNotNull())
             .select(F.col("FlightDate").alias("date"), F.col("OriginAirportID").alias("origin"), F.col("DestAirportID").alias("dest"),
-                    F.inline(F.array(entry("planned", leaves, lands), entry("actual", leaves + F.col("DepDelay"), lands + F.col("ArrDelay")))))
-            .where("leaves IS NOT NULL AND lands IS NOT NULL")
-            .groupBy("timetable", "date", "origin", "dest", "lands").agg(F.max("leaves").alias("leaves")))
+                    leaves.cast("double").alias("leaves_planned"), lands.cast("double").alias("lands_planned"),
+                    (leaves + F.col("DepDelay")).alias("leaves_actual"), (lands + F.col("ArrDelay")).alias("lands_actual")))
+
+
+def _search(origin: np.ndarray, dest: np.ndarray, leaves: np.ndarray, lands: np.ndarray, airports: int, most_flights: int) -> np.ndarray:
+    """Earliest landing at each airport (row) from each origin (column) by up
+    to ``most_flights`` flights; infinite where there is no journey."""
+    order = np.lexsort((leaves, dest, origin))
+    origin, dest, leaves, lands = origin[order], dest[order], leaves[order], lands[order]
+    begins = np.flatnonzero(np.append(True, (origin[1:] != origin[:-1]) | (dest[1:] != dest[:-1]))[:len(order)])
+    routes = []
+    for start, end in zip(begins, np.append(begins[1:], len(order))):
+        # Earliest landing of this and all later flights; none after the last.
+        landing = np.append(np.minimum.accumulate(lands[start:end][::-1])[::-1], np.inf)
+        routes.append((origin[start], dest[start], leaves[start:end], landing))
+    reached = np.full((airports, airports), np.inf)
+    for a, b, _, landing in routes:
+        reached[b, a] = landing[0]
+    for _ in range(most_flights - 1):
+        ready, reached = reached + CHANGE, reached.copy()
+        for a, b, off, landing in routes:
+            np.minimum(reached[b], landing[off.searchsorted(ready[a])], out=reached[b])
+    return reached
+
+
+def _journeys(flights: DataFrame, most_flights: int) -> DataFrame:
+    """(date, origin, dest, planned, actual): the earliest landing by either
+    timetable, null where it has no journey."""
+    legs = _timetables(flights)
+    kind = legs.schema["origin"].dataType.simpleString()
+
+    def day(legs: pa.Table) -> pa.Table:
+        column = lambda name: legs.column(name).to_numpy()  # Null times are NaN.
+        airports, index = np.unique(np.concatenate([column("origin"), column("dest")]), return_inverse=True)
+        origin, dest = index[:legs.num_rows], index[legs.num_rows:]
+        found = []
+        for name in TIMETABLES:
+            leaves, lands = column(f"leaves_{name}"), column(f"lands_{name}")
+            known = ~np.isnan(leaves + lands)
+            found.append(_search(origin[known], dest[known], leaves[known], lands[known], len(airports), most_flights))
+        at, start = np.nonzero(np.isfinite(np.minimum(*found)) & ~np.eye(len(airports), dtype=bool))
+        lands = [pa.array(x[at, start], mask=np.isinf(x[at, start])) for x in found]
+        date = pa.repeat(legs.column("date")[0], len(at))
+        return pa.table([date, pa.array(airports[start]), pa.array(airports[at]), *lands], ["date", "origin", "dest", *TIMETABLES])
+
+    return legs.groupBy("date").applyInArrow(day, f"date date, origin {kind}, dest {kind}, planned double, actual double")
 
 
 def earliest_arrivals(flights: DataFrame, most_flights: int = 3) -> DataFrame:
     """(timetable, date, origin, dest, lands): the earliest landing of any
     journey of up to ``most_flights`` flights of one date, in minutes of it."""
-    legs = _timetables(flights)
-    day = ["timetable", "date"]
-    routes = (legs.groupBy(*day, F.col("origin").alias("at"), F.col("dest").alias("next"))
-              .agg(F.array_sort(F.collect_list(F.struct("lands", "leaves"))).alias("legs"))
-              .groupBy(*day, "at").agg(F.collect_list(F.struct("next", "legs")).alias("routes")))
-    reached = legs.groupBy(*day, "origin", F.col("dest").alias("at")).agg(F.min("lands").alias("lands"))
-    for _ in range(most_flights - 1):
-        first = lambda route: F.get(F.filter(route["legs"], lambda leg: leg["leaves"] >= F.col("lands") + CHANGE), F.lit(0))["lands"]
-        onward = F.transform("routes", lambda route: F.struct(route["next"].alias("at"), first(route).alias("lands")))
-        stay = F.array(F.struct("at", "lands"))
-        # A journey that comes back to its origin is no better than leaving later.
-        reached = (reached.where("at <> origin").join(routes, [*day, "at"], "left")
-                   .select(*day, "origin", F.inline(F.when(F.col("routes").isNull(), stay).otherwise(F.concat(stay, onward))))
-                   .where("lands IS NOT NULL").groupBy(*day, "origin", "at").agg(F.min("lands").alias("lands")))
-    return reached.where("at <> origin").withColumnRenamed("at", "dest")
+    entries = F.array(*(F.struct(F.lit(name).alias("timetable"), F.col(name).alias("lands")) for name in TIMETABLES))
+    return (_journeys(flights, most_flights).select("date", "origin", "dest", F.inline(entries)).where("lands IS NOT NULL")
+            .select("timetable", "date", "origin", "dest", "lands"))
 
 
 def earliest_arrival_by_route(flights: DataFrame) -> DataFrame:
@@ -57,9 +90,7 @@ def earliest_arrival_by_route(flights: DataFrame) -> DataFrame:
     first with up to two changes, the earliest planned arrival of any date,
     dates on which delays left no such journey, and the mean minutes by which
     the earliest arrival was later than planned on the others."""
-    when = lambda name: F.min(F.when(F.col("timetable") == name, F.col("lands"))).alias(name)
-    days = (earliest_arrivals(flights).groupBy("date", "origin", "dest").agg(when("planned"), when("actual"))
-            .where("planned IS NOT NULL"))
+    days = _journeys(flights, most_flights=3).where("planned IS NOT NULL")
     return days.groupBy(F.col("origin").alias("origin_id"), F.col("dest").alias("dest_id")).agg(
         F.count("*").alias("days"), F.min("planned").cast("int").alias("earliest_arrival"),
         F.count_if(F.col("actual").isNull()).alias("stranded_days"), F.avg(F.col("actual") - F.col("planned")).alias("mean_lost"))

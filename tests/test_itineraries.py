@@ -70,3 +70,10 @@ def test_delay_is_traced_to_its_root(spark):
     unknown = [r | {"Tail_Number": None, "FlightDate": "2018-03-02"} for r in rows]
     found = {r.origin_id: r[1:] for r in network.delay_root_airports(flight_rows(spark, rows * 2 + older + unknown)).collect()}
     assert found == {2: (1, 20.0, 2, 35.0, 1), 3: (1, 10.0, 0, 0.0, 2)}
+
+
+def test_journeys_shuffle_flights_once(spark):
+    found = itineraries.earliest_arrival_by_route(flight_rows(spark, timetable(5)))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # By date, and the sums of each pair of airports.
+    assert plan.count("Exchange hashpartitioning") == 2
