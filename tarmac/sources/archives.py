@@ -27,7 +27,8 @@ from tarmac.schema import CSV_FIELDS_PER_LINE, FLIGHT_TYPES, NUMERIC_FLIGHT_COLU
 LINES_SCHEMA = ("path string, readable boolean, members int, member string, "
                 "line_number bigint, line string, n_fields int, values array<string>")
 
-_CHUNK = 50_000
+#: Lines go out in small groups: with its fields, one takes some ten kilobytes.
+_CHUNK = 1_000
 
 # Flights columns read from a monthly CSV (SourceFile and LoadedAt come from
 # the member name and the archive's modification time).

@@ -11,11 +11,12 @@ import os
 import zipfile
 
 import duckdb
+import pandas as pd
 import pytest
 
 from tarmac.plans import ingest
 from tarmac.schema import CSV_HEADER, NUMERIC_FLIGHT_COLUMNS
-from tarmac.sources.archives import archive_lines, classified_lines
+from tarmac.sources.archives import _unzip_lines, archive_lines, classified_lines
 
 
 def _python_landing(records):
@@ -163,3 +164,10 @@ def test_damaged_archives_land_nothing(spark):
     assert {(r["path"], r["reason"], r["count"]) for r in landed} == {("good.zip", None, 1), ("good.zip", "bad_number", 2),
                                                                       ("good.zip", "field_count", 1)}
     assert {r.path for r in lines.where("not readable").collect()} == {"broken.zip", "sum.zip"}
+
+
+def test_lines_leave_in_small_groups():
+    text = ",".join(CSV_HEADER) + ",\n" + ("," * len(CSV_HEADER) + "\n") * 5000
+    archives = pd.DataFrame({"path": ["a.zip", "b.zip"], "content": [_zip({"a.csv": text}), _zip({"b.csv": text})]})
+    sizes = [len(group) for group in _unzip_lines(iter([archives]))]
+    assert sum(sizes) == 2 * 5001 and max(sizes) <= 1000
