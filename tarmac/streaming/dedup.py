@@ -37,8 +37,9 @@ def row_digest(df: DataFrame) -> Column:
 
 
 def distinct_stream(loads: DataFrame) -> DataFrame:
-    keyed = loads.withColumn("_digest", row_digest(loads))
-    return keyed.dropDuplicates(["_digest"]).select(*[F.col(a).alias(b) for a, b in REPORT])
+    # Only the digest and the reported columns are shuffled.
+    keyed = loads.select(row_digest(loads).alias("_digest"), *[F.col(a).alias(b) for a, b in REPORT])
+    return keyed.dropDuplicates(["_digest"]).drop("_digest")
 
 
 def start(loads: DataFrame, table: str, checkpoint: str,
