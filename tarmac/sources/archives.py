@@ -3,7 +3,7 @@ validation, and typing into flight rows.
 
 Input is a binary-file listing - ``path``, ``modificationTime``, ``length``,
 ``content`` - as ``spark.read.format("binaryFile")`` produces for a landing
-folder. Spark has no ZIP reader, so one Python step (``mapInPandas``) opens
+folder. Spark has no ZIP reader, so one Python step (``mapInArrow``) opens
 each archive, hashes its bytes and streams every line of its ``.csv``
 members out in bounded chunks. Everything after that - CSV field splitting,
 binding fields to header names, number checks, typing and de-duplicating
@@ -19,6 +19,7 @@ import zlib
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,9 +36,14 @@ _CHUNK = 1_000
 BOUND_NAMES = [n for n, _ in FLIGHT_TYPES if n not in ("SourceFile", "LoadedAt")]
 
 
-def _emit(rows: list[tuple]) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=["path", "readable", "members", "member", "line_number",
-                                       "line", "n_fields", "values"])
+_LINES_TYPE = pa.schema([("path", pa.string()), ("readable", pa.bool_()), ("members", pa.int32()),
+                         ("member", pa.string()), ("line_number", pa.int64()), ("line", pa.string()),
+                         ("n_fields", pa.int32()), ("values", pa.list_(pa.string()))])
+
+
+def _emit(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(column, field.type) for column, field in zip(zip(*rows), _LINES_TYPE)],
+                           schema=_LINES_TYPE)
 
 
 def split_fields(line: str) -> list[str | None]:
@@ -50,7 +56,7 @@ def split_fields(line: str) -> list[str | None]:
     return [f if f != "" else None for f in parsed]
 
 
-def _unzip_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _unzip_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pa.RecordBatch]:
     """One marker row per archive (member null) and one row per data line of
     each ``.csv`` member: its number (the header is line 1), the line without
     its line end, its field count, and the values of the flights columns
@@ -58,9 +64,8 @@ def _unzip_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     rows: list[tuple] = []
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
-            data = bytes(content) if content is not None else b""
             try:
-                archive = zipfile.ZipFile(io.BytesIO(data))
+                archive = zipfile.ZipFile(io.BytesIO(content if content is not None else b""))
                 names = archive.namelist()
                 # Every member is read once before any line goes out, so a damaged
                 # archive lands nothing and no member is held in memory.
@@ -113,9 +118,16 @@ def _physical_lines(text: io.TextIOBase) -> Iterator[str]:
         yield line
 
 
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+    """Each archive alone, so that of a batch only one is copied at a time."""
+    for batch in batches:
+        for k in range(batch.num_rows):
+            yield batch.slice(k, 1).to_pandas()
+
+
 def archive_lines(archives: DataFrame) -> DataFrame:
     """Every archive's marker row and the data lines of its ``.csv`` members."""
-    return archives.select("path", "content").mapInPandas(_unzip_lines, LINES_SCHEMA)
+    return archives.select("path", "content").mapInArrow(lambda batches: _unzip_lines(_one_by_one(batches)), LINES_SCHEMA)
 
 
 def archive_digests(archives: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ import pytest
 
 from tarmac.plans import ingest
 from tarmac.schema import CSV_HEADER, NUMERIC_FLIGHT_COLUMNS
-from tarmac.sources.archives import _unzip_lines, archive_lines, classified_lines
+from tarmac.sources.archives import _one_by_one, _unzip_lines, archive_lines, classified_lines
 
 
 def _python_landing(records):
@@ -171,3 +171,9 @@ def test_lines_leave_in_small_groups():
     archives = pd.DataFrame({"path": ["a.zip", "b.zip"], "content": [_zip({"a.csv": text}), _zip({"b.csv": text})]})
     sizes = [len(group) for group in _unzip_lines(iter([archives]))]
     assert sum(sizes) == 2 * 5001 and max(sizes) <= 1000
+
+
+def test_archives_of_a_batch_are_copied_one_by_one():
+    import pyarrow as pa
+    batch = pa.record_batch({"path": ["a", "b", "c"], "content": [b"1", None, b"3"]})
+    assert [(len(x), x["path"][0], x["content"][0]) for x in _one_by_one(iter([batch]))] == [(1, "a", b"1"), (1, "b", None), (1, "c", b"3")]
