@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tarmac.plans.quality import CURRENT_KEY, current_version_order, latest_versions
+from tarmac.plans.quality import CURRENT_KEY, FLIGHT_KEY, VERSION_COLUMNS, current_version_order, latest_versions
 from tarmac.streaming import keyed_log
 
 
@@ -23,7 +23,9 @@ def start(loads: DataFrame, root: str, checkpoint: str,
         keyed_log.write_batch(latest_versions(batch), root, batch_id)
         keyed_log.maybe_compact(batch.sparkSession, root, CURRENT_KEY, batch_id, compact_every,
                                 current_version_order())
-    writer = (loads.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
+    # Columns are pruned before a batch is handed over, not in it.
+    writer = (loads.select(*FLIGHT_KEY, *VERSION_COLUMNS).writeStream.foreachBatch(apply)
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

@@ -154,3 +154,17 @@ def test_cutoff_totals_stream_with_restart(spark, flights, tmp_dir):
         F.count(F.lit(1)).alias("flights"), F.count(F.when(d > 0, F.lit(1))).alias("delayed_flights"),
         F.sum(F.when(d > 0, d).otherwise(F.lit(0.0))).alias("delay_minutes"))
     assert rows(daily_totals.current_totals(spark, tot).collect()) == rows(want.collect())
+
+
+def test_upsert_batches_hold_only_the_columns_it_merges(spark, flights, tmp_dir, monkeypatch):
+    loads = os.path.join(tmp_dir, "loads")
+    flights.limit(50).coalesce(1).write.parquet(loads)
+    seen = []
+
+    def latest(batch):
+        seen.append(set(batch.columns))
+        return quality.latest_versions(batch)
+
+    monkeypatch.setattr(upsert, "latest_versions", latest)
+    _run(upsert.start(flights_stream.read_flight_loads(spark, loads), os.path.join(tmp_dir, "cur"), os.path.join(tmp_dir, "ckpt")))
+    assert seen == [set(quality.FLIGHT_KEY) | set(quality.VERSION_COLUMNS)]
